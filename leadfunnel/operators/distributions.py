@@ -10,10 +10,16 @@ Lentz method.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Ship these functions with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _EPS = 1e-15
 _TINY = 1e-300
@@ -99,16 +105,16 @@ def _vectorize(fn, *series: pd.Series) -> pd.Series:
     return pd.Series(np.array([np.nan if v is None else v for v in out], dtype="float64"))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def t_two_sided_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     return _vectorize(t_two_sided, t, df)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def f_two_sided_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
     return _vectorize(f_two_sided, f, d1, d2)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def normal_two_sided_udf(z: pd.Series) -> pd.Series:
     return _vectorize(normal_two_sided, z)

@@ -28,15 +28,26 @@ def _order_key(col: Column, dtype: str) -> Column:
     return col.cast("double")
 
 
+def range_bounds(df: DataFrame, key: Column, ranges: int) -> list[float]:
+    """Distinct approximate quantiles of `key` cutting it into at most `ranges` parts.
+
+    The result has at most `ranges - 1` values, whatever the size of the data.
+    """
+    probs = [i / ranges for i in range(1, ranges)]
+    row = df.select(F.percentile_approx(key, probs, 10000).alias("b")).first()
+    values = row["b"] if row is not None and row["b"] is not None else []
+    return sorted({float(v) for v in values if v is not None})
+
+
 def with_ranges(df: DataFrame, order_col: str, ranges: int = DEFAULT_RANGES, name: str = "_range") -> DataFrame:
     """Add a range number that is monotone in `order_col`, cut at approximate quantiles."""
     dtype = df.schema[order_col].dataType.simpleString()
     key = _order_key(F.col(order_col), dtype)
-    if ranges <= 1:
-        return df.withColumn(name, F.lit(0))
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = df.select(F.percentile_approx(key, probs, 10000).alias("b")).scalar()
-    return df.withColumn(name, F.coalesce(F.size(F.filter(bounds, lambda b: b < key)), F.lit(0)))
+    bounds = range_bounds(df, key, ranges) if ranges > 1 else []
+    number = F.lit(0)
+    for b in bounds:
+        number = number + (key > F.lit(b)).cast("int")
+    return df.withColumn(name, F.coalesce(number, F.lit(0)))
 
 
 def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str], by: Sequence[str] = (),
