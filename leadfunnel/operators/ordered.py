@@ -113,3 +113,23 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     )
     q = F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
     return picked.select(*by, "p", F.col("n").cast("bigint").alias("n"), q.alias("quantile"))
+
+
+def row_positions(df: DataFrame, order_cols: Sequence[str], name: str = "row_id") -> DataFrame:
+    """1-based position of each row in the order of `order_cols`, computed without a single-task window.
+
+    Rows are range-partitioned and sorted, the result is checkpointed so its
+    partitions stay fixed, and each row's position is its index within its
+    partition plus the number of rows in earlier partitions (a table with one
+    row per partition).
+    """
+    from ..sources.stages import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).checkpoint()
+    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_start"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", "_start", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    joined = tagged.join(F.broadcast(offsets), "_pid", "inner")
+    position = F.col("_off") + (F.col("_mid") - F.col("_start")) + F.lit(1)
+    return joined.select(*[F.col(c) for c in df.columns], position.cast("bigint").alias(name))

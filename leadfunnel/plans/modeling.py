@@ -48,10 +48,12 @@ def train_conversion_model(spark: SparkSession, tables_dir: str, trees: int = pr
 def feature_importance(spark: SparkSession, tables_dir: str, trees: int = presets.DEFAULT_TREES,
                        top: int = presets.IMPORTANCE_TOP) -> DataFrame:
     """Each encoded feature's share of the model's split gain, ranked, with the top ten flagged."""
-    trained = M.load_or_fit(spark, tables_dir, "counts", M.ModelSpec(trees=trees))
+    spec = M.ModelSpec(trees=trees)
+    trained = M.load_or_fit(spark, tables_dir, "counts", spec)
     values = trained.model.stages[-1].featureImportances.toArray()
     total = float(values.sum()) or 1.0
-    rows = [(name, float(v) / total) for name, v in zip(trained.names, values)]
+    names = trained.names(M.training_rows(spark, tables_dir, "counts", spec))
+    rows = [(name, float(v) / total) for name, v in zip(names, values)]
     df = spark.createDataFrame(rows, "feature string, importance double")
     w = Window.orderBy(F.desc("importance"), F.asc("feature"))
     ranked = df.withColumn("rank", F.row_number().over(w).cast("int"))
