@@ -250,7 +250,7 @@ def approx_distinct_leads_by_type(spark: SparkSession, tables_dir: str) -> DataF
     return ev.groupBy("activity_type_id").agg(F.approx_count_distinct("lead_id", 0.01).alias("leads"))
 
 
-def key_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def account_contact_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts of the snapshot against accounts referenced by contacts: only left, both, only right."""
     study = Study(spark, tables_dir)
     acc = study.accounts().select(F.upper("account_id").alias("account_id"))
