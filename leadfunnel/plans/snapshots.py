@@ -28,17 +28,17 @@ def _stored(spark: SparkSession, tables_dir: str, name: str, df: DataFrame, cols
 
 def account_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts as they stood at the end of the snapshot period, one row per account."""
-    return _stored(spark, tables_dir, "account_snapshot", Study(spark, tables_dir).accounts(), ACCOUNT_COLUMNS)
+    return _stored(spark, tables_dir, "account_snapshot", Study(spark, tables_dir).accounts(None), ACCOUNT_COLUMNS)
 
 
 def contact_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contacts at the end of the snapshot period, account ids upper-cased, one row per contact."""
-    return _stored(spark, tables_dir, "contact_snapshot", Study(spark, tables_dir).contacts(), CONTACT_COLUMNS)
+    return _stored(spark, tables_dir, "contact_snapshot", Study(spark, tables_dir).contacts(None), CONTACT_COLUMNS)
 
 
 def opportunity_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opportunities at the end of the snapshot period, one row per opportunity."""
-    return _stored(spark, tables_dir, "opportunity_snapshot", Study(spark, tables_dir).opportunities(),
+    return _stored(spark, tables_dir, "opportunity_snapshot", Study(spark, tables_dir).opportunities(None),
                    OPPORTUNITY_COLUMNS)
 
 

@@ -25,6 +25,7 @@ from .. import presets
 from ..functions import rules, scalars, text, timing
 from ..operators import filters, joins, lumping, reshape, temporal
 from ..operators.aggregates import strict_max, weighted_strict_mean
+from ..sources.stages import ensure_checkpoint_dir
 from ..sources.tables import read_table
 
 SALES_FEATURES = ("phonecall_completed", "email_completed", "hot", "warm", "cold")
@@ -35,6 +36,13 @@ PROFILE_FEATURES = ("territory", "classification", "presence", "erp", "lead_sour
                     "revenue_bn", "employees_bucket", "department", "seniority", "type_wholesale",
                     "type_distributor", "type_retail", "type_manufacturing", "type_services")
 TYPE_FLAGS = ("type_wholesale", "type_distributor", "type_retail", "type_manufacturing", "type_services")
+# Columns the study reads from each versioned table (the scans read only these).
+ACCOUNT_INPUTS = ("account_id", "territory_name", "account_classification", "online_presence", "erp_system",
+                  "email_address", "lead_source", "industry", "annual_revenue_usd", "number_of_employees", *TYPE_FLAGS)
+CONTACT_INPUTS = ("contact_id", "account_id", "lead_id", "department", "seniority", "contact_erp_system",
+                  "status_code", "deleted_on")
+OPPORTUNITY_INPUTS = ("opportunity_id", "account_id", "state", "sales_process", "creation_source", "primary_bu",
+                      "process_stage", "created_on", "deleted_on")
 
 
 @dataclasses.dataclass(frozen=True)
@@ -42,6 +50,7 @@ class StudyConfig:
     """Dates, rules and thresholds of one run of the study."""
 
     current: bool = False
+    materialize: bool = True
     snapshot_end: dt.datetime = presets.SNAPSHOT_END
     cohort_psl_after: dt.datetime = presets.COHORT_PSL_AFTER
     cohort_created_after: dt.datetime = presets.NEW_COHORT_CREATED_AFTER
@@ -76,27 +85,42 @@ class Study:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Compute a table used by several branches once, and cut its lineage.
+
+        The result is checkpointed to the session's checkpoint folder, so later
+        branches read it instead of recomputing it, and a lost executor does not
+        force recomputation from the sources.
+        """
+        if not self.cfg.materialize:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     # ---- entity versions -------------------------------------------------
 
-    def _versions(self, name: str, key: str) -> DataFrame:
+    def _versions(self, name: str, key: str, cols: Sequence[str] | None = None) -> DataFrame:
         history = self.table(name)
+        if cols is not None:
+            history = history.select(*dict.fromkeys([key, *cols, "valid_from", "valid_to"]))
         if self.cfg.current:
             picked = temporal.current_versions(history, key)
         else:
             picked = temporal.snapshot_as_of(history, key, self.cfg.snapshot_end)
         return picked.drop("valid_from", "valid_to")
 
-    def accounts(self) -> DataFrame:
-        """One version per account, columns unchanged."""
-        return self._once("accounts", lambda: self._versions("crm_accounts", "account_id"))
+    def accounts(self, cols: Sequence[str] | None = ACCOUNT_INPUTS) -> DataFrame:
+        """One version per account, columns unchanged (only `cols` unless None)."""
+        return self._once(f"accounts{cols is None}", lambda: self._versions("crm_accounts", "account_id", cols))
 
-    def contacts(self) -> DataFrame:
+    def contacts(self, cols: Sequence[str] | None = CONTACT_INPUTS) -> DataFrame:
         """One version per contact; the account id is upper-cased, since GUID case carries no meaning."""
-        return self._once("contacts", lambda: self._versions("crm_contacts", "contact_id").withColumn(
-            "account_id", text.normalize_id(F.col("account_id"))))
+        return self._once(f"contacts{cols is None}", lambda: self._versions("crm_contacts", "contact_id", cols)
+                          .withColumn("account_id", text.normalize_id(F.col("account_id"))))
 
-    def opportunities(self) -> DataFrame:
-        return self._once("opportunities", lambda: self._versions("crm_opportunities", "opportunity_id"))
+    def opportunities(self, cols: Sequence[str] | None = OPPORTUNITY_INPUTS) -> DataFrame:
+        return self._once(f"opportunities{cols is None}",
+                          lambda: self._versions("crm_opportunities", "opportunity_id", cols))
 
     def eligible_opportunities(self) -> DataFrame:
         return self._once("eligible", lambda: filters.eligible_opportunities(
@@ -117,7 +141,7 @@ class Study:
             people = filters.active_contacts(self.contacts()).where(F.col("account_id").isNotNull()).select(
                 "contact_id", "account_id", "lead_id", "department", "seniority", "contact_erp_system")
             spine = opps.join(people, "account_id", "inner")
-            return spine.withColumn("qo", scalars.presence_flag(F.col("qo_date")))
+            return self._cut(spine.withColumn("qo", scalars.presence_flag(F.col("qo_date"))))
         return self._once("spine_wide", build)
 
     def spine(self) -> DataFrame:
@@ -304,8 +328,8 @@ class Study:
             ch = self.event_channels().select(F.col("activity_id").alias("id"), "webpage_url", "source_medium",
                                               "channel", "topic")
             joined = ev.join(ch, "id", "left")
-            return joined.withColumn("content_type", rules.classify_content(
-                {"url": F.col("webpage_url"), "asset": F.col("primary_attribute_value")}))
+            return self._cut(joined.withColumn("content_type", rules.classify_content(
+                {"url": F.col("webpage_url"), "asset": F.col("primary_attribute_value")})))
         return self._once("classified_events", build)
 
     def enriched_events(self) -> DataFrame:
