@@ -75,3 +75,22 @@ def bucket_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stacked.groupBy("_b.bucket_kind", "_b.bucket").agg(
         F.min("_b.v").alias("min_value"), F.max("_b.v").alias("max_value"),
         F.count_distinct("contact_id").alias("contacts"))
+
+
+def grouped_split(spark: SparkSession, tables_dir: str, seed: int = presets.SPLIT_SEED,
+                  train: float = presets.TRAIN_SHARE) -> DataFrame:
+    """Train or test side per spine row, about 70/30 by account, every account on one side.
+
+    The side depends only on the account id and the seed.
+    """
+    from ..operators.splits import grouped_split as split
+    rows = Study(spark, tables_dir).spine().select("account_id", "opportunity_id", "contact_id")
+    return split(rows, "account_id", train, seed)
+
+
+def grouped_folds(spark: SparkSession, tables_dir: str, seed: int = presets.FOLD_SEED, k: int = presets.N_FOLDS,
+                  split_seed: int = presets.SPLIT_SEED) -> DataFrame:
+    """Ten cross-validation folds over the training side, each account whole in one fold."""
+    from ..operators.splits import grouped_folds as folds
+    train = grouped_split(spark, tables_dir, split_seed).where(F.col("side") == "train").drop("side")
+    return folds(train, "account_id", k, seed)

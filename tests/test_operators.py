@@ -132,3 +132,16 @@ def test_welch_test_on_known_samples(spark):
     xs = np.linspace(abs(t), 400.0, 2_000_001)
     tail = np.trapezoid(c * (1 + xs ** 2 / dof) ** (-(dof + 1) / 2), xs)
     assert abs(r.p_value - 2 * tail) < 1e-6
+
+
+def test_split_and_fold_jobs_keep_accounts_whole(spark, data_root):
+    import os
+    from leadfunnel.plans import spine
+    tables = os.path.join(data_root, "sf0.01")
+    split = spine.grouped_split(spark, tables)
+    assert split.groupBy("account_id").agg(F.count_distinct("side").alias("k")).where("k > 1").count() == 0
+    assert split.count() == spine.build_spine(spark, tables).count()
+    folds = spine.grouped_folds(spark, tables)
+    assert folds.count() == split.where("side = 'train'").count()
+    assert folds.groupBy("account_id").agg(F.count_distinct("fold").alias("k")).where("k > 1").count() == 0
+    assert {r.fold for r in folds.select("fold").distinct().collect()} <= set(range(10))
