@@ -236,10 +236,17 @@ def logistic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         data = VectorAssembler(inputCols=kept_x, outputCol="features").transform(rows)
         glm = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="y", maxIter=100, tol=1e-10,
                                           regParam=0.0).fit(data)
-        s = glm.summary
         est = list(glm.coefficients) + [glm.intercept]
-        for name, b, se, z, p in zip(kept_x + ["intercept"], est, s.coefficientStandardErrors, s.tValues, s.pValues):
-            result[name] = (float(b), float(se), float(z), float(p))
+        try:
+            s = glm.summary
+            errors = zip(s.coefficientStandardErrors, s.tValues, s.pValues)
+            inference = [tuple(float(v) for v in e) for e in errors]
+        except Exception:
+            # The weighted normal equations were singular (for example perfect
+            # separation), so the information matrix has no inverse.
+            inference = [(None, None, None)] * len(est)
+        for name, b, extra in zip(kept_x + ["intercept"], est, inference):
+            result[name] = (float(b), *extra)
     rows.unpersist()
     data = [(t, *result[t]) for t in terms]
     return spark.createDataFrame(data, "term string, estimate double, std_error double, z double, p_value double")
