@@ -14,9 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_small
+from .joins import broadcast_if_small, estimated_bytes
 
 DEFAULT_RANGES = 64
+# Inputs estimated below this size are accumulated as one range, without computing cut points.
+SINGLE_RANGE_BYTES = 32 * 1024 * 1024
 
 
 def _order_key(col: Column, dtype: str) -> Column:
@@ -43,7 +45,9 @@ def with_ranges(df: DataFrame, order_col: str, ranges: int = DEFAULT_RANGES, nam
     """Add a range number that is monotone in `order_col`, cut at approximate quantiles."""
     dtype = df.schema[order_col].dataType.simpleString()
     key = _order_key(F.col(order_col), dtype)
-    bounds = range_bounds(df, key, ranges) if ranges > 1 else []
+    size = estimated_bytes(df)
+    small = size is not None and size <= SINGLE_RANGE_BYTES
+    bounds = range_bounds(df, key, ranges) if ranges > 1 and not small else []
     number = F.lit(0)
     for b in bounds:
         number = number + (key > F.lit(b)).cast("int")
@@ -54,6 +58,8 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[
                    ranges: int = DEFAULT_RANGES, prefix: str = "cum_") -> DataFrame:
     """Inclusive running sums of `sum_cols` in ascending order of `order_cols`, within `by`.
 
+    Inputs whose estimated size is small are accumulated as a single range.
+
     Rows tied on all order columns are summed in an arbitrary but consistent
     order; aggregate to distinct order values first when ties must count together.
     """

@@ -31,7 +31,8 @@ def test_roc_curve_monotone_and_ends(spark):
         assert b[1] <= a[1] and b[2] >= a[2]
 
 
-def test_running_totals_match_brute_force(spark):
+def test_running_totals_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "SINGLE_RANGE_BYTES", -1)
     rnd = random.Random(3)
     rows = [(rnd.choice("ab"), i, rnd.randint(0, 9)) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, k int, v int")
@@ -43,7 +44,8 @@ def test_running_totals_match_brute_force(spark):
             assert got[(g, k)] == acc
 
 
-def test_exact_quantiles_interpolate(spark):
+def test_exact_quantiles_interpolate(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "SINGLE_RANGE_BYTES", -1)
     rnd = random.Random(5)
     vals = [rnd.randint(0, 50) for _ in range(201)] + [None]
     df = spark.createDataFrame([(v,) for v in vals], "v int")
@@ -145,3 +147,18 @@ def test_split_and_fold_jobs_keep_accounts_whole(spark, data_root):
     assert folds.count() == split.where("side = 'train'").count()
     assert folds.groupBy("account_id").agg(F.count_distinct("fold").alias("k")).where("k > 1").count() == 0
     assert {r.fold for r in folds.select("fold").distinct().collect()} <= set(range(10))
+
+
+def test_stage_and_csv_round_trips(spark, tmp_path):
+    from leadfunnel.sources.external import csv_scan, csv_sink
+    from leadfunnel.sources.stages import StageStore
+    df = spark.createDataFrame([(1, "a", 0.5), (2, None, None)], "k int, s string, x double")
+    store = StageStore(spark, "roundtrip", root=str(tmp_path))
+    assert sorted(store.save(df, "t").collect()) == sorted(df.collect())
+    assert store.exists("t") and not store.exists("missing")
+    calls = []
+    again = store.load_or_compute("t", lambda: calls.append(1) or df)
+    assert not calls and again.count() == 2
+    csv_sink(df, str(tmp_path / "csv"))
+    back = csv_scan(spark, str(tmp_path / "csv"), df.schema)
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
