@@ -255,3 +255,22 @@ def account_contact_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     study = Study(spark, tables_dir)
     acc = study.accounts().select(F.upper("account_id").alias("account_id"))
     return key_overlap(acc, broadcast_if_small(study.contacts().select("account_id")), "account_id")
+
+
+def activity_type_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept marketing events per activity type and polarity, and how many leads and opportunities they reach.
+
+    `events` counts distinct kept events; `pairs` counts the (event, opportunity)
+    pairs up to conversion; `leads` and `opportunities` are distinct counts.
+    """
+    from ..functions.scalars import polarity
+    study = Study(spark, tables_dir)
+    ev = study.marketing_events().withColumn("polarity", polarity(F.col("activity_type_id")))
+    events = ev.groupBy("activity_type_id", "type_name", "polarity").agg(F.count(F.lit(1)).alias("events"),
+                                                                       F.count_distinct("lead_id").alias("leads"))
+    pairs = study.enriched_events().groupBy("activity_type_id").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_distinct("opportunity_id").alias("opportunities"))
+    out = events.join(pairs, "activity_type_id", "left")
+    return out.select("activity_type_id", "type_name", "polarity", "events", "leads",
+                      F.coalesce("pairs", F.lit(0)).alias("pairs"),
+                      F.coalesce("opportunities", F.lit(0)).alias("opportunities"))

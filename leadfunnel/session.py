@@ -23,6 +23,9 @@ def build_session(master: str | None = None, app_name: str = "leadfunnel", **con
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Streaming de-duplication keeps every event id; RocksDB keeps that state on local disk, not the heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     settings.update(conf)
     for key, value in settings.items():
