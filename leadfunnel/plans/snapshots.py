@@ -7,10 +7,9 @@ later jobs, and returns the columns the study reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..sources.stages import StageStore
-from .study import Study
+from .study import Study, StudyConfig
 
 ACCOUNT_COLUMNS = ("account_id", "account_name", "territory_name", "account_classification", "erp_system",
                    "lead_source", "online_presence", "industry", "business_size", "email_address",
@@ -44,7 +43,6 @@ def opportunity_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def eligible_opportunities(spark: SparkSession, tables_dir: str, deny_accounts: tuple[str, ...] = ()) -> DataFrame:
     """Snapshot opportunities that pass the business eligibility rules."""
-    from .study import StudyConfig
     study = Study(spark, tables_dir, StudyConfig(deny_accounts=tuple(deny_accounts)))
     return study.eligible_opportunities().select("opportunity_id", "account_id", "created_on")
 
