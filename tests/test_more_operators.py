@@ -132,3 +132,14 @@ def test_sequence_and_row_positions(spark, monkeypatch):
     pos = {r.id: r.row_id for r in ordered.row_positions(df.repartition(5), ["g", "id"]).collect()}
     want = sorted(rows, key=lambda x: (x[0], x[2]))
     assert [pos[x[2]] for x in want] == list(range(1, len(rows) + 1))
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path):
+    import os
+
+    from leadfunnel.__main__ import main
+    from leadfunnel.jobs import JOBS
+    assert "lead_recency_features" in JOBS and len(JOBS) >= 70
+    out = str(tmp_path / "out")
+    assert main(["class_ratio", os.path.join(data_root, "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == 1
