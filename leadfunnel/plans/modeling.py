@@ -6,6 +6,8 @@ inputs and settings, fitting it only when it is missing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -20,6 +22,8 @@ from ..sources.stages import StageStore
 from .study import SCORING, Study
 
 VARIANTS = (("counts", "counts"), ("binary", "binary"), ("any_activity", "any_activity"), ("base", "none"))
+# Model fits submitted at once; each fit runs many small jobs, so a few share the cluster well.
+PARALLEL_FITS = 4
 
 
 def _metrics(preds: DataFrame, by=()) -> DataFrame:
@@ -150,22 +154,37 @@ def score_new_cohort(spark: SparkSession, tables_dir: str, trees: int = presets.
     return StageStore.for_inputs(spark, tables_dir).save(out, "scores/new_cohort")
 
 
-def variant_predictions(spark: SparkSession, tables_dir: str, trees: int = presets.DEFAULT_TREES) -> DataFrame:
+def fit_concurrently(tasks, parallel_fits: int = PARALLEL_FITS):
+    """Run independent fits from a bounded pool of threads.
+
+    Each boosting round is a chain of small Spark jobs, so one fit leaves most
+    of the cluster idle; submitting a few fits at once keeps it busy. Results
+    come back in the order of the tasks.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
+def variant_predictions(spark: SparkSession, tables_dir: str, trees: int = presets.DEFAULT_TREES,
+                        parallel_fits: int = PARALLEL_FITS) -> DataFrame:
     """Test predictions of every model variant, tagged by model."""
+    spec = M.ModelSpec(trees=trees)
+    fitted = fit_concurrently([lambda v=variant: M.load_or_fit(spark, tables_dir, v, spec) for _, variant in VARIANTS],
+                              parallel_fits)
     out = None
-    for model_name, variant in VARIANTS:
-        trained = M.load_or_fit(spark, tables_dir, variant, M.ModelSpec(trees=trees))
+    for (model_name, _), trained in zip(VARIANTS, fitted):
         preds = M.test_predictions(spark, tables_dir, trained).withColumn("model", F.lit(model_name))
         out = preds if out is None else out.unionByName(preds)
     return StageStore.for_inputs(spark, tables_dir).save(out, "runs/variants/test_predictions")
 
 
-def compare_model_iterations(spark: SparkSession, tables_dir: str, trees: int = presets.DEFAULT_TREES) -> DataFrame:
+def compare_model_iterations(spark: SparkSession, tables_dir: str, trees: int = presets.DEFAULT_TREES,
+                             parallel_fits: int = PARALLEL_FITS) -> DataFrame:
     """Test metrics of the model variants, ranked per metric (ties share the lower rank).
 
     The model-by-metric table is also written as CSV with a header.
     """
-    preds = variant_predictions(spark, tables_dir, trees)
+    preds = variant_predictions(spark, tables_dir, trees, parallel_fits)
     metrics = _metrics(preds, ["model"])
     ranked = metrics.withColumn("rank", F.rank().over(Window.partitionBy("metric").orderBy(F.desc("estimate")))
                                 .cast("int"))

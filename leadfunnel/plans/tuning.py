@@ -23,6 +23,7 @@ from ..operators.ordered import row_positions
 from ..operators.splits import grouped_folds
 from ..sources.stages import StageStore
 from .explain import encoded_rows, load_ensemble
+from .modeling import PARALLEL_FITS, fit_concurrently
 from .stage_score import summarize_folds
 from .study import Study
 
@@ -53,7 +54,8 @@ def _fold_metrics(spark: SparkSession, tables_dir: str, table: DataFrame, fold:
 
 
 def tune_conversion_model(spark: SparkSession, tables_dir: str, trees: Sequence[int] | None = None,
-                          folds: int = presets.N_FOLDS, iteration: str = "tune") -> DataFrame:
+                          folds: int = presets.N_FOLDS, iteration: str = "tune",
+                          parallel_fits: int = PARALLEL_FITS) -> DataFrame:
     """Mean, count and standard error of accuracy, sens, spec and AUC per tree count over grouped folds.
 
     `best` marks the candidate with the highest mean sensitivity (ties: fewer trees).
@@ -66,10 +68,13 @@ def tune_conversion_model(spark: SparkSession, tables_dir: str, trees: Sequence[
     table = M.labelled_table(study, "counts", levels).where(F.col("side") == "train")
     table = store.save(grouped_folds(table, "account_id", folds), f"tune/{iteration}/rows")
     tag = "-".join(str(k) for k in candidates)
-    for fold in range(folds):
+
+    def run_fold(fold):
         name = f"tune/{iteration}/{tag}/fold={fold}"
         if not store.exists(name):
             store.save(_fold_metrics(spark, tables_dir, table, fold, candidates, spec), name)
+
+    fit_concurrently([lambda f=fold: run_fold(f) for fold in range(folds)], parallel_fits)
     per_fold = None
     for fold in range(folds):
         part = store.load(f"tune/{iteration}/{tag}/fold={fold}")
