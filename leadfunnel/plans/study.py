@@ -26,7 +26,7 @@ from ..functions import rules, scalars, text, timing
 from ..operators import filters, joins, lumping, reshape, temporal
 from ..operators.aggregates import strict_max, weighted_strict_mean
 from ..sources.stages import ensure_checkpoint_dir
-from ..sources.tables import read_table
+from ..sources.tables import read_table, size_shuffle_partitions
 
 SALES_FEATURES = ("phonecall_completed", "email_completed", "hot", "warm", "cold")
 RECENCY_CELLS = tuple(f"{p}_{r}" for _, p in presets.POLARITY_PREFIX for r in presets.RECENCY_LEVELS)
@@ -76,6 +76,7 @@ class Study:
         self.tables_dir = tables_dir
         self.cfg = config
         self._memo: dict[str, DataFrame] = {}
+        size_shuffle_partitions(spark, tables_dir)
 
     def _once(self, name, build):
         if name not in self._memo:

@@ -143,3 +143,27 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path):
     out = str(tmp_path / "out")
     assert main(["class_ratio", os.path.join(data_root, "sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_shuffle_partitions_follow_the_input_size(spark, data_root):
+    import os
+
+    from leadfunnel.sources import tables
+    root = os.path.join(data_root, "sf0.01")
+    size = tables.tables_bytes(spark, root)
+    assert size > 0
+    key = tables.INITIAL_PARTITIONS_CONF
+    before = spark.conf.get(key, None)
+    try:
+        base = tables.size_shuffle_partitions(spark, root)
+        assert base >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+        split = max(1, size // 40)
+        assert tables.size_shuffle_partitions(spark, root, split_bytes=split) >= 40
+        # A smaller input never lowers the count already in effect.
+        assert tables.size_shuffle_partitions(spark, os.path.join(data_root, "sf0.001")) >= 40
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+        spark.conf.unset(tables.SIZED_FOR_CONF)
