@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import threading
+from collections import OrderedDict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from ..functions import rules, scalars, text, timing
 from ..operators import filters, joins, lumping, reshape, temporal
 from ..operators.aggregates import strict_max, weighted_strict_mean
 from ..sources.stages import ensure_checkpoint_dir
-from ..sources.tables import read_table, size_shuffle_partitions
+from ..sources.tables import input_signature, read_table, size_shuffle_partitions
 
 SALES_FEATURES = ("phonecall_completed", "email_completed", "hot", "warm", "cold")
 RECENCY_CELLS = tuple(f"{p}_{r}" for _, p in presets.POLARITY_PREFIX for r in presets.RECENCY_LEVELS)
@@ -67,6 +69,30 @@ class StudyConfig:
 
 SCORING = StudyConfig(current=True)
 
+# Built tables of recent studies, shared by later studies of the same session, inputs and settings.
+SHARED_STUDIES = 4
+_shared: OrderedDict = OrderedDict()
+_shared_lock = threading.Lock()
+
+
+def _shared_tables(spark: SparkSession, tables_dir: str, config: StudyConfig) -> tuple[dict, threading.RLock]:
+    """The table memo (and its lock) of studies over the same inputs, as they are now, and settings.
+
+    Jobs of one session reuse the spine and event tables that an earlier job
+    built and checkpointed instead of rebuilding them. A changed input file
+    changes the key, so tables are rebuilt after the inputs change. Only the
+    most recent few keys are kept; dropping one releases its checkpoints.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir, config, input_signature(spark, tables_dir))
+    with _shared_lock:
+        if key in _shared:
+            _shared.move_to_end(key)
+        else:
+            _shared[key] = ({}, threading.RLock())
+            while len(_shared) > SHARED_STUDIES:
+                _shared.popitem(last=False)
+        return _shared[key]
+
 
 class Study:
     """Lazily built tables of one run of the study over one set of source tables."""
@@ -75,13 +101,14 @@ class Study:
         self.spark = spark
         self.tables_dir = tables_dir
         self.cfg = config
-        self._memo: dict[str, DataFrame] = {}
         size_shuffle_partitions(spark, tables_dir)
+        self._memo, self._lock = _shared_tables(spark, tables_dir, config)
 
     def _once(self, name, build):
-        if name not in self._memo:
-            self._memo[name] = build()
-        return self._memo[name]
+        with self._lock:
+            if name not in self._memo:
+                self._memo[name] = build()
+            return self._memo[name]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)

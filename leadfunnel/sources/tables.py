@@ -45,6 +45,29 @@ def input_bytes(spark: SparkSession, path: str) -> int | None:
         return None
 
 
+def input_signature(spark: SparkSession, root: str) -> tuple:
+    """Size, file count and modification time of each declared table under `root`.
+
+    Any rewrite, added or removed file changes it, so it tells whether tables
+    built from an earlier read of the inputs are still current. Only file
+    system metadata is read.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+    signature = []
+    for name in sorted(SCHEMAS):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        try:
+            fs = path.getFileSystem(hadoop_conf)
+            summary = fs.getContentSummary(path)
+            entry = (int(summary.getLength()), int(summary.getFileCount()),
+                     int(fs.getFileStatus(path).getModificationTime()))
+        except Exception:
+            entry = None
+        signature.append((name, entry))
+    return tuple(signature)
+
+
 def tables_bytes(spark: SparkSession, root: str) -> int:
     """Total file size of the declared source tables found under `root`."""
     sizes = (input_bytes(spark, table_path(root, name)) for name in SCHEMAS)
