@@ -25,18 +25,36 @@ from ..functions.scalars import polarity
 from ..operators.filters import filter_activity_types
 from ..sources.schemas import MKT_ACTIVITIES
 from ..sources.stages import StageStore
+from ..sources.tables import table_path
 
 EVENT_COLUMNS = ("id", "lead_id", "activity_type_id", "activity_date", "polarity")
 LATENESS = "60 days"
+# Files taken per micro-batch, oldest first; each batch commits the de-duplication state once.
+FILES_PER_TRIGGER = 64
 
 
-def event_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The marketing activity table read as a stream of its files, oldest first."""
-    return (spark.readStream.schema(MKT_ACTIVITIES)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("latestFirst", "false")
-            .option("pathGlobFilter", "mkt_activities*.parquet")
-            .parquet(tables_dir))
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def event_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """The marketing activity table read as a stream of its files, oldest first.
+
+    A table stored as a folder is streamed as the folder, so new part files in
+    it are picked up. A table stored as single files next to the other tables
+    (`mkt_activities*.parquet`) is streamed through a name filter on their
+    folder, so later extracts named that way are picked up.
+    """
+    reader = (spark.readStream.schema(MKT_ACTIVITIES)
+              .option("maxFilesPerTrigger", files_per_trigger)
+              .option("latestFirst", "false"))
+    path = table_path(tables_dir, "mkt_activities")
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", "mkt_activities*.parquet").parquet(tables_dir)
 
 
 def clean_events(stream: DataFrame, deny=presets.DENIED_ACTIVITY_TYPES) -> DataFrame:

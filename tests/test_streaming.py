@@ -2,6 +2,7 @@
 
 import os
 
+from leadfunnel import presets
 from leadfunnel.streaming import events as streams
 
 
@@ -18,3 +19,13 @@ def test_rerun_is_idempotent(spark, data_root):
             key = (r.lead_id, r.activity_date.date(), r.polarity)
             by_key[key] = by_key.get(key, 0) + 1
     assert {(r.lead_id, r.day, r.polarity): r.n for r in counts} == by_key
+
+
+def test_table_stored_as_a_folder_of_files(spark, data_root, tmp_path):
+    tables = str(tmp_path / "tables")
+    source = spark.read.parquet(os.path.join(data_root, "odd", "mkt_activities.parquet"))
+    source.repartition(5).write.parquet(os.path.join(tables, "mkt_activities"))
+    got = streams.stream_marketing_events(spark, tables).collect()
+    deny = set(presets.DENIED_ACTIVITY_TYPES)
+    want = {r.id for r in source.collect() if r.activity_type_id not in deny}
+    assert len(got) == len({r.id for r in got}) and {r.id for r in got} == want
