@@ -18,6 +18,7 @@ from .. import presets
 from ..functions.scalars import round_score
 from ..ml import modeling as M
 from ..operators import evaluation, ordered, reshape
+from ..sources.external import csv_sink
 from ..sources.stages import StageStore
 from .study import SCORING, Study
 
@@ -191,7 +192,7 @@ def compare_model_iterations(spark: SparkSession, tables_dir: str, trees: int =
     store = StageStore.for_inputs(spark, tables_dir)
     stored = store.save(ranked, "runs/variants/metrics")
     wide = stored.groupBy("model").pivot("metric", ["accuracy", "sens", "spec", "roc_auc"]).agg(F.first("estimate"))
-    wide.coalesce(1).write.mode("overwrite").option("header", True).csv(store.path("runs/variants/metrics_csv"))
+    csv_sink(wide, store.path("runs/variants/metrics_csv"))
     store.save(model_curves(preds), "runs/variants/curves")
     return stored.select("model", "metric", "estimate", "rank")
 
