@@ -257,6 +257,40 @@ def account_contact_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_overlap(acc, broadcast_if_small(study.contacts().select("account_id")), "account_id")
 
 
+CONTACT_FILTERS = ("none", "contact_not_deleted", "contact_active", "contact_not_deleted_and_active")
+
+
+def opportunity_states_by_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cohort opportunities per opportunity state, before and under each contact filter of the study.
+
+    Shows how much of each state the contact filters (not deleted, status
+    active, both) remove. An opportunity counts under a filter when its account
+    has a contact passing it; under `contact_not_deleted` an opportunity whose
+    account has no contact also counts, as a missing contact has no deletion
+    date. Contacts are first reduced to one row of filter flags per account, so
+    the opportunities join that small table instead of fanning out per contact.
+    """
+    study = Study(spark, tables_dir)
+    not_deleted = F.col("deleted_on").isNull()
+    active = F.coalesce(F.col("status_code") == 1, F.lit(False))
+    flags = study.contacts().where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.bool_or(not_deleted).alias("_not_deleted"), F.bool_or(active).alias("_active"),
+        F.bool_or(not_deleted & active).alias("_both"))
+    opps = study.cohort_opportunities().select("opportunity_id", "account_id", "state").join(
+        flags, "account_id", "left")
+    no_contact = F.col("_not_deleted").isNull()
+    rules = {
+        "none": F.lit(True),
+        "contact_not_deleted": no_contact | F.col("_not_deleted"),
+        "contact_active": F.coalesce(F.col("_active"), F.lit(False)),
+        "contact_not_deleted_and_active": F.coalesce(F.col("_both"), F.lit(False)),
+    }
+    wide = opps.groupBy("state").agg(*[F.count_distinct(F.when(rule, F.col("opportunity_id"))).alias(name)
+                                       for name, rule in rules.items()])
+    long = wide.unpivot(["state"], list(CONTACT_FILTERS), "filter", "opportunities")
+    return long.select("state", "filter", F.col("opportunities").cast("bigint"))
+
+
 def activity_type_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept marketing events per activity type and polarity, and how many leads and opportunities they reach.
 

@@ -156,16 +156,21 @@ class Study:
 
     # ---- spine -----------------------------------------------------------
 
-    def _spine_wide(self) -> DataFrame:
+    def cohort_opportunities(self) -> DataFrame:
+        """Eligible opportunities of the cohort with their state and funnel dates, before contacts are attached."""
         def build():
             opps = self.eligible_opportunities().select(
-                "opportunity_id", text.normalize_id(F.col("account_id")).alias("account_id"), "created_on")
+                "opportunity_id", text.normalize_id(F.col("account_id")).alias("account_id"), "created_on", "state")
             stages = self.table("stage_dates").select("opportunity_id", "psl_date", "qo_date")
             opps = opps.join(stages, "opportunity_id", "left")
             if self.cfg.current:
-                opps = filters.cohort_after(opps, "created_on", self.cfg.cohort_created_after)
-            else:
-                opps = filters.cohort_after(opps, "psl_date", self.cfg.cohort_psl_after)
+                return filters.cohort_after(opps, "created_on", self.cfg.cohort_created_after)
+            return filters.cohort_after(opps, "psl_date", self.cfg.cohort_psl_after)
+        return self._once("cohort_opportunities", build)
+
+    def _spine_wide(self) -> DataFrame:
+        def build():
+            opps = self.cohort_opportunities().drop("state")
             people = filters.active_contacts(self.contacts()).where(F.col("account_id").isNotNull()).select(
                 "contact_id", "account_id", "lead_id", "department", "seniority", "contact_erp_system")
             spine = opps.join(people, "account_id", "inner")
