@@ -76,19 +76,13 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int = 30) -> Data
                         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
-def gaussian_density(df: DataFrame, value: str, by: Sequence[str], points: int = 512) -> DataFrame:
-    """Gaussian kernel density per group on an even grid of `points` values.
+def kde_bandwidths(vals: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+    """Per group of `_x` values: n, bandwidth and the grid start and step of `points` points.
 
     Bandwidth 0.9 * min(sd, IQR / 1.34) * n^-0.2, falling back to the positive
     one of the two when the minimum is 0; the grid runs from min - 3 bw to
-    max + 3 bw. Values are counted per distinct value first, then joined with
-    the grid of their group, whose size is bounded by `points` per group.
+    max + 3 bw. Groups with fewer than two values or a zero bandwidth are dropped.
     """
-    by = list(by)
-    grouped = bool(by)
-    if not grouped:
-        df, by = df.withColumn("_all", F.lit(0)), ["_all"]
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
     moments = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_sd"),
                                     F.min("_x").alias("_min"), F.max("_x").alias("_max"))
     quart = exact_quantiles(vals, "_x", [0.25, 0.75], by).groupBy(*by).agg(
@@ -102,13 +96,69 @@ def gaussian_density(df: DataFrame, value: str, by: Sequence[str], points: int =
     stats = stats.withColumn("_bw", bw).where((F.col("_n") >= 2) & (F.col("_bw") > 0))
     start = F.col("_min") - F.lit(3.0) * F.col("_bw")
     step = (F.col("_max") - F.col("_min") + F.lit(6.0) * F.col("_bw")) / F.lit(points - 1)
-    grid = stats.select(*by, "_bw", "_n", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_i"),
-                        start.alias("_start"), step.alias("_step"))
-    grid = grid.select(*by, "_bw", "_n", (F.col("_start") + F.col("_i") * F.col("_step")).alias("point"))
+    return stats.select(*by, "_n", "_bw", start.alias("_start"), step.alias("_step"))
+
+
+def _kde_grid(bands: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+    grid = bands.select(*by, "_bw", "_n", "_start", "_step",
+                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_i"))
+    return grid.select(*by, "_bw", "_n", "_start", "_step",
+                       (F.col("_start") + F.col("_i") * F.col("_step")).alias("point"))
+
+
+def _standard_normal(u: Column) -> Column:
+    return F.exp(F.lit(-0.5) * u * u) / F.lit((2 * 3.141592653589793) ** 0.5)
+
+
+def _kde_values(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
+    by = list(by)
+    grouped = bool(by)
+    if not grouped:
+        df, by = df.withColumn("_all", F.lit(0)), ["_all"]
+    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
+    return vals, by, grouped
+
+
+def gaussian_density(df: DataFrame, value: str, by: Sequence[str], points: int = 512) -> DataFrame:
+    """Gaussian kernel density per group on an even grid of `points` values (bandwidth as in `kde_bandwidths`).
+
+    Values are counted per distinct value first, then joined with the grid of
+    their group, whose size is bounded by `points` per group. The work grows
+    with the number of distinct values times `points`; `binned_gaussian_density`
+    bounds it.
+    """
+    vals, by, grouped = _kde_values(df, value, by)
+    grid = _kde_grid(kde_bandwidths(vals, by, points), by, points)
     counted = vals.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_w"))
     pairs = counted.join(broadcast_if_small(grid), by, "inner")
-    u = (F.col("point") - F.col("_x")) / F.col("_bw")
-    kernel = F.exp(F.lit(-0.5) * u * u) / F.lit((2 * 3.141592653589793) ** 0.5)
+    kernel = _standard_normal((F.col("point") - F.col("_x")) / F.col("_bw"))
+    dens = pairs.groupBy(*by, "point").agg((F.sum(F.col("_w") * kernel) / (F.first("_n") * F.first("_bw")))
+                                           .alias("density"))
+    return dens if grouped else dens.drop("_all")
+
+
+def binned_gaussian_density(df: DataFrame, value: str, by: Sequence[str], points: int = 512,
+                            bins: int = 4096) -> DataFrame:
+    """Gaussian kernel density per group with the values linearly binned first (same bandwidth and grid).
+
+    Each value's weight is split between the two nearest of `bins` evenly
+    spaced centres spanning the grid, in one partial aggregation; the kernel
+    is then evaluated `bins` times per grid point, however many values there
+    are. The relative error is of the order of (bin width / bandwidth)^2.
+    """
+    vals, by, grouped = _kde_values(df, value, by)
+    bands = kde_bandwidths(vals, by, points)
+    width = F.col("_step") * F.lit(points - 1) / F.lit(bins - 1)
+    pos = (F.col("_x") - F.col("_start")) / width
+    low = F.least(F.greatest(F.floor(pos), F.lit(0)), F.lit(bins - 2)).cast("int")
+    frac = pos - low
+    placed = vals.join(broadcast_if_small(bands), by, "inner").select(
+        *by, F.explode(F.array(F.struct(low.alias("k"), (F.lit(1.0) - frac).alias("w")),
+                               F.struct((low + 1).alias("k"), frac.alias("w")))).alias("_b"))
+    weights = placed.groupBy(*by, F.col("_b.k").alias("_k")).agg(F.sum("_b.w").alias("_w"))
+    pairs = weights.join(broadcast_if_small(_kde_grid(bands, by, points)), by, "inner")
+    centre = F.col("_start") + F.col("_k") * width
+    kernel = _standard_normal((F.col("point") - centre) / F.col("_bw"))
     dens = pairs.groupBy(*by, "point").agg((F.sum(F.col("_w") * kernel) / (F.first("_n") * F.first("_bw")))
                                            .alias("density"))
     return dens if grouped else dens.drop("_all")

@@ -161,6 +161,36 @@ def revenue_density(spark: SparkSession, tables_dir: str, points: int = 512) ->
     return stats.gaussian_density(prof, "x", ["qo"], points).select("qo", "point", "density")
 
 
+def funnel_date_density(spark: SparkSession, tables_dir: str, points: int = 512) -> DataFrame:
+    """Kernel density of PSL, conversion and marketing-activity times, as a table for drawing the funnel over time.
+
+    `point` is in fractional days since 1970-01-01. Spine rows give the `psl`
+    and `conversion` series and the event pairs up to conversion give the
+    `activity` series. Values are binned before the kernel is applied, so the
+    cost does not grow with the number of distinct times.
+    """
+    study = Study(spark, tables_dir)
+    s = study.spine()
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def days(col: str):
+        return fractional_days(epoch, F.col(col)).alias("x")
+
+    vals = (s.select(F.lit("psl").alias("series"), days("psl_date"))
+            .unionByName(s.select(F.lit("conversion").alias("series"), days("qo_date")))
+            .unionByName(study.enriched_events().select(F.lit("activity").alias("series"), days("activity_date"))))
+    return stats.binned_gaussian_density(vals, "x", ["series"], points).select("series", "point", "density")
+
+
+def conversion_by_employee_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spine rows, converted rows and conversion rate per employee count of the account (NULL is a group)."""
+    prof = Study(spark, tables_dir).profile_unlumped()
+    out = prof.groupBy("number_of_employees").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("qo").cast("bigint").alias("converted"), F.avg("qo").alias("rate"))
+    return out.select("number_of_employees", log_scale(F.col("number_of_employees")).alias("log_employees"),
+                      "rows", "converted", "rate")
+
+
 def lead_contact_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How marketing leads and CRM contacts overlap: contacts without leads, matches, leads without contacts."""
     study = Study(spark, tables_dir)

@@ -175,3 +175,36 @@ def test_logistic_summary(spark, tables):
         r = got[terms[j]]
         assert r.estimate == pytest.approx(b, rel=1e-4, abs=1e-6), terms[j]
         assert r.std_error == pytest.approx(s, rel=1e-3), terms[j]
+
+
+def _exact_kde(x, points):
+    n = len(x)
+    sd = np.std(x, ddof=1)
+    spread = (np.percentile(x, 75) - np.percentile(x, 25)) / 1.34
+    low = min(sd, spread)
+    bw = 0.9 * (low if low > 0 else max(sd, spread)) * n ** -0.2
+    grid = np.linspace(x.min() - 3 * bw, x.max() + 3 * bw, points)
+    u = (grid[:, None] - x[None, :]) / bw
+    return grid, np.exp(-0.5 * u * u).sum(axis=1) / math.sqrt(2 * math.pi) / (n * bw)
+
+
+def test_funnel_date_density(spark, tables):
+    study = Study(spark, tables)
+    epoch = pd.Timestamp("1970-01-01")
+
+    def days(df, col):
+        t = pd.to_datetime(df.select(col).toPandas()[col]).dropna()
+        return ((t - epoch) / pd.Timedelta(microseconds=1)).to_numpy(float) / 86400e6
+
+    series = {"psl": days(study.spine(), "psl_date"), "conversion": days(study.spine(), "qo_date"),
+              "activity": days(study.enriched_events(), "activity_date")}
+    got = profiling.funnel_date_density(spark, tables, points=64).toPandas()
+    for name, x in series.items():
+        mine = got[got["series"] == name].sort_values("point")
+        if len(x) < 2:
+            assert mine.empty
+            continue
+        grid, dens = _exact_kde(x, 64)
+        assert len(mine) == 64
+        assert np.allclose(mine["point"].to_numpy(), grid, rtol=0, atol=1e-6 * max(1.0, abs(grid).max()))
+        assert np.abs(mine["density"].to_numpy() - dens).max() < 1e-3 * dens.max(), name

@@ -167,3 +167,18 @@ def test_shuffle_partitions_follow_the_input_size(spark, data_root):
         else:
             spark.conf.set(key, before)
         spark.conf.unset(tables.SIZED_FOR_CONF)
+
+
+def test_binned_density_is_close_to_the_exact_one(spark):
+    from leadfunnel.operators import stats
+    rnd = random.Random(4)
+    rows = [("a", rnd.gauss(0, 1)) for _ in range(1500)] + [("b", rnd.expovariate(0.2)) for _ in range(700)]
+    rows += [("b", None), ("c", 1.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    exact = {(r.g, round(r.point, 9)): r.density for r in stats.gaussian_density(df, "x", ["g"], 64).collect()}
+    binned = {(r.g, round(r.point, 9)): r.density
+              for r in stats.binned_gaussian_density(df, "x", ["g"], 64).collect()}
+    assert set(exact) == set(binned) and {g for g, _ in exact} == {"a", "b"}
+    for g in "ab":
+        top = max(v for (h, _), v in exact.items() if h == g)
+        assert max(abs(binned[k] - v) for k, v in exact.items() if k[0] == g) < 1e-4 * top
