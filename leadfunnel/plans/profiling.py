@@ -191,6 +191,17 @@ def conversion_by_employee_count(spark: SparkSession, tables_dir: str) -> DataFr
                       "rows", "converted", "rate")
 
 
+def conversion_by_source_and_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spine rows, converted rows and conversion rate per validated creation source of the opportunity
+    and whether the row had any marketing event up to conversion (NULL source is a group)."""
+    study = Study(spark, tables_dir)
+    rows = study.any_activity().select("opportunity_id", (F.col("has_marketing") == 1).alias("had_marketing"), "qo")
+    sources = study.opportunities().select("opportunity_id", "validated_creation_source")
+    joined = rows.join(sources, "opportunity_id", "left")
+    return joined.groupBy("validated_creation_source", "had_marketing").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("qo").cast("bigint").alias("converted"), F.avg("qo").alias("rate"))
+
+
 def lead_contact_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How marketing leads and CRM contacts overlap: contacts without leads, matches, leads without contacts."""
     study = Study(spark, tables_dir)

@@ -43,8 +43,8 @@ ACCOUNT_INPUTS = ("account_id", "territory_name", "account_classification", "onl
                   "email_address", "lead_source", "industry", "annual_revenue_usd", "number_of_employees", *TYPE_FLAGS)
 CONTACT_INPUTS = ("contact_id", "account_id", "lead_id", "department", "seniority", "contact_erp_system",
                   "status_code", "deleted_on")
-OPPORTUNITY_INPUTS = ("opportunity_id", "account_id", "state", "sales_process", "creation_source", "primary_bu",
-                      "process_stage", "created_on", "deleted_on")
+OPPORTUNITY_INPUTS = ("opportunity_id", "account_id", "state", "sales_process", "creation_source",
+                      "validated_creation_source", "primary_bu", "process_stage", "created_on", "deleted_on")
 
 
 @dataclasses.dataclass(frozen=True)
