@@ -29,7 +29,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         profiling.employee_histogram, profiling.revenue_density, profiling.lead_contact_overlap,
         profiling.account_contact_overlap, profiling.activity_type_frequency,
         profiling.opportunity_states_by_filter, profiling.funnel_date_density,
-        profiling.conversion_by_employee_count, profiling.conversion_by_source_and_activity, profiling.opportunity_sequence,
+        profiling.conversion_by_employee_count, profiling.conversion_by_source_and_activity,
+        profiling.sal_rate_by_inactivity, profiling.opportunity_sequence,
         profiling.sample_accounts, profiling.account_day_series, profiling.welch_recency_t_test,
         profiling.train_test_label_tests, profiling.rate_trend, profiling.approx_employee_quantiles,
         profiling.approx_distinct_leads_by_type,

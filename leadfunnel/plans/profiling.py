@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .. import presets
 from ..functions.scalars import log_scale
 from ..functions.timing import fractional_days
-from ..operators import aggregates, ordered, splits, stats
+from ..operators import aggregates, ordered, reshape, splits, stats
 from ..operators.joins import broadcast_if_small, key_overlap
 from .study import RECENCY_CELLS, Study
 
@@ -202,6 +202,32 @@ def conversion_by_source_and_activity(spark: SparkSession, tables_dir: str) -> D
         F.count(F.lit(1)).alias("rows"), F.sum("qo").cast("bigint").alias("converted"), F.avg("qo").alias("rate"))
 
 
+def sal_rate_by_inactivity(spark: SparkSession, tables_dir: str,
+                           max_activities: int = presets.INACTIVITY_MAX_ACTIVITIES) -> DataFrame:
+    """SAL and QO rates of spine rows split by whether each activity count is zero.
+
+    Counts are the row's marketing events up to conversion of each of the
+    study's seven activity types (`type_<id>`) and of all kept types
+    (`total_activities`), a missing count being 0. Rows with more than
+    `max_activities` events in total are left out, so the split compares
+    inactive rows with lightly active ones. A row reached SAL when its
+    opportunity has a SAL date.
+    """
+    study = Study(spark, tables_dir)
+    cells = [(f"type_{t}", F.col("activity_type_id") == F.lit(t)) for t in presets.LOGISTIC_ACTIVITY_TYPES]
+    cells.append(("total_activities", F.lit(True)))
+    names = [name for name, _ in cells]
+    counts = reshape.count_cells(study.enriched_events(), ["lead_id", "opportunity_id"], cells)
+    rows = study.spine_funnel_dates().select("lead_id", "opportunity_id",
+                                             F.col("sal_date").isNotNull().cast("int").alias("sal"), "qo")
+    table = rows.join(counts, ["lead_id", "opportunity_id"], "left").select(
+        "sal", "qo", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names])
+    table = table.where(F.col("total_activities") <= F.lit(max_activities))
+    long = table.unpivot(["sal", "qo"], names, "variable", "value")
+    return long.groupBy("variable", (F.col("value") == 0).alias("is_zero")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("sal").alias("sal_rate"), F.avg("qo").alias("qo_rate"))
+
+
 def lead_contact_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How marketing leads and CRM contacts overlap: contacts without leads, matches, leads without contacts."""
     study = Study(spark, tables_dir)

@@ -161,7 +161,7 @@ class Study:
         def build():
             opps = self.eligible_opportunities().select(
                 "opportunity_id", text.normalize_id(F.col("account_id")).alias("account_id"), "created_on", "state")
-            stages = self.table("stage_dates").select("opportunity_id", "psl_date", "qo_date")
+            stages = self.table("stage_dates").select("opportunity_id", "psl_date", "sal_date", "qo_date")
             opps = opps.join(stages, "opportunity_id", "left")
             if self.cfg.current:
                 return filters.cohort_after(opps, "created_on", self.cfg.cohort_created_after)
@@ -182,6 +182,11 @@ class Study:
         return self._spine_wide().select("account_id", "opportunity_id", "contact_id", "lead_id", "psl_date",
                                          "qo_date", "qo")
 
+    def spine_funnel_dates(self) -> DataFrame:
+        """Spine rows with the PSL, SAL and QO dates of their opportunity."""
+        return self._spine_wide().select("account_id", "opportunity_id", "contact_id", "lead_id", "psl_date",
+                                         "sal_date", "qo_date", "qo")
+
     def lead_pairs(self) -> DataFrame:
         """Distinct (lead, opportunity) pairs of the spine with a lead, with the opportunity's cutoff."""
         return self._once("lead_pairs", lambda: self.spine().where(F.col("lead_id").isNotNull()).select(

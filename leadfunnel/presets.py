@@ -41,6 +41,8 @@ NEGATIVE_LABEL = "Negative_Mkto"
 
 # Activity type ids used as separate counts in the logistic regression.
 LOGISTIC_ACTIVITY_TYPES = (1, 2, 9, 10, 11, 147, 100021)
+# Most marketing events a spine row may have to enter the SAL-rate split by inactivity.
+INACTIVITY_MAX_ACTIVITIES = 10
 
 # Attribute names widened from the entity-attribute-value rows, and the
 # column each one becomes.
