@@ -58,7 +58,8 @@ class StageStore:
     @classmethod
     def for_inputs(cls, spark: SparkSession, tables_dir: str) -> StageStore:
         """A store whose namespace is derived from the input location."""
-        digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+        location = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+        digest = hashlib.sha1(location.encode()).hexdigest()[:12]
         return cls(spark, f"inputs-{digest}")
 
     def path(self, name: str) -> str:

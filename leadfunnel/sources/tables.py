@@ -15,12 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from .schemas import SCHEMAS
 
 
+def _exists(path: str) -> bool:
+    """Whether a path exists: on the local disk, or through the active session's file systems for URIs."""
+    if "://" not in path:
+        return os.path.exists(path)
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def table_path(root: str, name: str) -> str:
-    """Location of a table under root: `<root>/<name>.parquet`, else `<root>/<name>`."""
-    candidate = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(candidate):
+    """Location of a table under root: `<root>/<name>.parquet` if it exists, else `<root>/<name>`."""
+    candidate = f"{root.rstrip('/')}/{name}.parquet"
+    if _exists(candidate):
         return candidate
-    return os.path.join(root, name)
+    return f"{root.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

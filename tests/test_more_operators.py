@@ -182,3 +182,17 @@ def test_binned_density_is_close_to_the_exact_one(spark):
     for g in "ab":
         top = max(v for (h, _), v in exact.items() if h == g)
         assert max(abs(binned[k] - v) for k, v in exact.items() if k[0] == g) < 1e-4 * top
+
+
+def test_tables_are_found_as_files_or_folders_and_by_uri(spark, data_root, tmp_path):
+    import os
+
+    from leadfunnel.sources import tables
+    root = os.path.join(data_root, "sf0.001")
+    assert tables.table_path(root, "crm_accounts") == f"{root}/crm_accounts.parquet"
+    assert tables.table_path("file://" + root, "crm_accounts") == f"file://{root}/crm_accounts.parquet"
+    spark.read.parquet(f"{root}/crm_accounts.parquet").write.parquet(str(tmp_path / "crm_accounts"))
+    uri = "file://" + str(tmp_path)
+    assert tables.table_path(uri, "crm_accounts") == f"{uri}/crm_accounts"
+    assert tables.read_table(spark, uri, "crm_accounts").count() == spark.read.parquet(
+        f"{root}/crm_accounts.parquet").count()
