@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,13 +57,25 @@ def input_bytes(spark: SparkSession, path: str) -> int | None:
         return None
 
 
-def input_signature(spark: SparkSession, root: str) -> tuple:
+# Seconds for which an input signature is reused; the studies of one job are built within it.
+SIGNATURE_SECONDS = 30.0
+_signatures: dict[tuple[str, str], tuple[float, tuple]] = {}
+
+
+def input_signature(spark: SparkSession, root: str, max_age: float = SIGNATURE_SECONDS) -> tuple:
     """Size, file count and modification time of each declared table under `root`.
 
     Any rewrite, added or removed file changes it, so it tells whether tables
     built from an earlier read of the inputs are still current. Only file
-    system metadata is read.
+    system metadata is read, and a signature taken within `max_age` seconds
+    for the same session and location is reused, since summarising a large
+    table lists all of its files.
     """
+    key = (spark.sparkContext.applicationId, root)
+    now = time.monotonic()
+    cached = _signatures.get(key)
+    if cached is not None and now - cached[0] <= max_age:
+        return cached[1]
     jvm = spark.sparkContext._jvm
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
     signature = []
@@ -76,6 +89,7 @@ def input_signature(spark: SparkSession, root: str) -> tuple:
         except Exception:
             entry = None
         signature.append((name, entry))
+    _signatures[key] = (now, tuple(signature))
     return tuple(signature)
 
 

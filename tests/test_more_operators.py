@@ -196,3 +196,17 @@ def test_tables_are_found_as_files_or_folders_and_by_uri(spark, data_root, tmp_p
     assert tables.table_path(uri, "crm_accounts") == f"{uri}/crm_accounts"
     assert tables.read_table(spark, uri, "crm_accounts").count() == spark.read.parquet(
         f"{root}/crm_accounts.parquet").count()
+
+
+def test_input_signature_sees_changed_tables(spark, data_root, tmp_path):
+    import os
+
+    from leadfunnel.sources import tables
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "crm_accounts.parquet"))
+    root = str(tmp_path)
+    source.write.parquet(os.path.join(root, "crm_accounts"))
+    first = tables.input_signature(spark, root, max_age=0)
+    assert dict(first)["crm_accounts"] is not None and dict(first)["crm_contacts"] is None
+    source.limit(3).write.mode("append").parquet(os.path.join(root, "crm_accounts"))
+    assert tables.input_signature(spark, root) == first
+    assert tables.input_signature(spark, root, max_age=0) != first
