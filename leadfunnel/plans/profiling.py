@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import presets
-from ..functions.scalars import log_scale
+from ..functions.scalars import level_order, log_scale
 from ..functions.timing import fractional_days
 from ..operators import aggregates, ordered, reshape, splits, stats
 from ..operators.joins import broadcast_if_small, key_overlap
@@ -124,16 +124,40 @@ def rate_by_inactivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_row.unionByName(per_opp)
 
 
-def mean_activity_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean total marketing activity by outcome and seniority, per row and per opportunity first."""
-    study = Study(spark, tables_dir)
-    feats = study.recency_features()
+def _recency_totals(study: Study) -> DataFrame:
+    """Per (lead, opportunity) with events: the sum of the eight recency counts."""
     total = None
     for c in RECENCY_CELLS:
         total = F.col(c) if total is None else total + F.col(c)
-    totals = feats.select("lead_id", "opportunity_id", total.alias("total"))
+    feats = study.recency_features().select("lead_id", "opportunity_id", total.alias("total"))
+    return feats.where(F.col("total").isNotNull())
+
+
+def mean_activity_by_business_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean total marketing activity per contact by outcome and account business size.
+
+    The total is the sum of a spine row's eight recency counts (rows without
+    events are left out). It is averaged per (contact, outcome, size) first,
+    then per (outcome, size), so contacts with several opportunities weigh
+    once. `size_rank` orders the bands from the smallest; a NULL size is its
+    own group with a NULL rank.
+    """
+    study = Study(spark, tables_dir)
+    sizes = study.accounts().select(F.upper("account_id").alias("account_id"), "business_size")
+    rows = study.spine().select("account_id", "contact_id", "opportunity_id", "lead_id", "qo").join(
+        _recency_totals(study), ["lead_id", "opportunity_id"], "inner").join(sizes, "account_id", "left")
+    per_contact = rows.groupBy("contact_id", "qo", "business_size").agg(F.avg("total").alias("_m"))
+    out = per_contact.groupBy("qo", "business_size").agg(F.count(F.lit(1)).alias("contacts"),
+                                                        F.avg("_m").alias("mean_total"))
+    return out.select("qo", "business_size", level_order(F.col("business_size"), presets.BUSINESS_SIZE_LEVELS)
+                      .alias("size_rank"), "contacts", "mean_total")
+
+
+def mean_activity_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean total marketing activity by outcome and seniority, per row and per opportunity first."""
+    study = Study(spark, tables_dir)
     rows = study._spine_wide().select("opportunity_id", "lead_id", "qo", "seniority").join(
-        totals, ["lead_id", "opportunity_id"], "inner").where(F.col("total").isNotNull())
+        _recency_totals(study), ["lead_id", "opportunity_id"], "inner")
     per_row = rows.groupBy("qo", "seniority").agg(F.count(F.lit(1)).alias("n"), F.avg("total").alias("mean_total"))
     per_opp = rows.groupBy("opportunity_id", "qo", "seniority").agg(F.avg("total").alias("_m")).groupBy(
         "qo", "seniority").agg(F.count(F.lit(1)).alias("n"), F.avg("_m").alias("mean_total"))

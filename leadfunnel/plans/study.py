@@ -40,7 +40,8 @@ PROFILE_FEATURES = ("territory", "classification", "presence", "erp", "lead_sour
 TYPE_FLAGS = ("type_wholesale", "type_distributor", "type_retail", "type_manufacturing", "type_services")
 # Columns the study reads from each versioned table (the scans read only these).
 ACCOUNT_INPUTS = ("account_id", "territory_name", "account_classification", "online_presence", "erp_system",
-                  "email_address", "lead_source", "industry", "annual_revenue_usd", "number_of_employees", *TYPE_FLAGS)
+                  "email_address", "lead_source", "industry", "annual_revenue_usd", "number_of_employees",
+                  "business_size", *TYPE_FLAGS)
 CONTACT_INPUTS = ("contact_id", "account_id", "lead_id", "department", "seniority", "contact_erp_system",
                   "status_code", "deleted_on")
 OPPORTUNITY_INPUTS = ("opportunity_id", "account_id", "state", "sales_process", "creation_source",

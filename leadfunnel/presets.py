@@ -41,6 +41,8 @@ NEGATIVE_LABEL = "Negative_Mkto"
 
 # Activity type ids used as separate counts in the logistic regression.
 LOGISTIC_ACTIVITY_TYPES = (1, 2, 9, 10, 11, 147, 100021)
+# Account business size bands, smallest first.
+BUSINESS_SIZE_LEVELS = ("Less than $25 M", "Between $25 and $200 M", "Between $200 and $500 M", "More than $500 M")
 # Most marketing events a spine row may have to enter the SAL-rate split by inactivity.
 INACTIVITY_MAX_ACTIVITIES = 10
 
