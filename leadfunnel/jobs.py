@@ -26,7 +26,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         profiling.median_employees, profiling.missing_rates, profiling.conversion_rate_by_dimension,
         profiling.outcome_breakdown, profiling.activity_time_span, profiling.activity_timeline,
         profiling.rate_by_inactivity, profiling.mean_activity_by_segment, profiling.mean_activity_by_business_size,
-        profiling.recency_profile,
+        profiling.recency_profile, profiling.event_pairs_by_dimension,
         profiling.employee_histogram, profiling.revenue_density, profiling.lead_contact_overlap,
         profiling.account_contact_overlap, profiling.activity_type_frequency,
         profiling.opportunity_states_by_filter, profiling.funnel_date_density,

@@ -165,6 +165,23 @@ def mean_activity_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
         per_opp.select(F.lit("opportunity").alias("grain"), "*")).select("grain", "qo", "seniority", "n", "mean_total")
 
 
+EVENT_DIMENSIONS = ("recency", "content_type", "channel", "topic")
+
+
+def event_pairs_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event-opportunity pairs up to conversion and distinct leads per level of recency, content type,
+    channel and topic, for converted and unconverted opportunities (NULL is a level).
+
+    The pairs are unpivoted to one row per dimension (four per pair), so one
+    grouping computes all four tables.
+    """
+    ev = Study(spark, tables_dir).enriched_events().select(
+        "lead_id", "qo", *[F.col(d).cast("string").alias(d) for d in EVENT_DIMENSIONS])
+    long = ev.unpivot(["lead_id", "qo"], list(EVENT_DIMENSIONS), "dimension", "level")
+    return long.groupBy("dimension", "level", "qo").agg(F.count(F.lit(1)).alias("pairs"),
+                                                      F.count_distinct("lead_id").alias("leads"))
+
+
 def recency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average events per lead in each recency bucket, for converted and unconverted pairs."""
     ev = Study(spark, tables_dir).enriched_events()

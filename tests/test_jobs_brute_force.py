@@ -208,3 +208,16 @@ def test_funnel_date_density(spark, tables):
         assert len(mine) == 64
         assert np.allclose(mine["point"].to_numpy(), grid, rtol=0, atol=1e-6 * max(1.0, abs(grid).max()))
         assert np.abs(mine["density"].to_numpy() - dens).max() < 1e-3 * dens.max(), name
+
+
+def test_event_pairs_by_dimension(spark, tables):
+    ev = Study(spark, tables).enriched_events().select(
+        "lead_id", "qo", *profiling.EVENT_DIMENSIONS).toPandas()
+    got = {(r.dimension, r.level, r.qo): (r.pairs, r.leads)
+           for r in profiling.event_pairs_by_dimension(spark, tables).collect()}
+    want = {}
+    for dim in profiling.EVENT_DIMENSIONS:
+        for (level, qo), part in ev.groupby([ev[dim].astype(object), "qo"], dropna=False):
+            level = None if pd.isna(level) else str(level)
+            want[(dim, level, int(qo))] = (len(part), part["lead_id"].dropna().nunique())
+    assert got == want
