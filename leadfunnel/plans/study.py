@@ -104,6 +104,11 @@ class Study:
         self.cfg = config
         size_shuffle_partitions(spark, tables_dir)
         self._memo, self._lock = _shared_tables(spark, tables_dir, config)
+        # Marketing events are read and classified the same way for training and scoring, so their tables
+        # are shared by every study with the same event settings.
+        event_settings = StudyConfig(denied_types=config.denied_types, allow_last_param=config.allow_last_param,
+                                     materialize=config.materialize)
+        self._event_memo, self._event_lock = _shared_tables(spark, tables_dir, event_settings)
 
     def _once(self, name, build):
         with self._lock:
@@ -111,6 +116,13 @@ class Study:
                 self._memo[name] = build()
             return self._memo[name]
 
+    def _once_events(self, name, build):
+        """As `_once`, for tables that depend only on the event settings."""
+        with self._event_lock:
+            if name not in self._event_memo:
+                self._event_memo[name] = build()
+            return self._event_memo[name]
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
@@ -329,11 +341,11 @@ class Study:
             # The type lookup is a fixed, small table.
             return ev.join(F.broadcast(types), "activity_type_id", "left").select(
                 "id", "lead_id", "activity_type_id", "type_name", "primary_attribute_value", "activity_date")
-        return self._once("marketing_events", build)
+        return self._once_events("marketing_events", build)
 
     def attributes(self) -> DataFrame:
         """One row per event with one column per declared attribute name."""
-        return self._once("attributes", lambda: reshape.pivot_attributes(
+        return self._once_events("attributes", lambda: reshape.pivot_attributes(
             self.table("mkt_attributes"), presets.ATTRIBUTE_COLUMNS))
 
     def event_channels(self) -> DataFrame:
@@ -349,7 +361,7 @@ class Study:
             out = out.withColumn("source_medium", text.source_medium(F.col("source"), F.col("medium")))
             out = out.withColumn("channel", rules.classify_channel(F.col("source_medium")))
             return out.withColumn("topic", rules.classify_topic(F.col("webpage_url")))
-        return self._once("event_channels", build)
+        return self._once_events("event_channels", build)
 
     def event_content(self, events: DataFrame | None = None) -> DataFrame:
         """Content type per event from its webpage URL and primary attribute value."""
@@ -369,7 +381,7 @@ class Study:
             joined = ev.join(ch, "id", "left")
             return self._cut(joined.withColumn("content_type", rules.classify_content(
                 {"url": F.col("webpage_url"), "asset": F.col("primary_attribute_value")})))
-        return self._once("classified_events", build)
+        return self._once_events("classified_events", build)
 
     def enriched_events(self) -> DataFrame:
         """Each kept event paired with each opportunity of its lead, up to conversion.
