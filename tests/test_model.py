@@ -91,3 +91,50 @@ def test_tuning_prefix_scores(spark, tables):
 def test_new_cohort_scores_are_rounded(spark, tables):
     rows = modeling.score_new_cohort(spark, tables, trees=TREES).collect()
     assert rows and all(r.lead_probability == round(r.lead_probability, 4) for r in rows)
+
+
+def test_shap_summary_follows_from_the_values(spark, tables):
+    values = explain.shap_values(spark, tables, TREES).toPandas()
+    got = explain.shap_summary(spark, tables, TREES).toPandas()
+    stats = values.assign(a=values["contribution"].abs()).groupby("feature").agg(
+        mean_abs=("a", "mean"), lo=("raw_value", "min"), hi=("raw_value", "max")).reset_index()
+    kept = stats.sort_values(["mean_abs", "feature"], ascending=[False, True]).head(30)
+    want = values.merge(kept, on="feature")
+    assert len(got) == len(want) and set(got["feature"]) == set(kept["feature"])
+    merged = got.merge(want, on=["row_id", "feature"], suffixes=("", "_w"))
+    assert len(merged) == len(want)
+    def sig(x):
+        return 1 / (1 + math.exp(-x)) - 0.5
+
+    for r in merged.itertuples():
+        assert abs(r.value - sig(r.contribution)) < 1e-12 and abs(r.mean_value - sig(r.mean_abs)) < 1e-12
+        if r.hi == r.lo:
+            assert r.scaled is None or math.isnan(r.scaled)
+        else:
+            assert abs(r.scaled - (r.raw_value_w - r.lo) / (r.hi - r.lo)) < 1e-12
+
+
+def test_compare_model_iterations_ranks_and_csv(spark, tables):
+    rows = modeling.compare_model_iterations(spark, tables, trees=TREES).collect()
+    models = {r.model for r in rows}
+    assert models == {"counts", "binary", "any_activity", "base"}
+    assert {(r.model, r.metric) for r in rows} == {(m, k) for m in models for k in ("accuracy", "sens", "spec", "roc_auc")}
+    for r in rows:
+        greater = [o for o in rows if o.metric == r.metric and o.estimate > r.estimate]
+        assert r.rank == 1 + len(greater)
+    csv = spark.read.option("header", True).csv(
+        StageStore.for_inputs(spark, tables).path("runs/variants/metrics_csv"))
+    assert csv.columns == ["model", "accuracy", "sens", "spec", "roc_auc"] and csv.count() == 4
+
+
+def test_compare_model_curves_match_each_model(spark, tables):
+    from leadfunnel.operators import evaluation
+    curves = modeling.compare_model_curves(spark, tables, trees=TREES).toPandas()
+    preds = StageStore.for_inputs(spark, tables).load("runs/variants/test_predictions")
+    for model in ("counts", "binary", "any_activity", "base"):
+        mine = curves[curves["model"] == model]
+        assert mine["pct_tested"].isna().sum() == 2
+        alone = evaluation.roc_curve(preds.where(F.col("model") == model), "qo", "pred_1").toPandas()
+        a = sorted(zip(mine["threshold"], mine["sensitivity"], mine["specificity"]), key=str)
+        b = sorted(zip(alone["threshold"], alone["sensitivity"], alone["specificity"]), key=str)
+        assert a == b, model
