@@ -13,7 +13,6 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from leadfunnel import presets
 from leadfunnel.operators import splits
