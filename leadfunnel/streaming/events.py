@@ -29,6 +29,8 @@ from ..sources.tables import table_path
 
 EVENT_COLUMNS = ("id", "lead_id", "activity_type_id", "activity_date", "polarity")
 LATENESS = "60 days"
+# Batches of daily-count updates after which the current counts are written as a new snapshot.
+COMPACT_EVERY = 100
 # Files taken per micro-batch, oldest first; each batch commits the de-duplication state once.
 FILES_PER_TRIGGER = 64
 
@@ -97,14 +99,68 @@ def _upsert_batch(updates_path: str):
     return write
 
 
-def current_counts(spark: SparkSession, updates_path: str) -> DataFrame:
-    """Latest count per (lead, day, polarity) over all written batches."""
-    updates = spark.read.parquet(updates_path)
+def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers N of the complete `<prefix>N` folders directly under `path`."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    numbers = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                numbers.append(int(name[len(prefix):]))
+    return sorted(numbers)
+
+
+def current_counts(spark: SparkSession, updates_path: str, compacted_path: str | None = None) -> DataFrame:
+    """Latest count per (lead, day, polarity): the newest compacted snapshot, updated by the batches after it.
+
+    Batches up to the snapshot's batch id are not read; the batch id is the
+    folder name, so the filter prunes whole folders.
+    """
+    columns = "lead_id bigint, day date, polarity string, n bigint, batch_id int"
+    if _numbered_folders(spark, updates_path, "batch_id="):
+        updates = spark.read.parquet(updates_path).select(
+            "lead_id", "day", "polarity", F.col("n").cast("bigint"), F.col("batch_id").cast("int"))
+    else:
+        updates = spark.createDataFrame([], columns)
+    snapshots = _numbered_folders(spark, compacted_path, "upto=") if compacted_path else []
+    if snapshots:
+        upto = snapshots[-1]
+        base = spark.read.parquet(f"{compacted_path}/upto={upto}").select(
+            "lead_id", "day", "polarity", F.col("n").cast("bigint"), F.lit(upto).alias("batch_id"))
+        updates = updates.where(F.col("batch_id") > F.lit(upto)).unionByName(base)
     latest = updates.groupBy("lead_id", "day", "polarity").agg(F.max_by("n", "batch_id").alias("n"))
     return latest.select("lead_id", "day", "polarity", F.col("n").cast("bigint"))
 
 
-def stream_lead_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compact_counts(spark: SparkSession, updates_path: str, compacted_path: str, every: int) -> int | None:
+    """Write the current counts as a new snapshot once `every` batches have arrived since the last one.
+
+    The snapshot is a new folder named by the last batch it covers; earlier
+    snapshots and batch folders are left in place, and a folder that already
+    exists is never written over. Returns that batch id, or None when no
+    snapshot was written.
+    """
+    batches = _numbered_folders(spark, updates_path, "batch_id=")
+    snapshots = _numbered_folders(spark, compacted_path, "upto=")
+    newer = [b for b in batches if not snapshots or b > snapshots[-1]]
+    if not newer or len(newer) < every:
+        return None
+    upto = newer[-1]
+    target = f"{compacted_path}/upto={upto}"
+    jvm = spark.sparkContext._jvm
+    target_path = jvm.org.apache.hadoop.fs.Path(target)
+    if target_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target_path):
+        return None  # an unfinished snapshot of an earlier run; the next batch gets a new folder
+    current_counts(spark, updates_path, compacted_path).write.parquet(target)
+    return upto
+
+
+def stream_lead_daily_counts(spark: SparkSession, tables_dir: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Daily positive and negative event counts per lead, kept current as events arrive (up to 60 days late)."""
     store = StageStore.for_inputs(spark, tables_dir)
     events_path = store.path("streams/events/table")
@@ -122,4 +178,6 @@ def stream_lead_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
              .option("checkpointLocation", store.path("streams/daily_counts/checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_counts(spark, updates)
+    compacted = store.path("streams/daily_counts/compacted")
+    compact_counts(spark, updates, compacted, compact_every)
+    return current_counts(spark, updates, compacted)
