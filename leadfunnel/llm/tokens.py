@@ -1,9 +1,10 @@
 """Token ids of whole texts with a vocabulary file of the `tokenizers` library.
 
-Byte-level vocabularies split a text into words before merging, and a blank or
-line break before a visible character always starts a new word. Texts are cut
-there, and each distinct word is encoded once per worker and then looked up.
-The ids equal those of encoding the whole text.
+Byte-level vocabularies split a text into words before merging. A blank or line
+break before a visible character always starts a new word, and letters always
+end before a blank, comma or full stop. Texts are cut at such places, and each
+distinct part is encoded once per worker and then looked up. The ids equal
+those of encoding the whole text.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ import numpy as np
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_BYTES = 4
 END_ID = 0
-# Distinct words kept per worker; beyond it the table starts anew.
-CACHED_WORDS = 400_000
-# Words that are encoded in one call.
-WORDS_PER_CALL = 2_000
-WORD_START = re.compile("(?=[ \n][!-~¡-ᙿ])")
+# Distinct parts that a worker remembers before it sets them aside and drops the ones set aside before.
+REMEMBERED = 400_000
+# Parts that are encoded as one text.
+PARTS_PER_TEXT = 500
+LETTERS, VISIBLE = "A-Za-zÀ-ÖØ-öø-ÿ", "!-~¡-ᙿ"
+PARTS = re.compile(rf"(?s)[ \n]?[{LETTERS}]+(?=[ ,.\n])|.[^ \n]*(?:[ \n]+(?![{VISIBLE}])[^ \n]*)*")
+PART_START = re.compile(f"[ \n][{VISIBLE}]")
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -43,42 +46,37 @@ class TextEncoder:
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
             self.token_bytes[i] = len(token)
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a missing text has none."""
-        words = [WORD_START.split(text or "") for text in texts]
-        return [self._ids(w) for w in words]
-
-    def _ids(self, words: list[str]) -> bytes:
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > CACHED_WORDS:
-                self.known = {"": b""}
-            self._learn({w for w in words if w not in self.known})
-            return b"".join(map(self.known.__getitem__, words))
+        parts = [PARTS.findall(text or "") for text in texts]
+        found = [list(map(self.known.get, p)) for p in parts]
+        new = {x for p, ids in zip(parts, found) if None in ids for x, i in zip(p, ids) if i is None}
+        again = new & self.older.keys()
+        self.known.update((x, self.older[x]) for x in again)
+        self._learn(new - again)
+        out = [b"".join(map(self.known.__getitem__, p) if None in ids else ids) for p, ids in zip(parts, found)]
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        return out
 
     def _learn(self, new: set[str]) -> None:
-        joinable = [w for w in new if WORD_START.match(w)]
-        for i in range(0, len(joinable), WORDS_PER_CALL):
-            self._learn_joined(joinable[i:i + WORDS_PER_CALL])
-        self._learn_each([w for w in new if w not in self.known])
-
-    def _learn_joined(self, words: list[str]) -> None:
-        ids = np.array(self.tokenizer.encode("".join(words), add_special_tokens=False).ids, dtype="<u4")
-        ends = np.cumsum(self.token_bytes[ids])
-        word_ends = np.cumsum([len(w.encode()) for w in words])
-        at = np.searchsorted(ends, word_ends)
-        if len(ends) and at[-1] < len(ends) and (ends[at] == word_ends).all():
+        joinable = [x for x in new if PART_START.match(x)]
+        joined = [joinable[i:i + PARTS_PER_TEXT] for i in range(0, len(joinable), PARTS_PER_TEXT)]
+        for parts, e in zip(joined, self._encoded(["".join(x) for x in joined])):
+            ids = np.array(e.ids, dtype="<u4")
+            ends = (np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(x.encode()) for x in parts])) + 1) * ID_BYTES
             data, begin = ids.tobytes(), 0
-            for word, end in zip(words, ((at + 1) * ID_BYTES).tolist()):
-                self.known[word] = data[begin:end]
+            for part, end in zip(parts, ends.tolist()):
+                self.known[part] = data[begin:end]
                 begin = end
+        alone = [x for x in new if x not in self.known]
+        self.known.update((x, np.array(e.ids, dtype="<u4").tobytes()) for x, e in zip(alone, self._encoded(alone)))
 
-    def _learn_each(self, words: list[str]) -> None:
-        for word, e in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
+    def _encoded(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
 @lru_cache(maxsize=2)

@@ -18,7 +18,7 @@ def plain_ids(texts):
 
 def test_word_lookup_gives_the_ids_of_the_whole_text():
     rng = random.Random(3)
-    texts = ["".join(rng.choice(" \n\t \x1c\x85　ab1'sé.<|中\r") for _ in range(rng.randint(0, 30))) for _ in range(3000)]
+    texts = ["".join(rng.choice(" \n\t \x1c\x85　ab1'sé.,<|中\rł") for _ in range(rng.randint(0, 30))) for _ in range(20_000)]
     texts += [None, "", "<|endoftext|> is text", "it's  a   long\n\n text \n", " lead", "a" * 5000]
     encoded = TextEncoder(vocabulary_path()).encode(texts)
     assert [np.frombuffer(x, "<u4").tolist() for x in encoded] == plain_ids(texts)
