@@ -79,12 +79,12 @@ def index_documents(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, INDEX)
 
 
-def near_places(sought: np.ndarray, listed: np.ndarray, most: int) -> np.ndarray:
+def near_places(sought: np.ndarray, listed: np.ndarray | None, most: int) -> np.ndarray:
     """Which of the `sought` places have one of the `listed` (ascending) places at most `most` away."""
-    if not len(listed):
+    if listed is None:
         return np.zeros(len(sought), dtype=bool)
-    at = np.searchsorted(listed, sought - most)
-    return listed[np.minimum(at, len(listed) - 1)] <= sought + most if most else np.isin(sought, listed)
+    at = np.minimum(np.searchsorted(listed, sought - most), len(listed) - 1)
+    return np.abs(listed[at] - sought) <= most
 
 
 def search_segment(postings: dict[int, np.ndarray], ends: np.ndarray, windows: dict[int, list]) -> tuple[np.ndarray, set, set]:
@@ -92,27 +92,24 @@ def search_segment(postings: dict[int, np.ndarray], ends: np.ndarray, windows: d
 
     `windows` lists, by their rarest term, windows as (rarest terms with their places, all terms, items).
     """
-    hit, exact, near = np.zeros(int(ends[-1]) if len(ends) else 0, dtype=bool), set(), set()
+    at_place = np.full(int(ends[-1]) if len(ends) else 0, OTHER, dtype=np.int32)
+    for term, places in postings.items():
+        at_place[places] = term
+    hit, exact, near = np.zeros(len(at_place), dtype=bool), set(), set()
     for first in windows.keys() & postings.keys():
         for rarest, terms, items in windows[first]:
             starts = postings[first] - rarest[0][1]
             starts = starts[(starts >= 0) & (starts + len(terms) <= len(hit))]
             for term, place in rarest[1:]:
-                if len(starts):
-                    shifted = postings.get(term, starts[:0]) - place
-                    starts = starts[near_places(starts, shifted[shifted >= -NEAR_WORDS], NEAR_WORDS)]
+                starts = starts[near_places(starts + place, postings.get(term), NEAR_WORDS)]
             if not len(starts):
                 continue
             doc = np.searchsorted(ends, starts, side="right")
             near.update((d, i) for d in np.unique(doc).tolist() for i in items)
-            for place, term in enumerate(terms):
-                starts = starts[np.isin(starts + place, postings.get(term, starts[:0]), assume_unique=True)]
-                if not len(starts):
-                    break
-            for place in range(len(terms)):
-                hit[starts + place] = True
-            doc = np.unique(np.searchsorted(ends, starts, side="right"))
-            exact.update((d, i) for d in doc.tolist() for i in items)
+            places = starts[:, None] + np.arange(len(terms))
+            whole = (at_place[places] == terms).all(axis=1)
+            hit[places[whole]] = True
+            exact.update((d, i) for d in np.unique(doc[whole]).tolist() for i in items)
     return hit, exact, near
 
 

@@ -32,7 +32,7 @@ PIECES = ("doc_id long, piece int, start long, length int, ids binary, "
           "batch int, batch_rank long")
 SEATS = "length int, first_rank long, ranks long, per_sequence int, first_sequence long, first_offset int"
 # Texts encoded before their pieces are passed on.
-TEXTS_PER_STEP = 512
+TEXTS_PER_STEP = 2048
 
 
 def cut(n_ids: int, capacity: int) -> list[tuple[int, int]]:
