@@ -12,32 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size of a side broadcast on request.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a plan, or None when it is not available."""
-    try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(stats.sizeInBytes().toString())
-    except Exception:
-        return None
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Hint a broadcast when the side's estimated size is within the limit."""
-    size = estimated_bytes(df)
-    if size is not None and size <= limit:
-        return F.broadcast(df)
-    return df
-
-
-def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str] | str, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Many-to-one left join onto a lookup table; the lookup is broadcast when small."""
-    return left.join(broadcast_if_small(right, limit), on=on, how="left")
-
-
 def cutoff_join(events: DataFrame, pairs: DataFrame, key: str, ts: str, cutoff: str) -> DataFrame:
     """Pair each event with every pair row of its key, dropping pairs where the event is later than the cutoff.
 

@@ -14,11 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_small, estimated_bytes
 
 DEFAULT_RANGES = 64
-# Inputs estimated below this size are accumulated as one range, without computing cut points.
-SINGLE_RANGE_BYTES = 32 * 1024 * 1024
 
 
 def _order_key(col: Column, dtype: str) -> Column:
@@ -45,9 +42,7 @@ def with_ranges(df: DataFrame, order_col: str, ranges: int = DEFAULT_RANGES, nam
     """Add a range number that is monotone in `order_col`, cut at approximate quantiles."""
     dtype = df.schema[order_col].dataType.simpleString()
     key = _order_key(F.col(order_col), dtype)
-    size = estimated_bytes(df)
-    small = size is not None and size <= SINGLE_RANGE_BYTES
-    bounds = range_bounds(df, key, ranges) if ranges > 1 and not small else []
+    bounds = range_bounds(df, key, ranges) if ranges > 1 else []
     number = F.lit(0)
     for b in bounds:
         number = number + (key > F.lit(b)).cast("int")
@@ -58,8 +53,6 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[
                    ranges: int = DEFAULT_RANGES, prefix: str = "cum_") -> DataFrame:
     """Inclusive running sums of `sum_cols` in ascending order of `order_cols`, within `by`.
 
-    Inputs whose estimated size is small are accumulated as a single range.
-
     Rows tied on all order columns are summed in an arbitrary but consistent
     order; aggregate to distinct order values first when ties must count together.
     """
@@ -72,7 +65,7 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[
     wo = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*part, *[F.coalesce(F.sum(f"_tot_{c}").over(wo), F.lit(0)).alias(f"_off_{c}")
                                      for c in sum_cols])
-    offsets = F.broadcast(offsets) if not by else broadcast_if_small(offsets)
+    offsets = F.broadcast(offsets) if not by else offsets
     joined = local.join(offsets, part, "inner")
     out = [F.col(c) for c in df.columns]
     out += [(F.col(f"_off_{c}") + F.col(f"_local_{c}")).alias(f"{prefix}{c}") for c in sum_cols]
@@ -100,7 +93,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     ranked = running_totals(counts, [value], ["_n"], by, ranges, prefix="_cum")
     totals = counts.groupBy(*by).agg(F.sum("_n").alias("_total"))
     if by:
-        ranked = ranked.join(broadcast_if_small(totals), by, "inner")
+        ranked = ranked.join(totals, by, "inner")
     else:
         ranked = ranked.withColumn("_total", totals.select("_total").scalar())
     grid = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .distributions import f_two_sided_udf, t_two_sided_udf
-from .joins import broadcast_if_small
 from .ordered import exact_quantiles
 
 
@@ -130,7 +129,7 @@ def gaussian_density(df: DataFrame, value: str, by: Sequence[str], points: int =
     vals, by, grouped = _kde_values(df, value, by)
     grid = _kde_grid(kde_bandwidths(vals, by, points), by, points)
     counted = vals.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_w"))
-    pairs = counted.join(broadcast_if_small(grid), by, "inner")
+    pairs = counted.join(grid, by, "inner")
     kernel = _standard_normal((F.col("point") - F.col("_x")) / F.col("_bw"))
     dens = pairs.groupBy(*by, "point").agg((F.sum(F.col("_w") * kernel) / (F.first("_n") * F.first("_bw")))
                                            .alias("density"))
@@ -152,11 +151,11 @@ def binned_gaussian_density(df: DataFrame, value: str, by: Sequence[str], points
     pos = (F.col("_x") - F.col("_start")) / width
     low = F.least(F.greatest(F.floor(pos), F.lit(0)), F.lit(bins - 2)).cast("int")
     frac = pos - low
-    placed = vals.join(broadcast_if_small(bands), by, "inner").select(
+    placed = vals.join(bands, by, "inner").select(
         *by, F.explode(F.array(F.struct(low.alias("k"), (F.lit(1.0) - frac).alias("w")),
                                F.struct((low + 1).alias("k"), frac.alias("w")))).alias("_b"))
     weights = placed.groupBy(*by, F.col("_b.k").alias("_k")).agg(F.sum("_b.w").alias("_w"))
-    pairs = weights.join(broadcast_if_small(_kde_grid(bands, by, points)), by, "inner")
+    pairs = weights.join(_kde_grid(bands, by, points), by, "inner")
     centre = F.col("_start") + F.col("_k") * width
     kernel = _standard_normal((F.col("point") - centre) / F.col("_bw"))
     dens = pairs.groupBy(*by, "point").agg((F.sum(F.col("_w") * kernel) / (F.first("_n") * F.first("_bw")))

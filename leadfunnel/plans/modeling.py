@@ -1,7 +1,7 @@
 """Model jobs: fit, evaluate, explain, compare and apply the conversion model.
 
-Every job that needs the fitted model reuses the stored one for the same
-inputs and settings, fitting it only when it is missing.
+Training always fits. Every other job that needs the model loads that of the
+latest training run, or fits one if the inputs have changed since.
 """
 
 from __future__ import annotations
@@ -35,15 +35,14 @@ def _metrics(preds: DataFrame, by=()) -> DataFrame:
 
 
 def train_conversion_model(spark: SparkSession, tables_dir: str, trees: int = presets.DEFAULT_TREES,
-                           iteration: str = "counts", refit: bool = False) -> DataFrame:
+                           iteration: str = "counts") -> DataFrame:
     """Fit boosted trees on the training side of the count features and report test predictions.
 
     The model (with its levels), the test predictions and the test metrics are
     stored under the iteration id.
     """
     spec = M.ModelSpec(trees=trees)
-    trained = M.fit_model(spark, tables_dir, "counts", spec) if refit else M.load_or_fit(
-        spark, tables_dir, "counts", spec)
+    trained = M.fit_model(spark, tables_dir, "counts", spec)
     store = StageStore.for_inputs(spark, tables_dir)
     preds = store.save(M.test_predictions(spark, tables_dir, trained), f"runs/{iteration}/test_predictions")
     store.save(_metrics(preds), f"runs/{iteration}/test_metrics")
@@ -90,9 +89,8 @@ def _forced(train: DataFrame, grid, cols, value_type: str) -> DataFrame:
     pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("f"), F.lit(v).cast(value_type).alias("v"))
                                 for f, v in grid])).alias("_g")
     expanded = train.select("*", pairs).select("*", F.col("_g.f").alias("_feature"), F.col("_g.v").alias("_value"))
-    types = dict(train.dtypes)
-    return expanded.withColumns({c: F.when(F.col("_feature") == F.lit(c), F.col("_value").cast(types[c]))
-                                 .otherwise(F.col(c)) for c in cols})
+    return expanded.withColumns({c: F.when(F.col("_feature") == F.lit(c), F.col("_value"))
+                                 .otherwise(F.col(c).cast(value_type)) for c in cols})
 
 
 def partial_dependence_numeric(spark: SparkSession, tables_dir: str, trees: int = presets.DEFAULT_TREES,
@@ -209,6 +207,35 @@ def compare_model_curves(spark: SparkSession, tables_dir: str, trees: int = pres
     return model_curves(variant_predictions(spark, tables_dir, trees))
 
 
+# Trees of the routine model, which a cluster fits in about a minute.
+ROUTINE_TREES = 100
+
+
+def train_routine_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`train_conversion_model` with few enough trees for a daily run."""
+    return train_conversion_model(spark, tables_dir, ROUTINE_TREES, "routine")
+
+
+def routine_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`feature_importance` of the routine model."""
+    return feature_importance(spark, tables_dir, ROUTINE_TREES)
+
+
+def routine_dependence_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`partial_dependence_numeric` of the routine model."""
+    return partial_dependence_numeric(spark, tables_dir, ROUTINE_TREES)
+
+
+def routine_dependence_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`partial_dependence_categorical` of the routine model."""
+    return partial_dependence_categorical(spark, tables_dir, ROUTINE_TREES)
+
+
+def score_new_cohort_routinely(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`score_new_cohort` with the routine model."""
+    return score_new_cohort(spark, tables_dir, ROUTINE_TREES)
+
+
 def _independent_terms(gram: np.ndarray, tol: float = 1e-9) -> list[int]:
     """Indices of terms that are not constant-equivalent or linear combinations of earlier kept terms."""
     kept: list[int] = []

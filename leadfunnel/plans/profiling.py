@@ -14,7 +14,7 @@ from .. import presets
 from ..functions.scalars import level_order, log_scale
 from ..functions.timing import fractional_days
 from ..operators import aggregates, ordered, reshape, splits, stats
-from ..operators.joins import broadcast_if_small, key_overlap
+from ..operators.joins import key_overlap
 from .study import RECENCY_CELLS, Study
 
 PROFILE_DIMENSIONS = ("territory", "classification", "presence", "erp", "lead_source", "industry", "department",
@@ -362,7 +362,7 @@ def account_contact_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts of the snapshot against accounts referenced by contacts: only left, both, only right."""
     study = Study(spark, tables_dir)
     acc = study.accounts().select(F.upper("account_id").alias("account_id"))
-    return key_overlap(acc, broadcast_if_small(study.contacts().select("account_id")), "account_id")
+    return key_overlap(acc, study.contacts().select("account_id"), "account_id")
 
 
 CONTACT_FILTERS = ("none", "contact_not_deleted", "contact_active", "contact_not_deleted_and_active")

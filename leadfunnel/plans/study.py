@@ -17,7 +17,6 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import threading
-from collections import OrderedDict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from ..functions import rules, scalars, text, timing
 from ..operators import filters, joins, lumping, reshape, temporal
 from ..operators.aggregates import strict_max, weighted_strict_mean
 from ..sources.stages import ensure_checkpoint_dir
-from ..sources.tables import input_signature, read_table, size_shuffle_partitions
+from ..sources.tables import read_table
 
 SALES_FEATURES = ("phonecall_completed", "email_completed", "hot", "warm", "cold")
 RECENCY_CELLS = tuple(f"{p}_{r}" for _, p in presets.POLARITY_PREFIX for r in presets.RECENCY_LEVELS)
@@ -70,45 +69,17 @@ class StudyConfig:
 
 SCORING = StudyConfig(current=True)
 
-# Built tables of recent studies, shared by later studies of the same session, inputs and settings.
-SHARED_STUDIES = 4
-_shared: OrderedDict = OrderedDict()
-_shared_lock = threading.Lock()
-
-
-def _shared_tables(spark: SparkSession, tables_dir: str, config: StudyConfig) -> tuple[dict, threading.RLock]:
-    """The table memo (and its lock) of studies over the same inputs, as they are now, and settings.
+class Study:
+    """Lazily built tables of one run of the study over one set of source tables.
 
-    Jobs of one session reuse the spine and event tables that an earlier job
-    built and checkpointed instead of rebuilding them. A changed input file
-    changes the key, so tables are rebuilt after the inputs change. Only the
-    most recent few keys are kept; dropping one releases its checkpoints.
+    Tables are built once per object, from the inputs as they are then.
     """
-    key = (spark.sparkContext.applicationId, tables_dir, config, input_signature(spark, tables_dir))
-    with _shared_lock:
-        if key in _shared:
-            _shared.move_to_end(key)
-        else:
-            _shared[key] = ({}, threading.RLock())
-            while len(_shared) > SHARED_STUDIES:
-                _shared.popitem(last=False)
-        return _shared[key]
-
-
-class Study:
-    """Lazily built tables of one run of the study over one set of source tables."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, config: StudyConfig = StudyConfig()):
         self.spark = spark
         self.tables_dir = tables_dir
         self.cfg = config
-        size_shuffle_partitions(spark, tables_dir)
-        self._memo, self._lock = _shared_tables(spark, tables_dir, config)
-        # Marketing events are read and classified the same way for training and scoring, so their tables
-        # are shared by every study with the same event settings.
-        event_settings = StudyConfig(denied_types=config.denied_types, allow_last_param=config.allow_last_param,
-                                     materialize=config.materialize)
-        self._event_memo, self._event_lock = _shared_tables(spark, tables_dir, event_settings)
+        self._memo, self._lock = {}, threading.RLock()
 
     def _once(self, name, build):
         with self._lock:
@@ -116,13 +87,6 @@ class Study:
                 self._memo[name] = build()
             return self._memo[name]
 
-    def _once_events(self, name, build):
-        """As `_once`, for tables that depend only on the event settings."""
-        with self._event_lock:
-            if name not in self._event_memo:
-                self._event_memo[name] = build()
-            return self._event_memo[name]
-
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
@@ -341,11 +305,11 @@ class Study:
             # The type lookup is a fixed, small table.
             return ev.join(F.broadcast(types), "activity_type_id", "left").select(
                 "id", "lead_id", "activity_type_id", "type_name", "primary_attribute_value", "activity_date")
-        return self._once_events("marketing_events", build)
+        return self._once("marketing_events", build)
 
     def attributes(self) -> DataFrame:
         """One row per event with one column per declared attribute name."""
-        return self._once_events("attributes", lambda: reshape.pivot_attributes(
+        return self._once("attributes", lambda: reshape.pivot_attributes(
             self.table("mkt_attributes"), presets.ATTRIBUTE_COLUMNS))
 
     def event_channels(self) -> DataFrame:
@@ -361,7 +325,7 @@ class Study:
             out = out.withColumn("source_medium", text.source_medium(F.col("source"), F.col("medium")))
             out = out.withColumn("channel", rules.classify_channel(F.col("source_medium")))
             return out.withColumn("topic", rules.classify_topic(F.col("webpage_url")))
-        return self._once_events("event_channels", build)
+        return self._once("event_channels", build)
 
     def event_content(self, events: DataFrame | None = None) -> DataFrame:
         """Content type per event from its webpage URL and primary attribute value."""
@@ -381,7 +345,7 @@ class Study:
             joined = ev.join(ch, "id", "left")
             return self._cut(joined.withColumn("content_type", rules.classify_content(
                 {"url": F.col("webpage_url"), "asset": F.col("primary_attribute_value")})))
-        return self._once_events("classified_events", build)
+        return self._once("classified_events", build)
 
     def enriched_events(self) -> DataFrame:
         """Each kept event paired with each opportunity of its lead, up to conversion.

@@ -7,9 +7,7 @@ columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import math
 import os
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,89 +38,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-INITIAL_PARTITIONS_CONF = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-SIZED_FOR_CONF = "leadfunnel.shuffle.sizedFor"
-# Upper bound on the initial shuffle partition count; beyond it partitions grow instead of multiplying.
-MAX_INITIAL_PARTITIONS = 100_000
-
-
-def input_bytes(spark: SparkSession, path: str) -> int | None:
-    """Total size of the files under `path`, from the file system's summary (no data is read)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    try:
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(hadoop_path).getLength())
-    except Exception:
-        return None
-
-
-# Seconds for which an input signature is reused; the studies of one job are built within it.
-SIGNATURE_SECONDS = 30.0
-_signatures: dict[tuple[str, str], tuple[float, tuple]] = {}
-
-
-def input_signature(spark: SparkSession, root: str, max_age: float = SIGNATURE_SECONDS) -> tuple:
+def input_signature(spark: SparkSession, root: str) -> str:
     """Size, file count and modification time of each declared table under `root`.
 
-    Any rewrite, added or removed file changes it, so it tells whether tables
-    built from an earlier read of the inputs are still current. Only file
-    system metadata is read, and a signature taken within `max_age` seconds
-    for the same session and location is reused, since summarising a large
-    table lists all of its files.
+    Any rewrite, added or removed file changes it, so it tells whether something
+    built from an earlier read of the inputs is still current. Only file system
+    metadata is read.
     """
-    key = (spark.sparkContext.applicationId, root)
-    now = time.monotonic()
-    cached = _signatures.get(key)
-    if cached is not None and now - cached[0] <= max_age:
-        return cached[1]
     jvm = spark.sparkContext._jvm
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
     signature = []
     for name in sorted(SCHEMAS):
         path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        try:
-            fs = path.getFileSystem(hadoop_conf)
+        fs = path.getFileSystem(hadoop_conf)
+        if fs.exists(path):
             summary = fs.getContentSummary(path)
-            entry = (int(summary.getLength()), int(summary.getFileCount()),
-                     int(fs.getFileStatus(path).getModificationTime()))
-        except Exception:
-            entry = None
-        signature.append((name, entry))
-    _signatures[key] = (now, tuple(signature))
-    return tuple(signature)
-
-
-def tables_bytes(spark: SparkSession, root: str) -> int:
-    """Total file size of the declared source tables found under `root`."""
-    sizes = (input_bytes(spark, table_path(root, name)) for name in SCHEMAS)
-    return sum(size for size in sizes if size)
-
-
-def size_shuffle_partitions(spark: SparkSession, tables_dir: str, split_bytes: int | None = None) -> int:
-    """Start each shuffle with about one partition per input split of the source tables.
-
-    Adaptive execution merges small shuffle partitions after the map side has
-    run, but it only splits partitions of skewed joins, so the initial count
-    must be large enough for the biggest shuffle of a job. The count is raised
-    to the input size over the split size (`spark.sql.files.maxPartitionBytes`),
-    never lowered, and a count the user set is kept. Returns the count in effect.
-    """
-    conf = spark.conf
-    sized_for = conf.get(SIZED_FOR_CONF, None)
-    current = conf.get(INITIAL_PARTITIONS_CONF, None)
-    base = int(current or conf.get("spark.sql.shuffle.partitions"))
-    if (current and sized_for is None) or (sized_for == tables_dir and split_bytes is None):
-        return base
-    size = tables_bytes(spark, tables_dir)
-    if split_bytes is None:
-        units = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils
-        split_bytes = int(units.byteStringAsBytes(conf.get("spark.sql.files.maxPartitionBytes")))
-    wanted = min(MAX_INITIAL_PARTITIONS, math.ceil(size / split_bytes)) if size else 0
-    count = max(base, wanted)
-    conf.set(INITIAL_PARTITIONS_CONF, str(count))
-    conf.set(SIZED_FOR_CONF, tables_dir)
-    return count
+            newest = max((f.getModificationTime() for f in fs.listStatus(path)), default=0)
+            signature.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:{newest}")
+    return " ".join(signature)
 
 
 def parquet_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:

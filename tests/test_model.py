@@ -138,3 +138,35 @@ def test_compare_model_curves_match_each_model(spark, tables):
         a = sorted(zip(mine["threshold"], mine["sensitivity"], mine["specificity"]), key=str)
         b = sorted(zip(alone["threshold"], alone["sensitivity"], alone["specificity"]), key=str)
         assert a == b, model
+
+
+def test_changed_inputs_change_data_and_model(spark, data_root, tmp_path):
+    import shutil
+
+    from leadfunnel.plans import profiling
+    root = tmp_path / "tables"
+    shutil.copytree(os.path.join(data_root, "sf0.01"), root, copy_function=shutil.copyfile)
+    root.chmod(0o755)
+    spec = M.ModelSpec(trees=1)
+    M.fit_model(spark, str(root), "counts", spec)
+    assert M.load_model(spark, str(root), "counts", spec) is not None
+    assert profiling.class_ratio(spark, str(root)).first()["positives"] > 0
+    stages = spark.read.parquet(os.path.join(data_root, "sf0.01", "stage_dates.parquet"))
+    target = root / "stage_dates.parquet"
+    stages.withColumn("qo_date", F.lit(None).cast("timestamp_ntz")).toPandas().to_parquet(target, coerce_timestamps="us")
+    assert profiling.class_ratio(spark, str(root)).first()["positives"] == 0
+    assert M.load_model(spark, str(root), "counts", spec) is None
+
+
+def test_features_are_columns_or_levels(spark, tables):
+    spec = M.ModelSpec(trees=TREES)
+    trained = M.load_or_fit(spark, tables, "counts", spec)
+    names = trained.names(M.training_rows(spark, tables, "counts", spec))
+    assert {"email_known"} < set(names) and any(n.startswith("industry=") for n in names)
+    assert all(n in trained.numeric or n.split("=")[0] in trained.categorical for n in names)
+    assert not any("__" in n and not n.endswith("__unknown") or "invalid" in n for n in names)
+
+
+def test_forced_values_keep_their_fractions(spark):
+    train = spark.createDataFrame([(3, 1)], "a int, b int")
+    assert [tuple(r) for r in modeling._forced(train, [("a", 1.5)], ["a", "b"], "double").select("a", "b").collect()] == [(1.5, 1.0)]

@@ -145,30 +145,6 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path):
     assert spark.read.parquet(out).count() == 1
 
 
-def test_shuffle_partitions_follow_the_input_size(spark, data_root):
-    import os
-
-    from leadfunnel.sources import tables
-    root = os.path.join(data_root, "sf0.01")
-    size = tables.tables_bytes(spark, root)
-    assert size > 0
-    key = tables.INITIAL_PARTITIONS_CONF
-    before = spark.conf.get(key, None)
-    try:
-        base = tables.size_shuffle_partitions(spark, root)
-        assert base >= int(spark.conf.get("spark.sql.shuffle.partitions"))
-        split = max(1, size // 40)
-        assert tables.size_shuffle_partitions(spark, root, split_bytes=split) >= 40
-        # A smaller input never lowers the count already in effect.
-        assert tables.size_shuffle_partitions(spark, os.path.join(data_root, "sf0.001")) >= 40
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-        spark.conf.unset(tables.SIZED_FOR_CONF)
-
-
 def test_binned_density_is_close_to_the_exact_one(spark):
     from leadfunnel.operators import stats
     rnd = random.Random(4)
@@ -205,8 +181,7 @@ def test_input_signature_sees_changed_tables(spark, data_root, tmp_path):
     source = spark.read.parquet(os.path.join(data_root, "sf0.001", "crm_accounts.parquet"))
     root = str(tmp_path)
     source.write.parquet(os.path.join(root, "crm_accounts"))
-    first = tables.input_signature(spark, root, max_age=0)
-    assert dict(first)["crm_accounts"] is not None and dict(first)["crm_contacts"] is None
+    first = tables.input_signature(spark, root)
+    assert "crm_accounts" in first and "crm_contacts" not in first
     source.limit(3).write.mode("append").parquet(os.path.join(root, "crm_accounts"))
-    assert tables.input_signature(spark, root) == first
-    assert tables.input_signature(spark, root, max_age=0) != first
+    assert tables.input_signature(spark, root) != first
