@@ -27,7 +27,7 @@ from .tokens import END_ID, ID_BYTES, text_encoder, vocabulary_path
 
 DOCUMENTS_PER_FILE = 10_000
 TEXTS_PER_STEP = 2048
-COMPRESSION_LEVEL = 3
+COMPRESSION_LEVEL = 1
 # Constants of the seekable format.
 SKIPPABLE_IDS, SKIPPABLE_TABLE, SEEKABLE_MAGIC, HAS_CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 ENTRY = np.dtype([("size", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])

@@ -20,7 +20,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_BYTES = 4
 END_ID = 0
 # Distinct parts that a worker remembers before it sets them aside and drops the ones set aside before.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 # Parts that are encoded as one text.
 PARTS_PER_TEXT = 500
 LETTERS, VISIBLE = "A-Za-zÀ-ÖØ-öø-ÿ", "!-~¡-ᙿ"
