@@ -170,3 +170,11 @@ def test_features_are_columns_or_levels(spark, tables):
 def test_forced_values_keep_their_fractions(spark):
     train = spark.createDataFrame([(3, 1)], "a int, b int")
     assert [tuple(r) for r in modeling._forced(train, [("a", 1.5)], ["a", "b"], "double").select("a", "b").collect()] == [(1.5, 1.0)]
+
+
+def test_routine_jobs_use_the_routine_model(spark, tables, monkeypatch):
+    monkeypatch.setattr(modeling, "ROUTINE_TREES", TREES)
+    monkeypatch.setattr(explain, "ROUTINE_TREES", TREES)
+    for job in (modeling.train_routine_model, modeling.routine_feature_importance, modeling.routine_dependence_numeric,
+                modeling.routine_dependence_categorical, modeling.score_new_cohort_routinely, explain.routine_shap_values):
+        assert job(spark, tables).count() > 0
