@@ -1,8 +1,10 @@
+import zlib
+
 import numpy as np
 import pytest
 import zstandard
 
-from leadfunnel.llm.token_files import TokenFile, read_tokens, write_tokens
+from leadfunnel.llm.token_files import TokenFile, read_tokens, tokenized_documents, write_tokens
 from leadfunnel.llm.tokens import TextEncoder, vocabulary_path
 
 TEXTS = ["first text", None, "", "a longer text " * 300, "été\n\nzwei  Wörter", "same", "same"]
@@ -48,3 +50,14 @@ def test_one_document_is_read_alone_and_damage_is_noticed(files, tmp_path):
 def test_an_empty_table_gives_no_files(spark, tmp_path):
     files = write_tokens(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "none"))
     assert files.count() == 0 and read_tokens(files).count() == 0
+
+
+def test_positions_and_checksums_of_the_corpus(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").orderBy("doc_id").collect()
+    want, at = [], 0
+    for d in docs:
+        data = np.array(ids(d["text"]), "<u4").tobytes()
+        want.append((d["doc_id"], at, len(data) // 4, zlib.crc32(data)))
+        at += len(data) // 4
+    assert sorted(map(tuple, tokenized_documents(spark, folder).collect())) == want
