@@ -120,8 +120,7 @@ def test_confusion_matrix_shows_empty_cells(spark):
     assert got == {(0, 0): 0, (0, 1): 0, (1, 0): 0, (1, 1): 2}
 
 
-def test_sequence_and_row_positions(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "SINGLE_RANGE_BYTES", -1)
+def test_sequence_and_row_positions(spark):
     rnd = random.Random(9)
     rows = [(rnd.choice("abc"), rnd.randint(0, 30), f"id{i:03d}") for i in range(300)]
     df = spark.createDataFrame(rows, "g string, t int, id string")

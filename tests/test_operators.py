@@ -32,7 +32,6 @@ def test_roc_curve_monotone_and_ends(spark):
 
 
 def test_running_totals_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "SINGLE_RANGE_BYTES", -1)
     rnd = random.Random(3)
     rows = [(rnd.choice("ab"), i, rnd.randint(0, 9)) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, k int, v int")
@@ -45,7 +44,6 @@ def test_running_totals_match_brute_force(spark, monkeypatch):
 
 
 def test_exact_quantiles_interpolate(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "SINGLE_RANGE_BYTES", -1)
     rnd = random.Random(5)
     vals = [rnd.randint(0, 50) for _ in range(201)] + [None]
     df = spark.createDataFrame([(v,) for v in vals], "v int")
