@@ -1,63 +1,8 @@
 -- account_day_series: DuckDB statement of the same result, used to test the Spark job.
 WITH
-opp_v AS (
-  SELECT * EXCLUDE (rn, valid_from, valid_to) FROM (
-    SELECT *, row_number() OVER (PARTITION BY opportunity_id ORDER BY valid_from DESC) AS rn
-    FROM (SELECT DISTINCT * FROM crm_opportunities WHERE valid_from < TIMESTAMP '2021-04-01 00:00:00' AND (valid_to IS NULL OR valid_to >= TIMESTAMP '2021-04-01 00:00:00'))
-  ) WHERE rn = 1
-),
-con_v AS (
-  SELECT * EXCLUDE (rn, valid_from, valid_to, account_id), upper(account_id) AS account_id FROM (
-    SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY valid_from DESC) AS rn
-    FROM (SELECT DISTINCT * FROM crm_contacts WHERE valid_from < TIMESTAMP '2021-04-01 00:00:00' AND (valid_to IS NULL OR valid_to >= TIMESTAMP '2021-04-01 00:00:00'))
-  ) WHERE rn = 1
-),
-eligible AS (
-  SELECT opportunity_id, account_id, created_on FROM opp_v
-  WHERE deleted_on IS NULL AND primary_bu = 200000
-    AND (process_stage IS NULL OR process_stage <> 100000010)
-    AND sales_process <> 'Existing Customer'
-    AND (creation_source IS NULL OR creation_source <> 'Automatic re-engagement')
-),
-spine AS (
-  SELECT upper(o.account_id) AS account_id, o.opportunity_id, c.contact_id, c.lead_id, s.psl_date, s.qo_date,
-         CASE WHEN s.qo_date IS NOT NULL THEN 1 ELSE 0 END AS qo,
-         c.department, c.seniority, c.contact_erp_system
-  FROM eligible o LEFT JOIN stage_dates s ON s.opportunity_id = o.opportunity_id
-  JOIN con_v c ON c.account_id = upper(o.account_id)
-  WHERE s.psl_date > TIMESTAMP '2018-10-31 23:59:59' AND c.deleted_on IS NULL AND c.status_code = 1
-),
-ev AS (
-  SELECT e.id, e.lead_id, e.activity_type_id, t.name AS type_name, e.primary_attribute_value, e.activity_date
-  FROM (SELECT DISTINCT * FROM mkt_activities) e
-  LEFT JOIN activity_types t ON t.activity_type_id = e.activity_type_id
-  WHERE e.activity_type_id NOT IN (3, 12, 13, 22, 24, 25, 27, 32, 37, 38, 39, 40, 41, 46, 47, 101, 102, 104, 108, 110, 111, 112, 113, 114, 115, 123, 145, 300, 302, 100001, 100002, 100003, 100004, 100005, 100006, 100007, 100010, 100022)
-),
-pairs AS (SELECT DISTINCT lead_id, opportunity_id, qo_date, qo FROM spine WHERE lead_id IS NOT NULL),
-kept AS (
-  SELECT e.id, e.lead_id, p.opportunity_id, e.activity_type_id, e.type_name, e.activity_date, p.qo_date, p.qo
-  FROM ev e JOIN pairs p ON e.lead_id = p.lead_id
-  WHERE NOT coalesce(e.activity_date > p.qo_date, false)
-),
-last AS (
-  SELECT lead_id, activity_type_id,
-         CASE WHEN count(activity_date) = count(*) THEN max(activity_date) END AS last_date
-  FROM kept GROUP BY lead_id, activity_type_id
-),
-enriched AS (
-  SELECT k.*, date_diff('microsecond', k.activity_date, coalesce(k.qo_date, l.last_date)) / 86400000000.0 AS recency_days
-  FROM kept k JOIN last l ON l.lead_id = k.lead_id AND l.activity_type_id = k.activity_type_id
-),
-enriched2 AS (
-  SELECT *,
-    CASE WHEN recency_days IS NULL THEN NULL
-      WHEN recency_days >= 0 AND recency_days <= 3 THEN '3days'
-      WHEN recency_days > 3 AND recency_days <= 7 THEN '7days'
-      WHEN recency_days > 7 AND recency_days <= 30 THEN '30days'
-      ELSE '30daysplus' END AS recency,
-    CASE WHEN activity_type_id IN (1, 2, 10, 11, 147, 100021) THEN 'Positive_Mkto' ELSE 'Negative_Mkto' END AS polarity
-  FROM enriched
-)
+{{versions}},
+{{spine}},
+{{events}}
 , d AS (
   SELECT account_id, psl_date AS t FROM spine UNION ALL SELECT account_id, qo_date FROM spine
   UNION ALL SELECT o.account_id, e.activity_date FROM enriched2 e JOIN (SELECT DISTINCT opportunity_id, account_id FROM spine) o USING (opportunity_id)),

@@ -1,32 +1,7 @@
 -- attendance_counts: DuckDB statement of the same result, used to test the Spark job.
 WITH
-opp_v AS (
-  SELECT * EXCLUDE (rn, valid_from, valid_to) FROM (
-    SELECT *, row_number() OVER (PARTITION BY opportunity_id ORDER BY valid_from DESC) AS rn
-    FROM (SELECT DISTINCT * FROM crm_opportunities WHERE valid_from < TIMESTAMP '2021-04-01 00:00:00' AND (valid_to IS NULL OR valid_to >= TIMESTAMP '2021-04-01 00:00:00'))
-  ) WHERE rn = 1
-),
-con_v AS (
-  SELECT * EXCLUDE (rn, valid_from, valid_to, account_id), upper(account_id) AS account_id FROM (
-    SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY valid_from DESC) AS rn
-    FROM (SELECT DISTINCT * FROM crm_contacts WHERE valid_from < TIMESTAMP '2021-04-01 00:00:00' AND (valid_to IS NULL OR valid_to >= TIMESTAMP '2021-04-01 00:00:00'))
-  ) WHERE rn = 1
-),
-eligible AS (
-  SELECT opportunity_id, account_id, created_on FROM opp_v
-  WHERE deleted_on IS NULL AND primary_bu = 200000
-    AND (process_stage IS NULL OR process_stage <> 100000010)
-    AND sales_process <> 'Existing Customer'
-    AND (creation_source IS NULL OR creation_source <> 'Automatic re-engagement')
-),
-spine AS (
-  SELECT upper(o.account_id) AS account_id, o.opportunity_id, c.contact_id, c.lead_id, s.psl_date, s.qo_date,
-         CASE WHEN s.qo_date IS NOT NULL THEN 1 ELSE 0 END AS qo,
-         c.department, c.seniority, c.contact_erp_system
-  FROM eligible o LEFT JOIN stage_dates s ON s.opportunity_id = o.opportunity_id
-  JOIN con_v c ON c.account_id = upper(o.account_id)
-  WHERE s.psl_date > TIMESTAMP '2018-10-31 23:59:59' AND c.deleted_on IS NULL AND c.status_code = 1
-),
+{{versions}},
+{{spine}},
 acts AS (
   SELECT DISTINCT activity_id, regarding_id, id_type,
     CASE WHEN activity_type IN ('new_consultancycall', 'new_discoverycall') THEN 'othercall' ELSE activity_type END AS activity_type,

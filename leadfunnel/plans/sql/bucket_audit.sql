@@ -1,72 +1,9 @@
 -- bucket_audit: DuckDB statement of the same result, used to test the Spark job.
 WITH
-opp_v AS (
-  SELECT * EXCLUDE (rn, valid_from, valid_to) FROM (
-    SELECT *, row_number() OVER (PARTITION BY opportunity_id ORDER BY valid_from DESC) AS rn
-    FROM (SELECT DISTINCT * FROM crm_opportunities WHERE valid_from < TIMESTAMP '2021-04-01 00:00:00' AND (valid_to IS NULL OR valid_to >= TIMESTAMP '2021-04-01 00:00:00'))
-  ) WHERE rn = 1
-),
-con_v AS (
-  SELECT * EXCLUDE (rn, valid_from, valid_to, account_id), upper(account_id) AS account_id FROM (
-    SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY valid_from DESC) AS rn
-    FROM (SELECT DISTINCT * FROM crm_contacts WHERE valid_from < TIMESTAMP '2021-04-01 00:00:00' AND (valid_to IS NULL OR valid_to >= TIMESTAMP '2021-04-01 00:00:00'))
-  ) WHERE rn = 1
-),
-eligible AS (
-  SELECT opportunity_id, account_id, created_on FROM opp_v
-  WHERE deleted_on IS NULL AND primary_bu = 200000
-    AND (process_stage IS NULL OR process_stage <> 100000010)
-    AND sales_process <> 'Existing Customer'
-    AND (creation_source IS NULL OR creation_source <> 'Automatic re-engagement')
-),
-spine AS (
-  SELECT upper(o.account_id) AS account_id, o.opportunity_id, c.contact_id, c.lead_id, s.psl_date, s.qo_date,
-         CASE WHEN s.qo_date IS NOT NULL THEN 1 ELSE 0 END AS qo,
-         c.department, c.seniority, c.contact_erp_system
-  FROM eligible o LEFT JOIN stage_dates s ON s.opportunity_id = o.opportunity_id
-  JOIN con_v c ON c.account_id = upper(o.account_id)
-  WHERE s.psl_date > TIMESTAMP '2018-10-31 23:59:59' AND c.deleted_on IS NULL AND c.status_code = 1
-),
-acc_v AS (
-  SELECT * EXCLUDE (rn, valid_from, valid_to) FROM (
-    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY valid_from DESC) AS rn
-    FROM (SELECT DISTINCT * FROM crm_accounts WHERE valid_from < TIMESTAMP '2021-04-01 00:00:00' AND (valid_to IS NULL OR valid_to >= TIMESTAMP '2021-04-01 00:00:00'))
-  ) WHERE rn = 1
-),
-prof0 AS (
-  SELECT s.account_id, s.opportunity_id, s.contact_id, s.lead_id, s.qo, s.qo_date, s.psl_date,
-    CASE WHEN a.territory_name = 'Benelx' THEN 'Benelux' ELSE a.territory_name END AS territory,
-    coalesce(a.account_classification, 'Unknown') AS classification,
-    CASE WHEN a.online_presence IS NULL OR a.online_presence = 'Not known yet' THEN 'Not known yet/missing'
-         ELSE a.online_presence END AS presence,
-    coalesce(a.erp_system, s.contact_erp_system) AS erp0, a.lead_source AS lead_source0, a.industry AS industry0,
-    CASE WHEN a.email_address IS NOT NULL THEN 1 ELSE 0 END AS email_known,
-    CASE WHEN a.annual_revenue_usd >= 0 AND a.annual_revenue_usd < 1.2e11
-         THEN CAST(CAST(floor(a.annual_revenue_usd / 5e9) * 5 AS BIGINT) AS VARCHAR) END AS revenue_bn,
-    CASE WHEN a.number_of_employees >= 0 AND a.number_of_employees < 50 THEN '0'
-         WHEN a.number_of_employees >= 50 AND a.number_of_employees < 100 THEN '50'
-         WHEN a.number_of_employees >= 100 AND a.number_of_employees < 250 THEN '100'
-         WHEN a.number_of_employees >= 250 AND a.number_of_employees < 500 THEN '250'
-         WHEN a.number_of_employees >= 500 AND a.number_of_employees < 1000 THEN '500'
-         WHEN a.number_of_employees >= 1000 AND a.number_of_employees < 5000 THEN '1000'
-         WHEN a.number_of_employees >= 5000 AND a.number_of_employees < 680000 THEN '5000' END AS employees_bucket,
-    s.department, s.seniority, a.type_wholesale, a.type_distributor, a.type_retail, a.type_manufacturing,
-    a.type_services, a.annual_revenue_usd, a.number_of_employees
-  FROM spine s LEFT JOIN acc_v a ON upper(a.account_id) = s.account_id
-),
-erp_n AS (SELECT erp0 AS lvl, count(DISTINCT contact_id) AS n FROM prof0 GROUP BY erp0),
-src_n AS (SELECT lead_source0 AS lvl, count(DISTINCT contact_id) AS n FROM prof0 GROUP BY lead_source0),
-ind_n AS (SELECT industry0 AS lvl, count(DISTINCT contact_id) AS n FROM prof0 GROUP BY industry0),
-prof AS (
-  SELECT p.*,
-    CASE WHEN e.n >= 1000 THEN p.erp0 ELSE 'Other' END AS erp,
-    CASE WHEN l.n >= 1000 THEN p.lead_source0 ELSE 'Other' END AS lead_source,
-    CASE WHEN i.n >= 1000 THEN p.industry0 ELSE 'Other' END AS industry
-  FROM prof0 p
-  JOIN erp_n e ON e.lvl IS NOT DISTINCT FROM p.erp0
-  JOIN src_n l ON l.lvl IS NOT DISTINCT FROM p.lead_source0
-  JOIN ind_n i ON i.lvl IS NOT DISTINCT FROM p.industry0
-)
+{{versions}},
+{{spine}},
+{{profile}},
+{{lumped_profile}}
 SELECT 'revenue_bn' AS bucket_kind, revenue_bn AS bucket, min(annual_revenue_usd) AS min_value, max(annual_revenue_usd) AS max_value, count(DISTINCT contact_id) AS contacts FROM prof0 GROUP BY revenue_bn
 UNION ALL
 SELECT 'employees_bucket', employees_bucket, CAST(min(number_of_employees) AS DOUBLE), CAST(max(number_of_employees) AS DOUBLE), count(DISTINCT contact_id) FROM prof0 GROUP BY employees_bucket

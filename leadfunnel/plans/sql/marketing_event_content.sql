@@ -1,17 +1,6 @@
 -- marketing_event_content: DuckDB statement of the same result, used to test the Spark job.
 WITH
-attrs AS (
-  SELECT activity_id,
-    max(value) FILTER (WHERE name = 'Webpage URL') AS webpage_url,
-    max(value) FILTER (WHERE name = 'Query Parameters') AS query_parameters,
-    max(value) FILTER (WHERE name = 'Referrer URL') AS referrer_url,
-    max(value) FILTER (WHERE name = 'Form Name') AS form_name,
-    max(value) FILTER (WHERE name = 'Video watched (percentage)') AS video_percentage,
-    max(value) FILTER (WHERE name = 'Video link') AS video_link
-  FROM mkt_attributes
-  WHERE name IN ('Webpage URL', 'Query Parameters', 'Referrer URL', 'Form Name', 'Video watched (percentage)', 'Video link')
-  GROUP BY activity_id
-)
+{{attributes}}
 SELECT m.id, CASE WHEN coalesce(contains(lower(a.webpage_url), 'roi'), false) THEN 'roi'
       WHEN coalesce(contains(lower(a.webpage_url), 'buyer') OR contains(lower(a.webpage_url), 'koper') OR contains(lower(a.webpage_url), 'einkauf'), false) THEN 'b2b buyer'
       WHEN coalesce(contains(lower(m.primary_attribute_value), 'beginner'), false) THEN 'beginners handbook'
