@@ -103,3 +103,13 @@ def normalize_id(col: Column) -> Column:
 def level_suffix(col: Column) -> Column:
     """A label as a column-name suffix: lower case, spaces to underscores, NULL to `na`."""
     return F.coalesce(F.regexp_replace(F.lower(col), " ", "_"), F.lit("na"))
+
+
+def suffix(label: str) -> str:
+    """A label as a column-name suffix: lower case, an underscore for each run of other characters."""
+    return re.sub("[^a-z0-9]+", "_", label.lower())
+
+
+def column_suffix(col: Column) -> Column:
+    """`suffix` of a column's values."""
+    return F.regexp_replace(F.lower(col), "[^a-z0-9]+", "_")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import events, explain, features, modeling, profiling, sales, snapshots, spine, stage_score, tuning
+from .plans import events, explain, features, funnel, modeling, profiling, sales, snapshots, spine, stage_score, tuning
 from .streaming import events as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -21,7 +21,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         events.marketing_event_topic, events.marketing_event_content, events.enrich_events,
         features.sales_features, features.lead_recency_features, features.new_cohort_features,
         features.modelling_table_counts, features.modelling_table_binary, features.modelling_table_any_activity,
-        features.modelling_table_long,
+        features.modelling_table_long, features.modelling_table_by_characteristic,
+        features.last_event_recency_features, features.feature_distributions,
+        funnel.profile_at_funnel_entry, funnel.monthly_funnel, funnel.channel_attribution,
+        funnel.activity_density_by_source,
         profiling.distinct_entity_counts, profiling.class_ratio, profiling.opportunity_conversion_rate,
         profiling.median_employees, profiling.missing_rates, profiling.conversion_rate_by_dimension,
         profiling.outcome_breakdown, profiling.activity_time_span, profiling.activity_timeline,

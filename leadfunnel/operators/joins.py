@@ -1,8 +1,8 @@
 """Join operators of the study.
 
-The size of a broadcast side is always checked against a limit first; above
-it the join stays a shuffle join, where adaptive execution can still convert
-it at runtime from real sizes or split skewed partitions.
+Nothing is broadcast here: adaptive execution does that at runtime from real
+sizes. Where one key may hold a large share of the facts, its rows are spread
+over several tasks.
 """
 
 from __future__ import annotations
@@ -12,17 +12,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def cutoff_join(events: DataFrame, pairs: DataFrame, key: str, ts: str, cutoff: str) -> DataFrame:
+# Tasks over which the facts of one key are spread.
+KEY_SHARES = 16
+
+
+def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str,
+                shares: int = KEY_SHARES) -> DataFrame:
+    """Inner equi-join of many facts with few lookup rows per key, for keys that may hold a large share of the facts.
+
+    Facts of a key are divided by a hash of `spread_by`, and every share meets
+    its own copy of the key's lookup rows.
+    """
+    divided = facts.withColumn("_share", F.pmod(F.xxhash64(spread_by), F.lit(shares)).cast("int"))
+    copied = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    return divided.join(copied, [*keys, "_share"], "inner").drop("_share")
+
+
+def cutoff_join(events: DataFrame, pairs: DataFrame, key: str, ts: str, cutoff: str,
+                spread_by: str | None = None) -> DataFrame:
     """Pair each event with every pair row of its key, dropping pairs where the event is later than the cutoff.
 
-    A NULL event time or NULL cutoff keeps the pair; ties are kept. The cutoff
-    test is part of the join condition, so the join stays a hash join on `key`.
+    A NULL event time or NULL cutoff keeps the pair; ties are kept. A key's
+    events are spread over several tasks by `spread_by`, else by their time.
     """
-    e, p = events.alias("_e"), pairs.alias("_p")
-    cond = (F.col(f"_e.{key}") == F.col(f"_p.{key}")) & ~F.coalesce(
-        F.col(f"_e.{ts}") > F.col(f"_p.{cutoff}"), F.lit(False))
-    right_cols = [F.col(f"_p.{c}") for c in pairs.columns if c != key]
-    return e.join(p, cond, "inner").select("_e.*", *right_cols)
+    late = F.coalesce(F.col(ts) > F.col(cutoff), F.lit(False))
+    return spread_join(events, pairs, [key], spread_by or ts).where(~late)
+
+
+def latest_cutoffs(spine: DataFrame, key: str, cutoff: str) -> DataFrame:
+    """The latest cutoff per key, NULL if one of its rows has none: a fact up to it is admitted by some row."""
+    open_ended = F.bool_or(F.col(cutoff).isNull())
+    return spine.groupBy(key).agg(F.when(~open_ended, F.max(cutoff)).alias(cutoff))
 
 
 def admitting_pairs(facts: DataFrame, fact_key: str, fact_ts: str, spine: DataFrame,

@@ -11,13 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-DEFAULT_RANGES = 64
-
-
 def _order_key(col: Column, dtype: str) -> Column:
     if dtype.startswith("timestamp"):
         return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
@@ -38,19 +36,27 @@ def range_bounds(df: DataFrame, key: Column, ranges: int) -> list[float]:
     return sorted({float(v) for v in values if v is not None})
 
 
-def with_ranges(df: DataFrame, order_col: str, ranges: int = DEFAULT_RANGES, name: str = "_range") -> DataFrame:
-    """Add a range number that is monotone in `order_col`, cut at approximate quantiles."""
+def with_ranges(df: DataFrame, order_col: str, ranges: int | None = None, name: str = "_range") -> DataFrame:
+    """Add a range number that is monotone in `order_col`, cut at approximate quantiles.
+
+    There are as many ranges as the session has shuffle partitions, unless `ranges` says otherwise.
+    """
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dtype = df.schema[order_col].dataType.simpleString()
     key = _order_key(F.col(order_col), dtype)
     bounds = range_bounds(df, key, ranges) if ranges > 1 else []
-    number = F.lit(0)
-    for b in bounds:
-        number = number + (key > F.lit(b)).cast("int")
-    return df.withColumn(name, F.coalesce(number, F.lit(0)))
+    inf = float("inf")
+    bounds = [b for b in bounds if abs(b) < inf]
+    if not bounds:
+        return df.withColumn(name, F.lit(0))
+    # Missing values come first, and NaN ("keep") last, as in Spark's order.
+    keyed = df.withColumn("_order", F.coalesce(key, F.lit(-inf)))
+    numbered = Bucketizer(splits=[-inf, *bounds, inf], inputCol="_order", outputCol=name, handleInvalid="keep").transform(keyed)
+    return numbered.withColumn(name, F.col(name).cast("int")).drop("_order")
 
 
 def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str], by: Sequence[str] = (),
-                   ranges: int = DEFAULT_RANGES, prefix: str = "cum_") -> DataFrame:
+                   ranges: int | None = None, prefix: str = "cum_") -> DataFrame:
     """Inclusive running sums of `sum_cols` in ascending order of `order_cols`, within `by`.
 
     Rows tied on all order columns are summed in an arbitrary but consistent
@@ -73,7 +79,7 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[
 
 
 def sequence_number(df: DataFrame, by: Sequence[str], order_cols: Sequence[str], name: str = "seq",
-                    ranges: int = DEFAULT_RANGES) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """1, 2, ... per group in the order of `order_cols` (which should be unique within a group)."""
     counted = df.withColumn("_one", F.lit(1))
     numbered = running_totals(counted, order_cols, ["_one"], by, ranges, prefix="_cum")
@@ -81,7 +87,7 @@ def sequence_number(df: DataFrame, by: Sequence[str], order_cols: Sequence[str],
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    ranges: int = DEFAULT_RANGES) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation (position p * (n - 1) in the sorted values).
 
     Values are counted per distinct value, ranked with running totals, and only

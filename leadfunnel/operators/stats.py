@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .distributions import f_two_sided_udf, t_two_sided_udf
+from .joins import spread_join
 from .ordered import exact_quantiles
 
 
@@ -98,66 +100,97 @@ def kde_bandwidths(vals: DataFrame, by: Sequence[str], points: int) -> DataFrame
     return stats.select(*by, "_n", "_bw", start.alias("_start"), step.alias("_step"))
 
 
-def _kde_grid(bands: DataFrame, by: Sequence[str], points: int) -> DataFrame:
-    grid = bands.select(*by, "_bw", "_n", "_start", "_step",
-                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_i"))
-    return grid.select(*by, "_bw", "_n", "_start", "_step",
-                       (F.col("_start") + F.col("_i") * F.col("_step")).alias("point"))
+def _standard_normal(u: Column) -> Column:
+    return F.exp(F.lit(-0.5) * u * u) / F.lit((2 * math.pi) ** 0.5)
 
 
-def _standard_normal(u: Column) -> Column:
-    return F.exp(F.lit(-0.5) * u * u) / F.lit((2 * 3.141592653589793) ** 0.5)
+def _grouped_values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Values `_x` with their group `_g`, a struct, so that NULL is a group like any other."""
+    group = F.struct(*by) if by else F.struct(F.lit(0).alias("all"))
+    return df.where(F.col(value).isNotNull()).select(group.alias("_g"), F.col(value).cast("double").alias("_x"))
 
 
-def _kde_values(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
-    by = list(by)
-    grouped = bool(by)
-    if not grouped:
-        df, by = df.withColumn("_all", F.lit(0)), ["_all"]
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
-    return vals, by, grouped
+def _density(weights: DataFrame, bands: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+    """Kernel sums of weighted values (`_g`, `_x`, `_w`) at each grid position of their group.
+
+    Every task sums its values per position before the shuffle, so at most `points` rows a group leave it.
+    """
+    placed = spread_join(weights, bands, ["_g"], "_x").select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_i"))
+    point = F.col("_start") + F.col("_i") * F.col("_step")
+    kernel = F.col("_w") * _standard_normal((point - F.col("_x")) / F.col("_bw"))
+    sums = placed.groupBy("_g", "_i", "_n", "_bw", point.alias("point")).agg(F.sum(kernel).alias("_s"))
+    return sums.select(*[F.col(f"_g.{c}").alias(c) for c in by], (F.col("_i") + 1).alias("position"),
+                       F.col("_n").alias("n"), "point", (F.col("_s") / (F.col("_n") * F.col("_bw"))).alias("density"))
 
 
 def gaussian_density(df: DataFrame, value: str, by: Sequence[str], points: int = 512) -> DataFrame:
     """Gaussian kernel density per group on an even grid of `points` values (bandwidth as in `kde_bandwidths`).
 
-    Values are counted per distinct value first, then joined with the grid of
-    their group, whose size is bounded by `points` per group. The work grows
-    with the number of distinct values times `points`; `binned_gaussian_density`
-    bounds it.
+    One row per group and `position` (from 1) with the group's `n` values, the
+    `point` and its `density`. The work grows with the number of distinct values
+    times `points`; `binned_gaussian_density` bounds it.
     """
-    vals, by, grouped = _kde_values(df, value, by)
-    grid = _kde_grid(kde_bandwidths(vals, by, points), by, points)
-    counted = vals.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_w"))
-    pairs = counted.join(grid, by, "inner")
-    kernel = _standard_normal((F.col("point") - F.col("_x")) / F.col("_bw"))
-    dens = pairs.groupBy(*by, "point").agg((F.sum(F.col("_w") * kernel) / (F.first("_n") * F.first("_bw")))
-                                           .alias("density"))
-    return dens if grouped else dens.drop("_all")
+    vals = _grouped_values(df, value, by)
+    counted = vals.groupBy("_g", "_x").agg(F.count(F.lit(1)).alias("_w"))
+    return _density(counted, kde_bandwidths(vals, ["_g"], points), by, points)
 
 
 def binned_gaussian_density(df: DataFrame, value: str, by: Sequence[str], points: int = 512,
                             bins: int = 4096) -> DataFrame:
-    """Gaussian kernel density per group with the values linearly binned first (same bandwidth and grid).
+    """`gaussian_density` with the values linearly binned first.
 
     Each value's weight is split between the two nearest of `bins` evenly
     spaced centres spanning the grid, in one partial aggregation; the kernel
     is then evaluated `bins` times per grid point, however many values there
     are. The relative error is of the order of (bin width / bandwidth)^2.
     """
-    vals, by, grouped = _kde_values(df, value, by)
-    bands = kde_bandwidths(vals, by, points)
+    vals = _grouped_values(df, value, by)
+    bands = kde_bandwidths(vals, ["_g"], points)
     width = F.col("_step") * F.lit(points - 1) / F.lit(bins - 1)
     pos = (F.col("_x") - F.col("_start")) / width
     low = F.least(F.greatest(F.floor(pos), F.lit(0)), F.lit(bins - 2)).cast("int")
     frac = pos - low
-    placed = vals.join(bands, by, "inner").select(
-        *by, F.explode(F.array(F.struct(low.alias("k"), (F.lit(1.0) - frac).alias("w")),
-                               F.struct((low + 1).alias("k"), frac.alias("w")))).alias("_b"))
-    weights = placed.groupBy(*by, F.col("_b.k").alias("_k")).agg(F.sum("_b.w").alias("_w"))
-    pairs = weights.join(_kde_grid(bands, by, points), by, "inner")
-    centre = F.col("_start") + F.col("_k") * width
-    kernel = _standard_normal((F.col("point") - centre) / F.col("_bw"))
-    dens = pairs.groupBy(*by, "point").agg((F.sum(F.col("_w") * kernel) / (F.first("_n") * F.first("_bw")))
-                                           .alias("density"))
-    return dens if grouped else dens.drop("_all")
+    shares = F.explode(F.array(F.struct(low.alias("k"), (F.lit(1.0) - frac).alias("w")),
+                               F.struct((low + 1).alias("k"), frac.alias("w")))).alias("_b")
+    placed = spread_join(vals, bands, ["_g"], "_x").select("_g", "_start", width.alias("_width"), shares)
+    weights = placed.groupBy("_g", (F.col("_start") + F.col("_b.k") * F.col("_width")).alias("_x")).agg(
+        F.sum("_b.w").alias("_w"))
+    return _density(weights, bands, by, points)
+
+
+def level_distribution(df: DataFrame, features: Sequence[str], counts: Mapping[str, Column],
+                       bins: int = 30) -> DataFrame:
+    """Rows per level of each feature: `feature`, `level`, `lower`, `upper` and a count per condition in `counts`.
+
+    Text features, and numbers with exactly two distinct values (NULL is one),
+    have a row per value. Other numbers have `bins` equal bins from minimum to
+    maximum, empty ones included, numbered from 1; their NULLs are a level of
+    their own. The rows are counted per distinct value in one pass, and bins are
+    made from those counts.
+    """
+    types = dict(df.dtypes)
+    values = [F.struct(F.lit(c).alias("feature"), F.lit(types[c] == "string").alias("_text"),
+                       F.col(c).cast("string").alias("level"),
+                       (F.lit(None) if types[c] == "string" else F.col(c)).cast("double").alias("_v")) for c in features]
+    totals = list(counts)
+    counted = df.select(*[cond.alias(name) for name, cond in counts.items()], F.explode(F.array(*values)).alias("_value_of"))
+    counted = counted.select("*", "_value_of.*").groupBy("feature", "_text", "level", "_v").agg(*[F.count_if(name).alias(name) for name in totals])
+    # One row per feature.
+    spans = F.broadcast(counted.groupBy("feature").agg(
+        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
+        (F.first("_text") | (F.count(F.lit(1)) == 2)).alias("_by_value")))
+    rows = counted.join(spans, "feature")
+    whole = F.col("_by_value") | F.col("_v").isNull()
+    none = F.lit(None).cast("double")
+    levels = rows.where(whole).select("feature", "level", none.alias("lower"), none.alias("upper"), *totals)
+    share = F.try_divide(F.col("_v") - F.col("_lo"), F.col("_hi") - F.col("_lo"))
+    number = F.least(F.floor(F.coalesce(share, F.lit(0.0)) * bins) + 1, F.lit(bins)).cast("int")
+    filled = rows.where(~whole).groupBy("feature", number.alias("_bin")).agg(*[F.sum(c).alias(c) for c in totals])
+    grid = spans.where(~F.col("_by_value") & F.col("_lo").isNotNull()).select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("_bin"))
+    width = (F.col("_hi") - F.col("_lo")) / bins
+    binned = grid.join(filled, ["feature", "_bin"], "left").select(
+        "feature", F.col("_bin").cast("string").alias("level"), (F.col("_lo") + (F.col("_bin") - 1) * width).alias("lower"),
+        (F.col("_lo") + F.col("_bin") * width).alias("upper"), *[F.coalesce(c, F.lit(0)).alias(c) for c in totals])
+    return levels.unionByName(binned)

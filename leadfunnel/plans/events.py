@@ -10,6 +10,7 @@ from .study import Study
 
 ENRICHED_COLUMNS = ("id", "lead_id", "opportunity_id", "activity_type_id", "activity_date", "recency_days",
                     "recency", "polarity")
+FILES_PER_MONTH = 8
 
 
 def load_marketing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,6 +20,8 @@ def load_marketing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     events = Study(spark, tables_dir).marketing_events().withColumn(
         "activity_month", F.date_format("activity_date", "yyyy-MM"))
+    # A month's events go to a few tasks, so that it has few files.
+    events = events.repartition("activity_month", F.pmod(F.xxhash64("id"), F.lit(FILES_PER_MONTH)))
     stored = StageStore.for_inputs(spark, tables_dir).save(events, "marketing_events", partition_by=["activity_month"])
     return stored.select("id", "lead_id", "activity_type_id", "type_name", "primary_attribute_value", "activity_date")
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import presets
+from ..operators import splits, stats
 from ..operators.reshape import unpivot_features
 from ..sources.stages import StageStore
-from .study import CHANNEL_CELLS, RECENCY_CELLS, SCORING, Study
+from .study import (
+    CHANNEL_CELLS, CHARACTERISTIC_CELLS, PROFILE_FEATURES, RECENCY_CELLS, SALES_FEATURES, SCORING, Study,
+)
 
 
 def recency_levels(spark: SparkSession) -> DataFrame:
@@ -85,3 +90,34 @@ def sales_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = StageStore.for_inputs(spark, tables_dir).save(table, "spine_sales")
     return stored.select("opportunity_id", "contact_id", "phonecall_completed", "email_completed", "hot", "warm",
                          "cold")
+
+
+def modelling_table_by_characteristic(spark: SparkSession, tables_dir: str,
+                                      characteristics: Sequence[str] = tuple(CHARACTERISTIC_CELLS),
+                                      iteration: str = "characteristics") -> DataFrame:
+    """The labelled modelling table with event counts by recency, activity type, page topic and content type.
+
+    Each event of a row counts once per characteristic. `characteristics`
+    chooses the columns returned; the stored table has all of them, beside the
+    profile and sales features.
+    """
+    stored = _modelling_table(spark, tables_dir, "characteristics", iteration)
+    return stored.select("account_id", "opportunity_id", "contact_id", "qo",
+                         *[f"{c}_{level}" for c in characteristics for level in CHARACTERISTIC_CELLS[c]])
+
+
+def last_event_recency_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency features measured back from the pair's last event, whether it converted or not.
+
+    `lead_recency_features` measures converted pairs from their conversion, so
+    its recency tells part of the label; this one doesn't. `moved` counts the
+    events for which the two differ.
+    """
+    return Study(spark, tables_dir).last_event_recency()
+
+
+def feature_distributions(spark: SparkSession, tables_dir: str, bins: int = 30) -> DataFrame:
+    """How every model feature is distributed over the training rows, beside all modelling rows."""
+    table = splits.grouped_split(Study(spark, tables_dir).feature_table("counts"), "account_id")
+    return stats.level_distribution(table, [*PROFILE_FEATURES, *SALES_FEATURES, *CHANNEL_CELLS],
+                                    {"train_rows": F.col("side") == "train", "all_rows": F.lit(True)}, bins)

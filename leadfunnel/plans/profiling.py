@@ -250,9 +250,9 @@ def sal_rate_by_inactivity(spark: SparkSession, tables_dir: str,
     Counts are the row's marketing events up to conversion of each of the
     study's seven activity types (`type_<id>`) and of all kept types
     (`total_activities`), a missing count being 0. Rows with more than
-    `max_activities` events in total are left out, so the split compares
-    inactive rows with lightly active ones. A row reached SAL when its
-    opportunity has a SAL date.
+    `max_activities` events in total are a group of their own (`very_active`),
+    so inactive rows can be compared with lightly active ones. A row reached
+    SAL when its opportunity has a SAL date.
     """
     study = Study(spark, tables_dir)
     cells = [(f"type_{t}", F.col("activity_type_id") == F.lit(t)) for t in presets.LOGISTIC_ACTIVITY_TYPES]
@@ -263,9 +263,9 @@ def sal_rate_by_inactivity(spark: SparkSession, tables_dir: str,
                                              F.col("sal_date").isNotNull().cast("int").alias("sal"), "qo")
     table = rows.join(counts, ["lead_id", "opportunity_id"], "left").select(
         "sal", "qo", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names])
-    table = table.where(F.col("total_activities") <= F.lit(max_activities))
-    long = table.unpivot(["sal", "qo"], names, "variable", "value")
-    return long.groupBy("variable", (F.col("value") == 0).alias("is_zero")).agg(
+    table = table.withColumn("very_active", F.col("total_activities") > F.lit(max_activities))
+    long = table.unpivot(["very_active", "sal", "qo"], names, "variable", "value")
+    return long.groupBy("variable", "very_active", (F.col("value") == 0).alias("is_zero")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("sal").alias("sal_rate"), F.avg("qo").alias("qo_rate"))
 
 

@@ -30,8 +30,8 @@ spine_rows AS (
   LEFT JOIN stage_dates st ON st.opportunity_id = s.opportunity_id
 ),
 long AS (
-  UNPIVOT (SELECT * FROM spine_rows WHERE total_activities <= 10)
+  UNPIVOT (SELECT *, total_activities > 10 AS very_active FROM spine_rows)
   ON type_1, type_2, type_9, type_10, type_11, type_147, type_100021, total_activities INTO NAME variable VALUE value
 )
-SELECT variable, value = 0 AS is_zero, count(*) AS rows, avg(sal) AS sal_rate, avg(qo) AS qo_rate
-FROM long GROUP BY variable, value = 0
+SELECT variable, very_active, value = 0 AS is_zero, count(*) AS rows, avg(sal) AS sal_rate, avg(qo) AS qo_rate
+FROM long GROUP BY variable, very_active, value = 0

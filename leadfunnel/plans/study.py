@@ -32,6 +32,13 @@ from ..sources.tables import read_table
 SALES_FEATURES = ("phonecall_completed", "email_completed", "hot", "warm", "cold")
 RECENCY_CELLS = tuple(f"{p}_{r}" for _, p in presets.POLARITY_PREFIX for r in presets.RECENCY_LEVELS)
 CHANNEL_CELLS = tuple(f"{p}_{c}" for _, p in presets.POLARITY_PREFIX for c in presets.CHANNEL_LEVELS)
+# Levels of each characteristic by which events can be counted, as column suffixes.
+CHARACTERISTIC_CELLS = {
+    "recency": (*RECENCY_CELLS, "na"),
+    "type": (*presets.ACTIVITY_TYPE_NAMES.values(), "other"),
+    "topic": (*[text.suffix(rule[0]) for rule in presets.TOPIC_RULES], "other", "na"),
+    "content": (*[text.suffix(rule[0]) for rule in presets.CONTENT_RULES], "other"),
+}
 LUMPED_COLUMNS = ("erp", "lead_source", "industry")
 PROFILE_FEATURES = ("territory", "classification", "presence", "erp", "lead_source", "industry", "email_known",
                     "revenue_bn", "employees_bucket", "department", "seniority", "type_wholesale",
@@ -262,10 +269,13 @@ class Study:
         def build():
             completed = self.sales_activities().where(
                 F.col("activity_type").isin("phonecall", "email") & (F.col("state_name") == "Completed"))
-            pairs = self.admitted_activities(completed)
-            per_target = pairs.groupBy("regarding_id").agg(
-                F.count_distinct(F.when(F.col("activity_type") == "phonecall", F.col("activity_id"))).alias("_call"),
-                F.count_distinct(F.when(F.col("activity_type") == "email", F.col("activity_id"))).alias("_mail"))
+            # An activity counts once per target, so the target's latest cutoff decides.
+            limits = joins.latest_cutoffs(self._entity_cutoffs(), "key", "qo_date").withColumnRenamed(
+                "key", "regarding_id")
+            admitted = joins.cutoff_join(completed, limits, "regarding_id", "created_on", "qo_date", "activity_id")
+            per_target = admitted.groupBy("regarding_id").agg(
+                F.count_if(F.col("activity_type") == "phonecall").alias("_call"),
+                F.count_if(F.col("activity_type") == "email").alias("_mail"))
             visits = self.event_visits().where(F.col("priority").isin(*presets.VISIT_PRIORITIES))
             vpairs = joins.admitting_pairs(visits, "contact_id", "created_on",
                                            self.spine().select("contact_id", "qo_date"), "contact_id", "qo_date")
@@ -350,18 +360,18 @@ class Study:
     def enriched_events(self) -> DataFrame:
         """Each kept event paired with each opportunity of its lead, up to conversion.
 
-        `last_date` is the lead's latest event of the type (NULL if any such
-        event is undated). It only anchors recency for unconverted pairs, and an
-        unconverted pair keeps every event of its lead, so it is taken over the
-        lead's events directly, aggregated before the fan-out.
+        The lead's latest event of a type (NULL if any such event is undated)
+        only anchors recency for unconverted pairs, and an unconverted pair keeps
+        every event of its lead. So the latest dates are taken over the lead's
+        events before the fan-out, and come with the pair as a map.
         """
         def build():
             ev = self.classified_events()
-            last = ev.groupBy("lead_id", "activity_type_id").agg(strict_max(F.col("activity_date")).alias("last_date"))
-            ev = ev.join(last, ["lead_id", "activity_type_id"], "left")
-            pairs = joins.cutoff_join(ev, self.lead_pairs(), "lead_id", "activity_date", "qo_date")
-            days = timing.recency_days(F.col("activity_date"), F.col("qo_date"), F.col("last_date"))
-            return pairs.withColumn("recency_days", days).withColumn(
+            pairs = self.lead_pairs().join(_last_dates(ev, ["lead_id"]), "lead_id", "left")
+            pairs = joins.cutoff_join(ev, pairs, "lead_id", "activity_date", "qo_date", "id")
+            last = F.col("_last_dates")[F.col("activity_type_id")]
+            days = timing.recency_days(F.col("activity_date"), F.col("qo_date"), last)
+            return pairs.withColumn("recency_days", days).drop("_last_dates").withColumn(
                 "recency", timing.recency_bucket(F.col("recency_days"))).withColumn(
                 "polarity", scalars.polarity(F.col("activity_type_id")))
         return self._once("enriched_events", build)
@@ -380,6 +390,39 @@ class Study:
             return out.select("lead_id", "opportunity_id", *RECENCY_CELLS, "qo")
         return self._once("recency_features", build)
 
+    def last_event_recency(self) -> DataFrame:
+        """Per (lead, opportunity): recency counts measured back from the pair's own latest event of each type.
+
+        `moved` counts the events that fall in another bucket than by `enriched_events`.
+        """
+        ev = self.enriched_events().select("id", "lead_id", "opportunity_id", "activity_type_id", "activity_date",
+                                           "polarity", F.col("recency").alias("_before"))
+        keys = ["lead_id", "opportunity_id"]
+        dated = joins.spread_join(ev, _last_dates(ev, keys), keys, "id")
+        days = timing.fractional_days(F.col("activity_date"), F.col("_last_dates")[F.col("activity_type_id")])
+        cells = reshape.level_cells([("polarity", list(presets.POLARITY_PREFIX)),
+                                     ("recency", [(r, r) for r in presets.RECENCY_LEVELS])])
+        cells.append(("moved", ~F.col("recency").eqNullSafe(F.col("_before"))))
+        counts = reshape.count_cells(dated.withColumn("recency", timing.recency_bucket(days)), keys, cells)
+        pairs = self.lead_pairs().select(*keys, "qo")
+        return pairs.join(counts, keys, "left").select(*keys, *RECENCY_CELLS, "moved", "qo")
+
+    def characteristic_counts(self, characteristics: Sequence[str] = tuple(CHARACTERISTIC_CELLS)) -> DataFrame:
+        """Spine rows with event counts per level of the chosen characteristics; NULL when the pair has no events."""
+        ev = self.enriched_events()
+        known = F.col("activity_type_id").isin(list(presets.ACTIVITY_TYPE_NAMES))
+        ev = ev.withColumns({
+            "_recency": F.when(F.col("recency").isNull(), "na").otherwise(F.concat_ws(
+                "_", rules.recode(F.col("polarity"), dict(presets.POLARITY_PREFIX)), "recency")),
+            "_type": F.when(known, rules.recode(F.col("activity_type_id").cast("string"), {
+                str(k): v for k, v in presets.ACTIVITY_TYPE_NAMES.items()})).otherwise("other"),
+            "_topic": F.coalesce(text.column_suffix(F.col("topic")), F.lit("na")),
+            "_content": text.column_suffix(F.col("content_type"))})
+        cells = [(f"{c}_{level}", F.col(f"_{c}") == level) for c in characteristics for level in CHARACTERISTIC_CELLS[c]]
+        counts = reshape.count_cells(ev, ["lead_id", "opportunity_id"], cells)
+        rows = self.spine().select("opportunity_id", "contact_id", "lead_id")
+        return rows.join(counts, ["lead_id", "opportunity_id"], "left").drop("lead_id")
+
     def channel_counts(self) -> DataFrame:
         """Per (lead, opportunity): event counts by polarity and traffic channel."""
         def build():
@@ -421,8 +464,8 @@ class Study:
     def feature_table(self, marketing: str = "counts", levels: DataFrame | None = None) -> DataFrame:
         """Labelled modelling table: keys, label, profile and sales features, and marketing features.
 
-        `marketing` is `counts`, `binary`, `any_activity` or `none` (profile and
-        sales features only).
+        `marketing` is `counts`, `binary`, `any_activity`, `characteristics` or
+        `none` (profile and sales features only).
         """
         prof = self.profile(levels).select("opportunity_id", "contact_id", "account_id", "qo",
                                            *[c for c in PROFILE_FEATURES])
@@ -434,6 +477,8 @@ class Study:
             mk = self.marketing_flags().drop("account_id", "qo")
         elif marketing == "any_activity":
             mk = self.any_activity().drop("qo")
+        elif marketing == "characteristics":
+            mk = self.characteristic_counts()
         elif marketing == "none":
             return table
         else:
@@ -441,5 +486,8 @@ class Study:
         return table.join(mk, ["opportunity_id", "contact_id"], "left")
 
 
-def recency_feature_columns() -> Sequence[str]:
-    return RECENCY_CELLS
+def _last_dates(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key a map from activity type to the date of its latest event, NULL if one of them is undated."""
+    per_type = events.groupBy(*keys, "activity_type_id").agg(strict_max(F.col("activity_date")).alias("_last"))
+    return per_type.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("activity_type_id", "_last"))).alias("_last_dates"))

@@ -31,9 +31,6 @@ DENIED_ACTIVITY_TYPES = (
     100001, 100002, 100003, 100004, 100005, 100006, 100007, 100010, 100022,
 )
 
-# Activity types allowed by the original database extract (optional filter).
-EXTRACT_ALLOWED_ACTIVITY_TYPES = (1, 2, 3, 9, 10, 11, 39, 40, 41, 46, 110, 147, 100021)
-
 # Activity types whose events count as positive marketing engagement.
 POSITIVE_ACTIVITY_TYPES = (1, 2, 10, 11, 147, 100021)
 POSITIVE_LABEL = "Positive_Mkto"
@@ -41,9 +38,12 @@ NEGATIVE_LABEL = "Negative_Mkto"
 
 # Activity type ids used as separate counts in the logistic regression.
 LOGISTIC_ACTIVITY_TYPES = (1, 2, 9, 10, 11, 147, 100021)
+# Column names of the activity types that are counted on their own.
+ACTIVITY_TYPE_NAMES = {1: "visit_webpage", 2: "fill_out_form", 9: "unsubscribe_email", 10: "open_email",
+                       11: "click_email", 147: "linkedin_form", 100021: "video_view"}
 # Account business size bands, smallest first.
 BUSINESS_SIZE_LEVELS = ("Less than $25 M", "Between $25 and $200 M", "Between $200 and $500 M", "More than $500 M")
-# Most marketing events a spine row may have to enter the SAL-rate split by inactivity.
+# Spine rows with more marketing events than this are very active.
 INACTIVITY_MAX_ACTIVITIES = 10
 
 # Attribute names widened from the entity-attribute-value rows, and the
@@ -81,8 +81,6 @@ REVENUE_LIMIT = 1.2e11
 EMPLOYEE_BREAKS = (0, 50, 100, 250, 500, 1000, 5000, 680000)
 
 # Ordered levels used for display and for declared pivots.
-BUSINESS_SIZES = ("Less than $25 M", "Between $25 and $200 M", "Between $200 and $500 M", "More than $500 M")
-SENIORITIES = ("Entry Level", "Manager", "Director", "C-Level")
 RECENCY_LEVELS = ("3days", "7days", "30days", "30daysplus")
 POLARITY_PREFIX = (("Positive_Mkto", "pos"), ("Negative_Mkto", "neg"))
 

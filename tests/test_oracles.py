@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from leadfunnel.plans import events, features, profiling, sales, snapshots, spine, stage_score
+from leadfunnel.plans import events, features, funnel, profiling, sales, snapshots, spine, stage_score
 from leadfunnel.plans import sql as statements
 from leadfunnel.streaming import events as streams
 from leadfunnel.testing import compare
 
-MODULES = (snapshots, spine, events, features, sales, profiling, stage_score, streams)
+MODULES = (snapshots, spine, events, features, funnel, sales, profiling, stage_score, streams)
 
 
 def job(name):
