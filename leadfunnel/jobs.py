@@ -46,6 +46,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         explain.shap_values, explain.shap_summary, explain.routine_shap_values,
         modeling.train_routine_model, modeling.routine_feature_importance, modeling.routine_dependence_numeric,
         modeling.routine_dependence_categorical, modeling.score_new_cohort_routinely,
+        modeling.backtest_new_cohort, modeling.routine_backtest, tuning.tune_conversion_model_small,
         streams.stream_marketing_events, streams.stream_lead_daily_counts,
     )
 }

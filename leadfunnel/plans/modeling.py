@@ -137,6 +137,33 @@ def partial_dependence_categorical(spark: SparkSession, tables_dir: str,
                       "mean_pred", "q25", "q50", "q75")
 
 
+def _new_cohort_scores(study: Study, trained: M.TrainedModel) -> DataFrame:
+    """The new cohort's rows with their label so far and their unrounded probability."""
+    scored = trained.score(study.feature_table("counts", trained.levels)).select("opportunity_id", "contact_id", "pred_1")
+    keys = study.spine().select("account_id", "opportunity_id", "contact_id", "lead_id", "qo")
+    return keys.join(scored, ["opportunity_id", "contact_id"], "inner")
+
+
+def backtest_new_cohort(spark: SparkSession, tables_dir: str, trees: int = presets.DEFAULT_TREES) -> DataFrame:
+    """How well the fitted model does on opportunities created after the training snapshot, beside the test side.
+
+    Eight rows: four metrics for `data` = test and new, with the rows and positives of each set. An estimate
+    is NULL where the set lacks the rows it needs.
+    """
+    trained = M.load_or_fit(spark, tables_dir, "counts", M.ModelSpec(trees=trees))
+    new = _new_cohort_scores(Study(spark, tables_dir, SCORING), trained).withColumn(
+        "pred_class", (F.col("pred_1") > 0.5).cast("int"))
+    sets = {"test": M.test_predictions(spark, tables_dir, trained), "new": new}
+    store, out = StageStore.for_inputs(spark, tables_dir), None
+    for name, preds in sets.items():
+        preds = store.save(preds.select("opportunity_id", "contact_id", "qo", "pred_1", "pred_class"), f"runs/backtest/{name}")
+        rows = _metrics(preds).select(
+            F.lit(name).alias("data"), "metric", "estimate", preds.select(F.count(F.lit(1))).scalar().alias("n"),
+            preds.select(F.count_if(F.col("qo") == 1)).scalar().alias("positives"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def score_new_cohort(spark: SparkSession, tables_dir: str, trees: int = presets.DEFAULT_TREES) -> DataFrame:
     """Score each new-cohort lead with the stored model, using the levels stored with it.
 
@@ -144,11 +171,7 @@ def score_new_cohort(spark: SparkSession, tables_dir: str, trees: int = presets.
     limit, for opportunities created after the snapshot.
     """
     trained = M.load_or_fit(spark, tables_dir, "counts", M.ModelSpec(trees=trees))
-    study = Study(spark, tables_dir, SCORING)
-    table = study.feature_table("counts", trained.levels)
-    scored = trained.score(table).select("opportunity_id", "contact_id", "pred_1")
-    keys = study.spine().select("account_id", "opportunity_id", "contact_id", "lead_id")
-    out = keys.join(scored, ["opportunity_id", "contact_id"], "inner").select(
+    out = _new_cohort_scores(Study(spark, tables_dir, SCORING), trained).select(
         "account_id", "opportunity_id", "contact_id", "lead_id", round_score(F.col("pred_1"), 4).alias("lead_probability"))
     return StageStore.for_inputs(spark, tables_dir).save(out, "scores/new_cohort")
 
@@ -236,6 +259,11 @@ def score_new_cohort_routinely(spark: SparkSession, tables_dir: str) -> DataFram
     return score_new_cohort(spark, tables_dir, ROUTINE_TREES)
 
 
+def routine_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`backtest_new_cohort` of the routine model."""
+    return backtest_new_cohort(spark, tables_dir, ROUTINE_TREES)
+
+
 def _independent_terms(gram: np.ndarray, tol: float = 1e-9) -> list[int]:
     """Indices of terms that are not constant-equivalent or linear combinations of earlier kept terms."""
     kept: list[int] = []

@@ -9,9 +9,12 @@ after a stop skips finished folds instead of refitting them.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +22,10 @@ from .. import presets
 from ..ml import modeling as M
 from ..ml import trees as T
 from ..operators import evaluation
-from ..operators.ordered import row_positions
 from ..operators.splits import grouped_folds
 from ..sources.stages import StageStore
-from .explain import encoded_rows, load_ensemble
+from ..sources.tables import input_signature
+from .explain import load_ensemble
 from .modeling import PARALLEL_FITS, fit_concurrently
 from .stage_score import summarize_folds
 from .study import Study
@@ -42,10 +45,10 @@ def _fold_metrics(spark: SparkSession, tables_dir: str, table: DataFrame, fold:
     model = M.build_pipeline(categorical, numeric, spec).fit(train)
     trained = M.TrainedModel(model, "counts", categorical, numeric, None)
     shared = spark.sparkContext.broadcast(T.to_payload(load_ensemble(spark, trained)))
-    encoded = encoded_rows(spark, trained, held)
-    labels = row_positions(held, ["opportunity_id", "contact_id"], "row_id").select("row_id", F.col("qo"))
-    margins = encoded.mapInPandas(T.margin_batches(shared, list(candidates)), "row_id long, trees int, log_odds double")
-    preds = margins.join(labels, "row_id").withColumn("pred_1", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("log_odds"))))
+    encoded = PipelineModel(stages=model.stages[:-1]).transform(held).select(
+        "qo", vector_to_array("features").alias("features"))
+    margins = encoded.mapInPandas(T.margin_batches(shared, list(candidates), ["qo"]), "qo int, trees int, log_odds double")
+    preds = margins.withColumn("pred_1", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("log_odds"))))
     preds = preds.withColumn("pred_class", (F.col("pred_1") > 0.5).cast("int"))
     cls = evaluation.class_metrics(preds, "qo", F.col("pred_class"), ["trees"])
     auc = evaluation.roc_auc(preds, "qo", "pred_1", ["trees"]).select(
@@ -67,7 +70,9 @@ def tune_conversion_model(spark: SparkSession, tables_dir: str, trees: Sequence[
     levels = study.kept_levels()
     table = M.labelled_table(study, "counts", levels).where(F.col("side") == "train")
     table = store.save(grouped_folds(table, "account_id", folds), f"tune/{iteration}/rows")
-    tag = "-".join(str(k) for k in candidates)
+    # Folds fitted on other inputs, or for other candidates, aren't reused.
+    inputs = hashlib.sha1(input_signature(spark, tables_dir).encode()).hexdigest()[:12]
+    tag = "-".join([inputs, str(folds), *map(str, candidates)])
 
     def run_fold(fold):
         name = f"tune/{iteration}/{tag}/fold={fold}"
@@ -87,3 +92,9 @@ def tune_conversion_model(spark: SparkSession, tables_dir: str, trees: Sequence[
     out = summary.withColumn("best", F.coalesce(F.col("trees") == F.lit(best), F.lit(False)))
     return store.save(out.select(F.col("trees").cast("int"), "metric", "mean", "n", "std_err", "best"),
                       f"tune/{iteration}/{tag}/summary")
+
+
+def tune_conversion_model_small(spark: SparkSession, tables_dir: str,
+                                trees: Sequence[int] = presets.SMALL_TREE_COUNTS) -> DataFrame:
+    """`tune_conversion_model` for ensembles of up to 100 trees, as a routine check over all ten folds."""
+    return tune_conversion_model(spark, tables_dir, trees, iteration="small")

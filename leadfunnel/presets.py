@@ -154,6 +154,7 @@ LEARNING_RATE = 0.5
 DEFAULT_TREES = 2453
 TUNE_TREE_RANGE = (1, 10000)
 TUNE_CANDIDATES = 5
+SMALL_TREE_COUNTS = (1, 25, 50, 75, 100)
 SHAP_TOP = 30
 IMPORTANCE_TOP = 10
 PD_GRID_POINTS = 20

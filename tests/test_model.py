@@ -178,3 +178,20 @@ def test_routine_jobs_use_the_routine_model(spark, tables, monkeypatch):
     for job in (modeling.train_routine_model, modeling.routine_feature_importance, modeling.routine_dependence_numeric,
                 modeling.routine_dependence_categorical, modeling.score_new_cohort_routinely, explain.routine_shap_values):
         assert job(spark, tables).count() > 0
+
+
+def test_backtest_counts_agree_with_its_estimates(spark, tables):
+    rows = modeling.backtest_new_cohort(spark, tables, TREES).collect()
+    assert len(rows) == 8
+    for data in ("test", "new"):
+        part = {r.metric: r for r in rows if r.data == data}
+        n, positives = part["accuracy"].n, part["accuracy"].positives
+        assert {(r.n, r.positives) for r in part.values()} == {(n, positives)}
+        right = (part["sens"].estimate or 0) * positives + (part["spec"].estimate or 0) * (n - positives)
+        assert n == 0 or part["accuracy"].estimate * n == pytest.approx(right)
+
+
+def test_small_tuning_keeps_one_best_candidate(spark, tables):
+    rows = tuning.tune_conversion_model_small(spark, tables, trees=[1, 2]).collect()
+    assert len(rows) == 8 and len({r.trees for r in rows if r.best}) == 1
+    assert all(0 <= r["mean"] <= 1 for r in rows)
