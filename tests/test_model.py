@@ -176,7 +176,8 @@ def test_routine_jobs_use_the_routine_model(spark, tables, monkeypatch):
     monkeypatch.setattr(modeling, "ROUTINE_TREES", TREES)
     monkeypatch.setattr(explain, "ROUTINE_TREES", TREES)
     for job in (modeling.train_routine_model, modeling.routine_feature_importance, modeling.routine_dependence_numeric,
-                modeling.routine_dependence_categorical, modeling.score_new_cohort_routinely, explain.routine_shap_values):
+                modeling.routine_dependence_categorical, modeling.score_new_cohort_routinely, modeling.routine_backtest,
+                explain.routine_shap_values):
         assert job(spark, tables).count() > 0
 
 
