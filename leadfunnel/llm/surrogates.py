@@ -48,11 +48,16 @@ PATTERN = re.compile("|".join([
     rf"(?P<iban>{EDGE}[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?{OPEN})",
     rf"(?P<card>{EDGE}[3-6][0-9]{{3}}(?:[ -]?[0-9]{{4}}){{2}}[ -]?[0-9]{{1,7}}{OPEN})",
     rf"(?P<tax>{EDGE}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{OPEN})",
-    rf"(?P<phone>(?:\+|{EDGE})[0-9]{{0,3}}[ .-]?(?:\([0-9]{{1,4}}\)|[0-9]{{2,4}})(?:[ ./-]?[0-9]{{2,8}}){{1,4}}{OPEN})",
+    rf"(?P<phone>(?:\+|{EDGE})(?:[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{1,4}}\)|[0-9]{{2,4}})(?:[ ./-]?[0-9]{{2,8}}){{1,4}}{OPEN})",
     rf"\b(?:(?P<given>{GIVEN})|(?:{'|'.join(TITLES)})\b\.?) (?P<surname>{NAME})",
 ]))
 PHONE_DIGITS = range(9, 16)
 SPACES = re.compile("[ -]")
+# Places in a phone match where another number can begin.
+BREAKS = re.compile("[ /](?=[0-9])")
+DIGITS = re.compile("[0-9]+")
+# Every match of PATTERN contains a match of one of these, which are found much faster.
+HINTS = [re.compile(p) for p in ("@", "[0-9](?:[^0-9]{0,2}[0-9]){3}", "[A-Z][A-Z][0-9]", f"(?:{'|'.join([GIVEN, *TITLES])})[. ]")]
 
 Mention = tuple[int, int, str, str]  # start, end, kind, value
 
@@ -61,10 +66,41 @@ def script_of(word: str) -> str:
     return "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "greek" if "Ͱ" <= word[0] <= "Ͽ" else "latin"
 
 
+def _digits(text: str) -> str:
+    return "".join(DIGITS.findall(text))
+
+
+def _phone_ends(text: str, m: re.Match) -> list[int]:
+    """Where a phone number that begins like the match can end, from left to right."""
+    ends = [*(b.start() for b in BREAKS.finditer(text, m.start(), m.end())), m.end()]
+    return [end for end in ends if len(_digits(text[m.start():end])) in PHONE_DIGITS]
+
+
+def _phone_end(text: str, m: re.Match) -> int | None:
+    """The end of the phone number at a match, which can run into the entity behind it; None if there is no phone number."""
+    ends = _phone_ends(text, m)
+    for b in BREAKS.finditer(text, m.start(), m.end()):
+        follower = PATTERN.match(text, b.end())
+        if not follower:
+            continue
+        kind, complete = follower.lastgroup, b.start() in ends
+        if kind == "phone":
+            apart = complete and _phone_ends(text, follower)
+        else:
+            # Groups of a phone number can look like a card or tax number, but then they end with it.
+            apart = complete or kind in ("email", "ip") or follower.end() > m.end()
+        if apart:
+            return b.start() if complete else None
+    return ends[-1] if ends else None
+
+
 def mentions(text: str | None) -> Iterator[Mention]:
     """Personal data in a text, from left to right. Equal values are one entity, however they are written."""
-    for m in PATTERN.finditer(text or ""):
-        kind = m.lastgroup
+    if not text or not any(hint.search(text) for hint in HINTS):
+        return
+    at = 0
+    while m := PATTERN.search(text, at):
+        kind, at = m.lastgroup, m.end()
         if kind == "surname":
             if m["given"]:
                 yield m.start("given"), m.end("given"), "given", m["given"]
@@ -73,10 +109,13 @@ def mentions(text: str | None) -> Iterator[Mention]:
             yield m.start(), m.end(), kind, m[0].lower()
         elif kind == "iban":
             yield m.start(), m.end(), kind, SPACES.sub("", m[0])
+        elif kind != "phone":
+            yield m.start(), m.end(), kind, _digits(m[0])
+        elif end := _phone_end(text, m):
+            yield m.start(), end, kind, _digits(text[m.start():end])
+            at = end
         else:
-            digits = re.sub("[^0-9]", "", m[0])
-            if kind != "phone" or len(digits) in PHONE_DIGITS:
-                yield m.start(), m.end(), kind, digits
+            at = DIGITS.search(text, m.start()).end()
 
 
 class Dice:

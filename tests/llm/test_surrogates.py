@@ -20,6 +20,25 @@ def test_what_is_found():
                      ["iban", "tax", "phone"], [], [], [], []]
 
 
+# Made-up numbers side by side.
+NEIGHBOURS = {
+    "Des +1 (826) 555-4081 190.137.223.204 du": ["phone +1 (826) 555-4081", "ip 190.137.223.204"],
+    "de. +1 (843) 555-7672 170.106.47.218 Et": ["phone +1 (843) 555-7672", "ip 170.106.47.218"],
+    "Éçan 7536784127813050 4845168114407329 èaique": ["card 4845168114407329"],
+    "Esanwh 2353820953013749 4550997810720808 thheed": ["card 4550997810720808"],
+    "at 4845168114407329 and on 161.17.88.162 too": ["card 4845168114407329", "ip 161.17.88.162"],
+    "523-555-1055 523-555-1056": ["phone 523-555-1055", "phone 523-555-1056"],
+    "01 23 45 67 89 01 98 76 54 32": ["phone 01 23 45 67 89", "phone 01 98 76 54 32"],
+    "523-555-1055 4111 1111 1111 1111": ["phone 523-555-1055", "card 4111 1111 1111 1111"],
+    "523-555-1055 12@example.com": ["phone 523-555-1055", "email 12@example.com"],
+    "523-555-1055 12345678": ["phone 523-555-1055"],
+}
+
+
+def test_neighbouring_numbers_are_told_apart():
+    assert {t: [f"{kind} {t[start:end]}" for start, end, kind, _ in mentions(t)] for t in NEIGHBOURS} == NEIGHBOURS
+
+
 def test_surrogates_keep_type_format_and_identity(spark):
     df = spark.createDataFrame([(i, t, i) for i, t in enumerate(TEXTS)] + [(0, TEXTS[0], 0), (None, TEXTS[1], 1)],
                                "doc_id long, text string, key int")
