@@ -40,8 +40,16 @@ SYLLABLES = {"latin": "ba be bo da de do fa fe ka ke ko la le lo ma me mo na ne
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 
 EDGE, OPEN = r"(?<![0-9A-Za-z])", r"(?![0-9A-Za-z])"
-NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁΑ-ΩΆ-Ώ][a-zß-öø-ÿа-яёα-ωά-ώ]+(?:-[A-ZÀ-ÖØ-ÞА-ЯЁΑ-Ω][a-zß-öø-ÿа-яёα-ωά-ώ]+)?"
-GIVEN = "|".join(sorted({n for names in GIVEN_NAMES.values() for n in names}))
+LETTERS = [chr(c) for c in (*range(0x530), *range(0x1E00, 0x2000))]
+UPPER, LOWER = "".join(filter(str.isupper, LETTERS)), "".join(filter(str.islower, LETTERS))
+# A word with a capital first and small letters: McDonald, O'Brien, but not the end of "Walker's".
+NAME_WORD = rf"[{UPPER}](?=[{UPPER}'’]*[{LOWER}])(?:[{UPPER}{LOWER}]|['’](?=[{UPPER}]|[{LOWER}]{{3}}))+"
+# What can stand before a word of a name: initials and small words.
+JOINTS = rf"(?:(?:[{UPPER}]\.|van|von|der|den|de|del|della|di|da|dos|du|la|le) ?)*"
+ALL_GIVEN = {n for names in GIVEN_NAMES.values() for n in names}
+GIVEN = "|".join(sorted(ALL_GIVEN))
+TITLED = "|".join(TITLES)
+NAME_PART = rf"{JOINTS}(?!(?:{TITLED})\b){NAME_WORD}"
 PATTERN = re.compile("|".join([
     r"(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})",
     rf"(?P<ip>{EDGE}(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){{3}}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9A-Za-z]))",
@@ -49,15 +57,17 @@ PATTERN = re.compile("|".join([
     rf"(?P<card>{EDGE}[3-6][0-9]{{3}}(?:[ -]?[0-9]{{4}}){{2}}[ -]?[0-9]{{1,7}}{OPEN})",
     rf"(?P<tax>{EDGE}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{OPEN})",
     rf"(?P<phone>(?:\+|{EDGE})(?:[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{1,4}}\)|[0-9]{{2,4}})(?:[ ./-]?[0-9]{{2,8}}){{1,4}}{OPEN})",
-    rf"\b(?:(?P<given>{GIVEN})|(?:{'|'.join(TITLES)})\b\.?) (?P<surname>{NAME})",
+    rf"\b(?:(?P<given>{GIVEN})|(?:{TITLED})\b\.?) (?P<names>{NAME_PART}(?:[ -]{NAME_PART})*)",
 ]))
 PHONE_DIGITS = range(9, 16)
 SPACES = re.compile("[ -]")
+NAME_WORDS = re.compile(NAME_WORD)
+WHOLE_NAME_WORDS = re.compile(rf"(?<![^\W_]){NAME_WORD}(?![^\W_])")
 # Places in a phone match where another number can begin.
 BREAKS = re.compile("[ /](?=[0-9])")
 DIGITS = re.compile("[0-9]+")
 # Every match of PATTERN contains a match of one of these, which are found much faster.
-HINTS = [re.compile(p) for p in ("@", "[0-9](?:[^0-9]{0,2}[0-9]){3}", "[A-Z][A-Z][0-9]", f"(?:{'|'.join([GIVEN, *TITLES])})[. ]")]
+HINTS = [re.compile(p) for p in ("@", "[0-9](?:[^0-9]{0,2}[0-9]){3}", "[A-Z][A-Z][0-9]", f"(?:{GIVEN}|{TITLED})[. ]")]
 
 Mention = tuple[int, int, str, str]  # start, end, kind, value
 
@@ -94,17 +104,19 @@ def _phone_end(text: str, m: re.Match) -> int | None:
     return ends[-1] if ends else None
 
 
-def mentions(text: str | None) -> Iterator[Mention]:
-    """Personal data in a text, from left to right. Equal values are one entity, however they are written."""
-    if not text or not any(hint.search(text) for hint in HINTS):
-        return
+def _named(start: int, name: str) -> Mention:
+    return start, start + len(name), "given" if name in ALL_GIVEN else "surname", name
+
+
+def _marked(text: str) -> Iterator[Mention]:
+    """Personal data that its form or the words before it give away."""
     at = 0
     while m := PATTERN.search(text, at):
         kind, at = m.lastgroup, m.end()
-        if kind == "surname":
+        if kind == "names":
             if m["given"]:
-                yield m.start("given"), m.end("given"), "given", m["given"]
-            yield m.start("surname"), m.end("surname"), "surname", m["surname"]
+                yield _named(m.start("given"), m["given"])
+            yield from (_named(word.start(), word[0]) for word in NAME_WORDS.finditer(text, m.start("names"), m.end()))
         elif kind in ("email", "ip"):
             yield m.start(), m.end(), kind, m[0].lower()
         elif kind == "iban":
@@ -118,6 +130,25 @@ def mentions(text: str | None) -> Iterator[Mention]:
             at = DIGITS.search(text, m.start()).end()
 
 
+def mentions(text: str | None) -> Iterator[Mention]:
+    """Personal data in a text, from left to right. Equal values are one entity, however they are written.
+
+    The names of a person are found wherever the text repeats them, also alone.
+    """
+    if not text or not any(hint.search(text) for hint in HINTS):
+        return
+    found = list(_marked(text))
+    names = {value for _, _, kind, value in found if kind in ("given", "surname")}
+    if names:
+        found += [_named(word.start(), word[0]) for word in WHOLE_NAME_WORDS.finditer(text) if word[0] in names]
+        found.sort(key=lambda m: (m[0], -m[1]))
+    at = 0
+    for m in found:
+        if m[0] >= at:
+            yield m
+            at = m[1]
+
+
 class Dice:
     """Keyed numbers that depend on an entity and on how often it was drawn before."""
 

@@ -39,6 +39,22 @@ def test_neighbouring_numbers_are_told_apart():
     assert {t: [f"{kind} {t[start:end]}" for start, end, kind, _ in mentions(t)] for t in NEIGHBOURS} == NEIGHBOURS
 
 
+# Sentences about made-up people, with the names in them.
+PEOPLE = {
+    "Maria Walker came. Walker said that Walker's dog, not a Walkerton one, likes Maria.": "Maria Walker Walker Walker Maria",
+    "John McDonald left; McDonald's car stayed.": "John McDonald McDonald",
+    "John Fitzgerald Kennedy spoke. Then Kennedy rested.": "John Fitzgerald Kennedy Kennedy",
+    "John F. Kennedy and John O'Brien met. O'Brien won.": "John Kennedy John O'Brien O'Brien",
+    "Before that, Petrova slept. Dr. Anna Petrova-Smith woke; Smith too.": "Petrova Anna Petrova Smith Smith",
+    "Frau von der Leyen, Herr Dr. Braun, Mr. Walker Dr. Adams, Jean Dvořák": "Leyen Braun Walker Adams Jean Dvořák",
+    "Write to Walker@example.com, Ms Walker!": "Walker@example.com Walker",
+}
+
+
+def test_names_are_found_whole_and_wherever_they_are_repeated():
+    assert {t: " ".join(t[start:end] for start, end, _, _ in mentions(t)) for t in PEOPLE} == PEOPLE
+
+
 def test_surrogates_keep_type_format_and_identity(spark):
     df = spark.createDataFrame([(i, t, i) for i, t in enumerate(TEXTS)] + [(0, TEXTS[0], 0), (None, TEXTS[1], 1)],
                                "doc_id long, text string, key int")
