@@ -32,11 +32,18 @@ class SecretRule:
     least: int = 1
 
 
+KEY_LABEL = "[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?+-----"
+# A private key goes up to its END line. If that is missing, it goes over its header fields and the base64 lines that follow.
+KEY_TO_END = f"(?:[^-]++|-(?!----))*+-----END {KEY_LABEL}"
+LINE_BREAK = r"[ \t\r]*(?:\n|(?:\\r)?\\n)\s*+"
+KEY_LINES = (rf"(?:{LINE_BREAK}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID): [^\r\n\\]*+)*+"
+             rf"(?:{LINE_BREAK}[A-Za-z0-9+/=]++(?=[ \t]*(?:[\r\n\\]|$))|\s++[A-Za-z0-9+/=]{{40,}}+)*+")
+
 RULES = (
     SecretRule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     SecretRule("access", "AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", "[0-9a-f]{32,}"),
-    SecretRule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    SecretRule("private_key", f"-----BEGIN {KEY_LABEL}(?:{KEY_TO_END}|{KEY_LINES})?+"),
     SecretRule("code_host", "gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
