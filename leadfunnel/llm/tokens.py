@@ -3,8 +3,9 @@
 Byte-level vocabularies split a text into words before merging. A blank or line
 break before a visible character always starts a new word, and letters always
 end before a blank, comma or full stop. Texts are cut at such places, and each
-distinct part is encoded once per worker and then looked up. The ids equal
-those of encoding the whole text.
+distinct part is encoded once per worker and then looked up. Strings that the
+vocabulary defines as tokens of their own, like an end-of-text mark, are cut out
+first. The ids equal those of encoding the whole text.
 """
 
 from __future__ import annotations
@@ -34,13 +35,14 @@ def vocabulary_path(path: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids. Special token strings count as ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids. Special token strings get their special ids."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         # A byte-level token has one character per byte.
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
@@ -51,7 +53,7 @@ class TextEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a missing text has none."""
-        parts = [PARTS.findall(text or "") for text in texts]
+        parts = [self._parts(text or "") for text in texts]
         found = [list(map(self.known.get, p)) for p in parts]
         new = {x for p, ids in zip(parts, found) if None in ids for x, i in zip(p, ids) if i is None}
         again = new & self.older.keys()
@@ -62,6 +64,12 @@ class TextEncoder:
             self.known, self.older = {}, self.known
         return out
 
+    def _parts(self, text: str) -> list[str]:
+        if not self.added or not self.added.search(text):
+            return PARTS.findall(text)
+        # Every second piece is an added token.
+        return [part for i, piece in enumerate(self.added.split(text)) for part in ([piece] if i % 2 else PARTS.findall(piece))]
+
     def _learn(self, new: set[str]) -> None:
         joinable = [x for x in new if PART_START.match(x)]
         joined = [joinable[i:i + PARTS_PER_TEXT] for i in range(0, len(joinable), PARTS_PER_TEXT)]

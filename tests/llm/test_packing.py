@@ -12,7 +12,6 @@ from leadfunnel.llm.tokens import TextEncoder, vocabulary_path
 def plain_ids(texts):
     from tokenizers import Tokenizer
     t = Tokenizer.from_file(vocabulary_path())
-    t.encode_special_tokens = True
     return [t.encode(x or "", add_special_tokens=False).ids for x in texts]
 
 
@@ -24,6 +23,13 @@ def test_word_lookup_gives_the_ids_of_the_whole_text():
     assert [np.frombuffer(x, "<u4").tolist() for x in encoded] == plain_ids(texts)
 
 
+def test_special_tokens_get_their_ids():
+    rng = random.Random(4)
+    texts = ["a <|endoftext|> b"] + ["".join(rng.choices(["<|endoftext|>", "<|", "|>", " ", "\n", "one", "1", ".", "é"], k=12)) for _ in range(2_000)]
+    encoded = [np.frombuffer(x, "<u4").tolist() for x in TextEncoder(vocabulary_path()).encode(texts)]
+    assert encoded[0] == [64, 220, 50256, 275] and encoded == plain_ids(texts)
+
+
 def test_documents_are_cut_with_a_shorter_first_piece():
     assert cut(1, 8) == [(0, 1)]
     assert cut(8, 8) == [(0, 8)]
