@@ -93,6 +93,24 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
             .select("a", "b").distinct())
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """For each row of `docs` (doc_id, text): doc_id, fingerprint, text_key and the `first` row of its group that has a doc_id.
+
+    The first row is the one with the smallest (doc_id, fingerprint, text_key).
+    """
+    folder = run_folder(docs.sparkSession, "simhash")
+    prints = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+                                fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")), folder, "fingerprints")
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "fingerprint", "text_key"))
+    classes = prints.groupBy("fingerprint").agg(F.min(named).alias("first"))
+    linked = connected_components(close_pairs(classes.select("fingerprint"), max_distance), folder)
+    grouped = classes.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    least = grouped.groupBy("component").agg(F.min("first").alias("least"))
+    members = grouped.join(least, "component").select("fingerprint", F.col("least").alias("first"))
+    return prints.join(members, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Group the texts of `docs` (doc_id, text) whose fingerprints are linked by steps of at most `max_distance` bits.
 
@@ -102,27 +120,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     linked like any other; a group without any doc_id has no component_id; an
     empty table gives no rows; other columns are ignored.
     """
-    folder = run_folder(docs.sparkSession, "simhash")
-    prints = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                                fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")), folder, "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    linked = connected_components(close_pairs(classes.select("fingerprint"), max_distance), folder)
-    grouped = classes.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = grouped.join(least, "component").select("fingerprint", "component_id")
-    return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_distance).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Keep, with all its columns, the document with the smallest doc_id of each group of near duplicates.
 
-    Of rows that share this doc_id, one stays. Documents without a doc_id are kept, since nothing names them.
+    If different texts share a doc_id, each group still keeps exactly one of its
+    rows. Documents without a doc_id are kept, since nothing names them.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_later")).distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).join(later, docs["doc_id"] == later["_later"], "left_anti")
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    groups = _grouped(docs, shingle_words, max_distance)
+    is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    later = groups.where(~is_first).select(F.col("doc_id").alias("_later"), F.col("text_key").alias("_later_key")).distinct()
+    keyed = docs.where(F.col("doc_id").isNotNull()).withColumn("_text_key", F.xxhash64("text"))
+    kept = keyed.join(later, (F.col("doc_id") == F.col("_later")) & (F.col("_text_key") == F.col("_later_key")), "left_anti")
+    return kept.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key").unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

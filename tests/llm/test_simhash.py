@@ -63,3 +63,10 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == df.columns
     assert sorted((tuple(r) for r in kept.collect()), key=str) == sorted([rows[1], rows[3], rows[4], rows[6]], key=str)
     assert near_duplicates(df.limit(0)).collect() == []
+
+
+def test_each_group_keeps_one_row_where_ids_repeat(spark):
+    one, two, three = ("first text with words of its own", "something else is written in here", "nothing like the others at all, really")
+    rows = [(1, one), (2, one), (2, two), (3, two), (4, three), (4, one)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, one), (2, two), (4, three)]
