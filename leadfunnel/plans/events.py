@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..sources.stages import StageStore
 from .study import Study
 
 ENRICHED_COLUMNS = ("id", "lead_id", "opportunity_id", "activity_type_id", "activity_date", "recency_days",
                     "recency", "polarity")
-FILES_PER_MONTH = 8
 
 
 def load_marketing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,12 +15,7 @@ def load_marketing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Stored partitioned by activity month, so date-bounded reads prune files.
     """
-    events = Study(spark, tables_dir).marketing_events().withColumn(
-        "activity_month", F.date_format("activity_date", "yyyy-MM"))
-    # A month's events go to a few tasks, so that it has few files.
-    events = events.repartition("activity_month", F.pmod(F.xxhash64("id"), F.lit(FILES_PER_MONTH)))
-    stored = StageStore.for_inputs(spark, tables_dir).save(events, "marketing_events", partition_by=["activity_month"])
-    return stored.select("id", "lead_id", "activity_type_id", "type_name", "primary_attribute_value", "activity_date")
+    return Study(spark, tables_dir, keep=["load_marketing_events"]).marketing_events()
 
 
 def pivot_activity_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +44,4 @@ def enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The stored stage also carries channel, topic and content type per pair.
     """
-    enriched = Study(spark, tables_dir).enriched_events().select(
-        *ENRICHED_COLUMNS, "qo_date", "qo", "type_name", "source_medium", "channel", "topic", "content_type")
-    stored = StageStore.for_inputs(spark, tables_dir).save(enriched, "enriched_events")
-    return stored.select(*ENRICHED_COLUMNS)
+    return Study(spark, tables_dir, keep=["enrich_events"]).enriched_events().select(*ENRICHED_COLUMNS)

@@ -12,7 +12,7 @@ from ..operators import splits, stats
 from ..operators.reshape import unpivot_features
 from ..sources.stages import StageStore
 from .study import (
-    CHANNEL_CELLS, CHARACTERISTIC_CELLS, PROFILE_FEATURES, RECENCY_CELLS, SALES_FEATURES, SCORING, Study,
+    CHANNEL_CELLS, CHARACTERISTIC_CELLS, FEATURE_TABLES, PROFILE_FEATURES, RECENCY_CELLS, SALES_FEATURES, SCORING, Study,
 )
 
 
@@ -48,18 +48,17 @@ def new_cohort_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _modelling_table(spark: SparkSession, tables_dir: str, marketing: str, iteration: str) -> DataFrame:
-    study = Study(spark, tables_dir)
-    table = study.feature_table(marketing)
+    table = Study(spark, tables_dir, keep=FEATURE_TABLES).feature_table(marketing)
     return StageStore.for_inputs(spark, tables_dir).save(table, f"modelling_table/{iteration}")
 
 
-def modelling_table_counts(spark: SparkSession, tables_dir: str, iteration: str = "counts") -> DataFrame:
+def modelling_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled modelling table with event counts by polarity and traffic channel per spine row.
 
-    The stored table (versioned by iteration id) also holds the profile and
-    sales features; ids other than the keys and dates are dropped.
+    The stored table also holds the profile and sales features; ids other than
+    the keys and dates are dropped.
     """
-    stored = _modelling_table(spark, tables_dir, "counts", iteration)
+    stored = Study(spark, tables_dir, keep=[*FEATURE_TABLES, "modelling_table_counts"]).feature_table("counts")
     return stored.select("account_id", "opportunity_id", "contact_id", "qo", *CHANNEL_CELLS)
 
 
@@ -84,12 +83,8 @@ def modelling_table_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five sales-touch counts per spine row before conversion, stored with the spine."""
-    study = Study(spark, tables_dir)
-    table = study.spine().join(study.sales_features(), ["opportunity_id", "contact_id"], "left")
-    stored = StageStore.for_inputs(spark, tables_dir).save(table, "spine_sales")
-    return stored.select("opportunity_id", "contact_id", "phonecall_completed", "email_completed", "hot", "warm",
-                         "cold")
+    """Five sales-touch counts per spine row before conversion, stored for the modelling tables."""
+    return Study(spark, tables_dir, keep=["sales_features"]).sales_features()
 
 
 def modelling_table_by_characteristic(spark: SparkSession, tables_dir: str,

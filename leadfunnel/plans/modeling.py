@@ -213,7 +213,7 @@ def compare_model_iterations(spark: SparkSession, tables_dir: str, trees: int =
     store = StageStore.for_inputs(spark, tables_dir)
     stored = store.save(ranked, "runs/variants/metrics")
     wide = stored.groupBy("model").pivot("metric", ["accuracy", "sens", "spec", "roc_auc"]).agg(F.first("estimate"))
-    csv_sink(wide, store.path("runs/variants/metrics_csv"))
+    csv_sink(wide, store.new_version("runs/variants/metrics_csv"))
     store.save(model_curves(preds), "runs/variants/curves")
     return stored.select("model", "metric", "estimate", "rank")
 

@@ -16,18 +16,16 @@ def load_sales_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Also stores how many input rows each validation rule drops.
     """
-    study = Study(spark, tables_dir)
-    store = StageStore.for_inputs(spark, tables_dir)
-    store.save(sales_activity_drop_counts(study.table("crm_activities"), study.cfg.activity_limit),
+    study = Study(spark, tables_dir, keep=["load_sales_activities"])
+    StageStore.for_inputs(spark, tables_dir).save(sales_activity_drop_counts(study.table("crm_activities"), study.cfg.activity_limit),
                "sales_activity_drops")
-    return store.save(study.sales_activities(), "sales_activities")
+    return study.sales_activities()
 
 
 def load_event_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event registrations that count as visits, up to the snapshot day."""
-    visits = Study(spark, tables_dir).event_visits().select(
+    return Study(spark, tables_dir, keep=["load_event_visits"]).event_visits().select(
         "activity_id", "contact_id", "priority", "subscription_status", "non_attendance_reason", "created_on")
-    return StageStore.for_inputs(spark, tables_dir).save(visits, "event_visits")
 
 
 def sales_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,49 +1,38 @@
 """Snapshot jobs: the version of each entity valid at the end of the snapshot period.
 
 Each job stores the full snapshot (all source columns) as a stage table for
-later jobs, and returns the columns the study reads.
+later jobs. Accounts are returned with all columns, contacts and opportunities
+with those that the study reads.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.stages import StageStore
 from .study import Study, StudyConfig
 
-ACCOUNT_COLUMNS = ("account_id", "account_name", "territory_name", "account_classification", "erp_system",
-                   "lead_source", "online_presence", "industry", "business_size", "email_address",
-                   "number_of_employees", "annual_revenue_usd", "status_code", "deleted_on")
 CONTACT_COLUMNS = ("contact_id", "account_id", "lead_id", "department", "seniority", "contact_erp_system",
                    "status_code", "deleted_on")
 OPPORTUNITY_COLUMNS = ("opportunity_id", "account_id", "state", "sales_process", "creation_source", "primary_bu",
                        "process_stage", "created_on", "deleted_on")
 
 
-def _stored(spark: SparkSession, tables_dir: str, name: str, df: DataFrame, cols) -> DataFrame:
-    stored = StageStore.for_inputs(spark, tables_dir).save(df, name)
-    return stored.select(*cols)
-
-
 def account_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts as they stood at the end of the snapshot period, one row per account."""
-    return _stored(spark, tables_dir, "account_snapshot", Study(spark, tables_dir).accounts(None), ACCOUNT_COLUMNS)
+    return Study(spark, tables_dir, keep=["account_snapshot"]).accounts(None)
 
 
 def contact_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contacts at the end of the snapshot period, account ids upper-cased, one row per contact."""
-    return _stored(spark, tables_dir, "contact_snapshot", Study(spark, tables_dir).contacts(None), CONTACT_COLUMNS)
+    return Study(spark, tables_dir, keep=["contact_snapshot"]).contacts(None).select(*CONTACT_COLUMNS)
 
 
 def opportunity_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opportunities at the end of the snapshot period, one row per opportunity."""
-    return _stored(spark, tables_dir, "opportunity_snapshot", Study(spark, tables_dir).opportunities(None),
-                   OPPORTUNITY_COLUMNS)
+    return Study(spark, tables_dir, keep=["opportunity_snapshot"]).opportunities(None).select(*OPPORTUNITY_COLUMNS)
 
 
 def eligible_opportunities(spark: SparkSession, tables_dir: str, deny_accounts: tuple[str, ...] = ()) -> DataFrame:
     """Snapshot opportunities that pass the business eligibility rules."""
     study = Study(spark, tables_dir, StudyConfig(deny_accounts=tuple(deny_accounts)))
     return study.eligible_opportunities().select("opportunity_id", "account_id", "created_on")
-
-

@@ -18,10 +18,9 @@ PROFILE_COLUMNS = ("opportunity_id", "contact_id", "territory", "classification"
 def build_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every active contact of an account paired with every eligible, in-cohort opportunity of that account.
 
-    Stored as the `spine` stage for the feature jobs; a rerun replaces it.
+    Stored for the feature jobs, which start from it while its inputs are unchanged.
     """
-    spine = Study(spark, tables_dir).spine()
-    return StageStore.for_inputs(spark, tables_dir).save(spine, "spine")
+    return Study(spark, tables_dir).spine()
 
 
 def bucket_breaks(spark: SparkSession) -> DataFrame:
@@ -37,11 +36,11 @@ def spine_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     The kept levels of the lumped columns and the bucket breaks are stored, so
     scoring maps new rows exactly as training did.
     """
-    study = Study(spark, tables_dir)
+    study = Study(spark, tables_dir, keep=["spine_profile"])
     store = StageStore.for_inputs(spark, tables_dir)
-    levels = store.save(study.kept_levels(), "profile_levels")
+    store.save(study.kept_levels(), "profile_levels")
     store.save(bucket_breaks(spark), "profile_breaks")
-    return study.profile(levels).select(*PROFILE_COLUMNS)
+    return study.profile().select(*PROFILE_COLUMNS)
 
 
 def lump_rare_levels(spark: SparkSession, tables_dir: str, min_count: int = presets.RARE_MIN_CONTACTS) -> DataFrame:

@@ -6,4 +6,4 @@ acc_v AS (
     FROM (SELECT DISTINCT * FROM crm_accounts WHERE valid_from < TIMESTAMP '2021-04-01 00:00:00' AND (valid_to IS NULL OR valid_to >= TIMESTAMP '2021-04-01 00:00:00'))
   ) WHERE rn = 1
 )
-SELECT account_id, account_name, territory_name, account_classification, erp_system, lead_source, online_presence, industry, business_size, email_address, number_of_employees, annual_revenue_usd, status_code, deleted_on FROM acc_v
+SELECT * FROM acc_v

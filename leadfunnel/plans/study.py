@@ -3,8 +3,12 @@
 `Study` builds every intermediate table of the lead-scoring study as a
 DataFrame plan: entity versions, the spine (opportunity x contact), profile
 features, sales-touch counts, enriched marketing events and the modelling
-tables. Nothing runs until an action; each table is built once per `Study`
-and reused by the tables that depend on it, so Catalyst sees one plan per job.
+tables. Each table is built once per `Study` and reused by the tables that
+depend on it.
+
+Jobs store some of these tables (`RECIPES`) with a signature of all they depend
+on: source tables, settings, and the code of the rules. Later jobs start from a
+stored table as long as its signature holds.
 
 Two modes share the same code: the training snapshot (versions valid at the
 end of the snapshot period, PSL-date cohort, activities up to the snapshot
@@ -16,18 +20,23 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import hashlib
+import inspect
+import sys
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import presets
 from ..functions import rules, scalars, text, timing
-from ..operators import filters, joins, lumping, reshape, temporal
+from ..operators import aggregates, filters, joins, lumping, reshape, temporal
 from ..operators.aggregates import strict_max, weighted_strict_mean
-from ..sources.stages import ensure_checkpoint_dir
-from ..sources.tables import read_table
+from ..sources import schemas
+from ..sources.stages import StageStore
+from ..sources.tables import input_signature, read_table
 
 SALES_FEATURES = ("phonecall_completed", "email_completed", "hot", "warm", "cold")
 RECENCY_CELLS = tuple(f"{p}_{r}" for _, p in presets.POLARITY_PREFIX for r in presets.RECENCY_LEVELS)
@@ -59,7 +68,6 @@ class StudyConfig:
     """Dates, rules and thresholds of one run of the study."""
 
     current: bool = False
-    materialize: bool = True
     snapshot_end: dt.datetime = presets.SNAPSHOT_END
     cohort_psl_after: dt.datetime = presets.COHORT_PSL_AFTER
     cohort_created_after: dt.datetime = presets.NEW_COHORT_CREATED_AFTER
@@ -67,6 +75,8 @@ class StudyConfig:
     denied_types: tuple[int, ...] = presets.DENIED_ACTIVITY_TYPES
     rare_min_contacts: int = presets.RARE_MIN_CONTACTS
     allow_last_param: bool = False
+    # Parts into which the feature tables are divided; a part should fit into a task's memory.
+    buckets: int = 32
 
     @property
     def activity_limit(self):
@@ -76,17 +86,63 @@ class StudyConfig:
 
 SCORING = StudyConfig(current=True)
 
+
+@dataclasses.dataclass(frozen=True)
+class Recipe:
+    """What a stored table is made from: source tables, other stored tables and settings."""
+
+    sources: tuple[str, ...] = ()
+    tables: tuple[str, ...] = ()
+    settings: tuple[str, ...] = ()
+
+
+FEATURE_KEYS = ("opportunity_id", "contact_id")
+# In the order in which they can be built.
+RECIPES = {
+    "account_snapshot": Recipe(("crm_accounts",), settings=("current", "snapshot_end")),
+    "contact_snapshot": Recipe(("crm_contacts",), settings=("current", "snapshot_end")),
+    "opportunity_snapshot": Recipe(("crm_opportunities",), settings=("current", "snapshot_end")),
+    "load_sales_activities": Recipe(("crm_activities",), settings=("current", "snapshot_end")),
+    "load_event_visits": Recipe(("event_visits",), settings=("current", "snapshot_end")),
+    "load_marketing_events": Recipe(("mkt_activities", "activity_types"), settings=("denied_types",)),
+    "build_spine": Recipe(("stage_dates",), ("contact_snapshot", "opportunity_snapshot"),
+                          ("deny_accounts", "cohort_psl_after", "cohort_created_after")),
+    "spine_profile": Recipe((), ("build_spine", "account_snapshot"), ("rare_min_contacts", "buckets")),
+    "sales_features": Recipe((), ("build_spine", "load_sales_activities", "load_event_visits"), ("buckets",)),
+    "classified_events": Recipe(("mkt_attributes",), ("load_marketing_events",), ("allow_last_param",)),
+    "enrich_events": Recipe((), ("build_spine", "classified_events")),
+    "marketing_counts": Recipe((), ("enrich_events",), ("buckets",)),
+    "modelling_table_counts": Recipe((), ("spine_profile", "sales_features", "marketing_counts")),
+}
+# These are joined with each other, so they are divided alike.
+FEATURE_TABLES = ("spine_profile", "sales_features", "marketing_counts")
+# Every job that builds these stores them, since several later tables start from them.
+SHARED_TABLES = ("build_spine", "classified_events")
+
+
+@cache
+def _code_signature() -> str:
+    """Digest of the modules that decide what the stored tables hold."""
+    modules = (presets, rules, scalars, text, timing, aggregates, filters, joins, lumping, reshape, temporal, schemas,
+               sys.modules[__name__])
+    return hashlib.sha1("".join(inspect.getsource(m) for m in modules).encode()).hexdigest()
+
+
 class Study:
-    """Lazily built tables of one run of the study over one set of source tables.
+    """The tables of one run of the study over one set of source tables.
 
-    Tables are built once per object, from the inputs as they are then.
+    Tables are built once per object, from the inputs as they are then. The
+    tables named in `keep` are stored for later jobs, each with the tables it
+    is made from if these are in `keep` too.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, config: StudyConfig = StudyConfig()):
+    def __init__(self, spark: SparkSession, tables_dir: str, config: StudyConfig = StudyConfig(), keep: Sequence[str] = ()):
         self.spark = spark
         self.tables_dir = tables_dir
         self.cfg = config
+        self.keep = {*SHARED_TABLES, *keep}
         self._memo, self._lock = {}, threading.RLock()
+        self._store = StageStore.for_inputs(spark, tables_dir)
 
     def _once(self, name, build):
         with self._lock:
@@ -97,17 +153,44 @@ class Study:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
-    def _cut(self, df: DataFrame) -> DataFrame:
-        """Compute a table used by several branches once, and cut its lineage.
+    # ---- stored tables -----------------------------------------------------
 
-        The result is checkpointed to the session's checkpoint folder, so later
-        branches read it instead of recomputing it, and a lost executor does not
-        force recomputation from the sources.
-        """
-        if not self.cfg.materialize:
-            return df
-        ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+    def _settings(self, name: str) -> dict[str, str]:
+        """The settings that a stored table depends on, also through other tables."""
+        recipe = RECIPES[name]
+        found = {s: repr(getattr(self.cfg, s)) for s in recipe.settings}
+        for other in recipe.tables:
+            found |= self._settings(other)
+        return found
+
+    def signature(self, name: str) -> str:
+        """Changes whenever something changes that a stored table depends on."""
+        def build():
+            recipe = RECIPES[name]
+            parts = [_code_signature(), repr(sorted(self._settings(name).items())), *map(self.signature, recipe.tables)]
+            parts += [self._once(f"input {t}", lambda t=t: input_signature(self.spark, self.tables_dir, [t])) for t in recipe.sources]
+            return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:20]
+        return self._once(f"signature {name}", build)
+
+    def _place(self, name: str) -> str:
+        """Where a table is stored: runs with other settings have their own place."""
+        settings = repr(sorted(self._settings(name).items()))
+        return f"study/{name}-{hashlib.sha1(settings.encode()).hexdigest()[:8]}"
+
+    def is_stored(self, name: str) -> bool:
+        """Whether a stored table is there and still valid."""
+        return self._once(f"stored {name}", lambda: self._store.is_current(self._place(name), self.signature(name)))
+
+    def _stored(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+        """Read a stored table if it is still valid; else build it, and store it if it is to be kept."""
+        def get():
+            layout = {"bucket_by": FEATURE_KEYS, "buckets": self.cfg.buckets} if name in FEATURE_TABLES else {}
+            if self.is_stored(name):
+                return self._store.load(self._place(name), **layout)
+            if name not in self.keep:
+                return build()
+            return self._store.save(build(), self._place(name), partition_by, self.signature(name), **layout)
+        return self._once(name, get)
 
     # ---- entity versions -------------------------------------------------
 
@@ -121,18 +204,28 @@ class Study:
             picked = temporal.snapshot_as_of(history, key, self.cfg.snapshot_end)
         return picked.drop("valid_from", "valid_to")
 
+    def _snapshot(self, name: str, table: str, key: str, cols: Sequence[str] | None) -> DataFrame:
+        """All columns of the stored snapshot, or only `cols` if there is none."""
+        def build(cols=cols):
+            picked = self._versions(table, key, cols)
+            # GUID case carries no meaning.
+            return picked.withColumn("account_id", text.normalize_id(F.col("account_id"))) if name == "contact_snapshot" else picked
+
+        if cols is None or self.is_stored(name) or name in self.keep:
+            whole = self._stored(name, lambda: build(None))
+            return whole if cols is None else whole.select(*dict.fromkeys([key, *cols]))
+        return self._once(f"{name} columns", build)
+
     def accounts(self, cols: Sequence[str] | None = ACCOUNT_INPUTS) -> DataFrame:
         """One version per account, columns unchanged (only `cols` unless None)."""
-        return self._once(f"accounts{cols is None}", lambda: self._versions("crm_accounts", "account_id", cols))
+        return self._snapshot("account_snapshot", "crm_accounts", "account_id", cols)
 
     def contacts(self, cols: Sequence[str] | None = CONTACT_INPUTS) -> DataFrame:
-        """One version per contact; the account id is upper-cased, since GUID case carries no meaning."""
-        return self._once(f"contacts{cols is None}", lambda: self._versions("crm_contacts", "contact_id", cols)
-                          .withColumn("account_id", text.normalize_id(F.col("account_id"))))
+        """One version per contact; the account id is upper-cased."""
+        return self._snapshot("contact_snapshot", "crm_contacts", "contact_id", cols)
 
     def opportunities(self, cols: Sequence[str] | None = OPPORTUNITY_INPUTS) -> DataFrame:
-        return self._once(f"opportunities{cols is None}",
-                          lambda: self._versions("crm_opportunities", "opportunity_id", cols))
+        return self._snapshot("opportunity_snapshot", "crm_opportunities", "opportunity_id", cols)
 
     def eligible_opportunities(self) -> DataFrame:
         return self._once("eligible", lambda: filters.eligible_opportunities(
@@ -158,8 +251,8 @@ class Study:
             people = filters.active_contacts(self.contacts()).where(F.col("account_id").isNotNull()).select(
                 "contact_id", "account_id", "lead_id", "department", "seniority", "contact_erp_system")
             spine = opps.join(people, "account_id", "inner")
-            return self._cut(spine.withColumn("qo", scalars.presence_flag(F.col("qo_date"))))
-        return self._once("spine_wide", build)
+            return spine.withColumn("qo", scalars.presence_flag(F.col("qo_date")))
+        return self._stored("build_spine", build)
 
     def spine(self) -> DataFrame:
         """Every active contact of an account paired with every eligible, in-cohort opportunity of it."""
@@ -218,7 +311,7 @@ class Study:
         """
         if levels is not None:
             return lumping.apply_rare_levels(self.profile_unlumped(), levels, LUMPED_COLUMNS)
-        return self._once("profile", lambda: lumping.apply_rare_levels(
+        return self._stored("spine_profile", lambda: lumping.apply_rare_levels(
             self.profile_unlumped(), self.kept_levels(), LUMPED_COLUMNS))
 
     # ---- sales activities and visits ------------------------------------------
@@ -231,7 +324,7 @@ class Study:
                 "call_duration", "created_on")
             kept = filters.filter_sales_activities(acts, self.cfg.activity_limit)
             return kept.drop("status_name").distinct()
-        return self._once("sales_activities", build)
+        return self._stored("load_sales_activities", build)
 
     def event_visits(self) -> DataFrame:
         """Event registrations that count as visits, de-duplicated."""
@@ -240,7 +333,7 @@ class Study:
                 "activity_id", "contact_id", "priority", "subscription_status", "non_attendance_reason",
                 "created_on", "deleted_on")
             return filters.filter_event_visits(visits, self.cfg.activity_limit).drop("deleted_on").distinct()
-        return self._once("event_visits", build)
+        return self._stored("load_event_visits", build)
 
     def _entity_cutoffs(self) -> DataFrame:
         """Spine rows keyed by each of their opportunity, contact and account ids, with the cutoff."""
@@ -301,12 +394,15 @@ class Study:
                 any_touch = any_touch | (expr > 0)
             return rows.select("opportunity_id", "contact_id", *[
                 F.when(any_touch, expr).cast("bigint").alias(name) for name, expr in totals.items()])
-        return self._once("sales_features", build)
+        return self._stored("sales_features", build)
 
     # ---- marketing events ------------------------------------------------------
 
     def marketing_events(self) -> DataFrame:
-        """De-duplicated marketing events of kept activity types, with the type name."""
+        """De-duplicated marketing events of kept activity types, with the type name.
+
+        They are stored by month, so that reads of a period skip the other files.
+        """
         def build():
             ev = self.table("mkt_activities").select(
                 "id", "lead_id", "activity_type_id", "primary_attribute_value", "activity_date")
@@ -314,8 +410,9 @@ class Study:
             types = self.table("activity_types").select("activity_type_id", F.col("name").alias("type_name"))
             # The type lookup is a fixed, small table.
             return ev.join(F.broadcast(types), "activity_type_id", "left").select(
-                "id", "lead_id", "activity_type_id", "type_name", "primary_attribute_value", "activity_date")
-        return self._once("marketing_events", build)
+                "id", "lead_id", "activity_type_id", "type_name", "primary_attribute_value", "activity_date",
+                F.date_format("activity_date", "yyyy-MM").alias("activity_month")).hint("rebalance", "activity_month")
+        return self._stored("load_marketing_events", build, ["activity_month"]).drop("activity_month")
 
     def attributes(self) -> DataFrame:
         """One row per event with one column per declared attribute name."""
@@ -353,9 +450,10 @@ class Study:
             ch = self.event_channels().select(F.col("activity_id").alias("id"), "webpage_url", "source_medium",
                                               "channel", "topic")
             joined = ev.join(ch, "id", "left")
-            return self._cut(joined.withColumn("content_type", rules.classify_content(
-                {"url": F.col("webpage_url"), "asset": F.col("primary_attribute_value")})))
-        return self._once("classified_events", build)
+            return joined.withColumn("content_type", rules.classify_content(
+                {"url": F.col("webpage_url"), "asset": F.col("primary_attribute_value")})).drop(
+                "webpage_url", "primary_attribute_value")
+        return self._stored("classified_events", build)
 
     def enriched_events(self) -> DataFrame:
         """Each kept event paired with each opportunity of its lead, up to conversion.
@@ -369,12 +467,12 @@ class Study:
             ev = self.classified_events()
             pairs = self.lead_pairs().join(_last_dates(ev, ["lead_id"]), "lead_id", "left")
             pairs = joins.cutoff_join(ev, pairs, "lead_id", "activity_date", "qo_date", "id")
-            last = F.col("_last_dates")[F.col("activity_type_id")]
+            last = F.col("_last_dates")[_type_key()]
             days = timing.recency_days(F.col("activity_date"), F.col("qo_date"), last)
             return pairs.withColumn("recency_days", days).drop("_last_dates").withColumn(
                 "recency", timing.recency_bucket(F.col("recency_days"))).withColumn(
                 "polarity", scalars.polarity(F.col("activity_type_id")))
-        return self._once("enriched_events", build)
+        return self._stored("enrich_events", build)
 
     # ---- feature tables -------------------------------------------------------
 
@@ -399,7 +497,7 @@ class Study:
                                            "polarity", F.col("recency").alias("_before"))
         keys = ["lead_id", "opportunity_id"]
         dated = joins.spread_join(ev, _last_dates(ev, keys), keys, "id")
-        days = timing.fractional_days(F.col("activity_date"), F.col("_last_dates")[F.col("activity_type_id")])
+        days = timing.fractional_days(F.col("activity_date"), F.col("_last_dates")[_type_key()])
         cells = reshape.level_cells([("polarity", list(presets.POLARITY_PREFIX)),
                                      ("recency", [(r, r) for r in presets.RECENCY_LEVELS])])
         cells.append(("moved", ~F.col("recency").eqNullSafe(F.col("_before"))))
@@ -439,7 +537,7 @@ class Study:
             rows = self.spine().select("account_id", "opportunity_id", "contact_id", "lead_id", "qo")
             out = rows.join(self.channel_counts(), ["lead_id", "opportunity_id"], "left")
             return out.select("account_id", "opportunity_id", "contact_id", "qo", *CHANNEL_CELLS)
-        return self._once("marketing_counts", build)
+        return self._stored("marketing_counts", build)
 
     def marketing_flags(self) -> DataFrame:
         m = self.marketing_counts()
@@ -467,6 +565,11 @@ class Study:
         `marketing` is `counts`, `binary`, `any_activity`, `characteristics` or
         `none` (profile and sales features only).
         """
+        if marketing == "counts" and levels is None:
+            return self._stored("modelling_table_counts", lambda: self._features(marketing, levels))
+        return self._features(marketing, levels)
+
+    def _features(self, marketing: str, levels: DataFrame | None) -> DataFrame:
         prof = self.profile(levels).select("opportunity_id", "contact_id", "account_id", "qo",
                                            *[c for c in PROFILE_FEATURES])
         sales = self.sales_features()
@@ -486,8 +589,12 @@ class Study:
         return table.join(mk, ["opportunity_id", "contact_id"], "left")
 
 
+def _type_key() -> Column:
+    """The activity type as a map key; events without a type share one."""
+    return F.coalesce("activity_type_id", F.lit(-1))
+
+
 def _last_dates(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key a map from activity type to the date of its latest event, NULL if one of them is undated."""
-    per_type = events.groupBy(*keys, "activity_type_id").agg(strict_max(F.col("activity_date")).alias("_last"))
-    return per_type.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("activity_type_id", "_last"))).alias("_last_dates"))
+    per_type = events.groupBy(*keys, _type_key().alias("_type")).agg(strict_max(F.col("activity_date")).alias("_last"))
+    return per_type.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_type", "_last"))).alias("_last_dates"))

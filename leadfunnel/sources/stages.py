@@ -5,6 +5,10 @@ of recomputing, and so that a lost executor never forces a long recomputation:
 reading a stored table cuts the lineage. Stages live under one root folder,
 taken from the session (`leadfunnel.stage.dir`, else `spark.checkpoint.dir`),
 in a namespace per input location, so runs on different inputs never mix.
+
+Every write of a stage makes a new version in a folder of its own. The newest
+complete version counts, so a failed write changes nothing, and tables that are
+being read keep their files. Old versions stay until you remove them.
 """
 
 from __future__ import annotations
@@ -12,11 +16,15 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-from collections.abc import Callable
+import time
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 STAGE_DIR_CONF = "leadfunnel.stage.dir"
+VERSION = "version-"
+COMPLETE = "_SUCCESS"
 
 
 def stage_root(spark: SparkSession) -> str:
@@ -48,7 +56,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 class StageStore:
-    """Named Parquet stages under `<root>/leadfunnel/<namespace>/`."""
+    """Named, versioned Parquet stages under `<root>/leadfunnel/<namespace>/<name>/`.
+
+    A version may carry a signature: a text that says what it was made from.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, root: str | None = None):
         self.spark = spark
@@ -65,28 +76,77 @@ class StageStore:
     def path(self, name: str) -> str:
         return _join(self.base, name)
 
-    def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write a stage (replacing an earlier version of it) and return it read back."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.load(name)
-
-    def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def _at(self, path: str):
+        """A path as the session's file system sees it, and that file system."""
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def new_version(self, name: str, signature: str = "") -> str:
+        """A folder for the next version of a stage. Spark marks it as complete when it has written a table there."""
+        return _join(self.path(name), f"{VERSION}{time.time_ns():020d}-{signature or uuid.uuid4().hex}")
+
+    def complete(self, version: str) -> None:
+        """Mark a version that is made up of several tables as complete."""
+        marker, fs = self._at(_join(version, COMPLETE))
+        fs.create(marker, False).close()
+
+    def current(self, name: str) -> str | None:
+        """The folder of the newest complete version, or None."""
+        folder, fs = self._at(self.path(name))
+        if not fs.exists(folder):
+            return None
+        found = sorted((str(f.getPath().getName()) for f in fs.listStatus(folder)), reverse=True)
+        versions = (_join(self.path(name), v) for v in found if v.startswith(VERSION))
+        return next((v for v in versions if fs.exists(self._at(_join(v, COMPLETE))[0])), None)
+
+    def save(self, df: DataFrame, name: str, partition_by: Sequence[str] = (), signature: str = "",
+             bucket_by: Sequence[str] = (), buckets: int = 1) -> DataFrame:
+        """Write a new version of a stage and return it read back.
+
+        With `bucket_by`, rows are divided by these columns once and for all:
+        joins and groups on them then need no shuffle.
+        """
+        version = self.new_version(name, signature)
+        if bucket_by:
+            df = df.repartition(buckets, *bucket_by)
+            writer = df.write.bucketBy(buckets, *bucket_by).sortBy(*bucket_by).format("parquet").option("path", version)
+            writer.saveAsTable(_table_name(version))
+            return self.spark.table(_table_name(version))
+        df.write.partitionBy(*partition_by).parquet(version)
+        return self.spark.read.parquet(version)
+
+    def load(self, name: str, bucket_by: Sequence[str] = (), buckets: int = 1) -> DataFrame:
+        """The current version of a stage; `bucket_by` and `buckets` as it was saved."""
+        version = self.current(name)
+        if version is None:
+            raise FileNotFoundError(f"no complete version of {self.path(name)}")
+        if not bucket_by:
+            return self.spark.read.parquet(version)
+        table = _table_name(version)
+        if not self.spark.catalog.tableExists(table):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.read.parquet(version).schema)
+            keys = ", ".join(bucket_by)
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) "
+                           f"INTO {buckets} BUCKETS LOCATION '{version}'")
+        return self.spark.table(table)
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name), "_SUCCESS"))
-
-    def load_or_compute(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """Reuse a stored stage if present, else compute and store it."""
-        if self.exists(name):
-            return self.load(name)
-        return self.save(compute(), name)
+        return self.current(name) is not None
+
+    def is_current(self, name: str, signature: str) -> bool:
+        """Whether the current version was made from what `signature` says."""
+        version = self.current(name)
+        return version is not None and version.endswith(f"-{signature}")
+
+    def load_or_compute(self, name: str, compute: Callable[[], DataFrame], signature: str = "", **layout) -> DataFrame:
+        """Reuse a stored stage if it has this signature (any, if none is given), else compute and store it."""
+        if self.is_current(name, signature) if signature else self.exists(name):
+            return self.load(name, **layout)
+        return self.save(compute(), name, signature=signature, **layout)
+
+
+def _table_name(version: str) -> str:
+    return f"leadfunnel_{hashlib.sha1(version.encode()).hexdigest()}"
 
 
 def _join(*parts: str) -> str:

@@ -8,6 +8,7 @@ columns and pushes filters into the scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,8 +39,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def input_signature(spark: SparkSession, root: str) -> str:
-    """Size, file count and modification time of each declared table under `root`.
+def input_signature(spark: SparkSession, root: str, names: Iterable[str] = tuple(SCHEMAS)) -> str:
+    """Size, file count and modification time of the named tables (all declared ones) under `root`.
 
     Any rewrite, added or removed file changes it, so it tells whether something
     built from an earlier read of the inputs is still current. Only file system
@@ -48,7 +49,7 @@ def input_signature(spark: SparkSession, root: str) -> str:
     jvm = spark.sparkContext._jvm
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
     signature = []
-    for name in sorted(SCHEMAS):
+    for name in sorted(names):
         path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
         fs = path.getFileSystem(hadoop_conf)
         if fs.exists(path):

@@ -37,7 +37,7 @@ def test_reloaded_model_scores_the_same(spark, tables):
     spec = M.ModelSpec(trees=TREES)
     trained = M.load_or_fit(spark, tables, "counts", spec)
     store = StageStore.for_inputs(spark, tables)
-    reloaded = PipelineModel.load(store.path(f"models/counts-{spec.tag()}/pipeline"))
+    reloaded = PipelineModel.load(f"{store.current(f'models/counts-{spec.tag()}')}/pipeline")
     rows = M.training_rows(spark, tables, "counts", spec)
     a = trained.score(rows).select("opportunity_id", "contact_id", "pred_1")
     b = M.positive_probability(reloaded.transform(rows)).select("opportunity_id", "contact_id",
@@ -123,7 +123,7 @@ def test_compare_model_iterations_ranks_and_csv(spark, tables):
         greater = [o for o in rows if o.metric == r.metric and o.estimate > r.estimate]
         assert r.rank == 1 + len(greater)
     csv = spark.read.option("header", True).csv(
-        StageStore.for_inputs(spark, tables).path("runs/variants/metrics_csv"))
+        StageStore.for_inputs(spark, tables).current("runs/variants/metrics_csv"))
     assert csv.columns == ["model", "accuracy", "sens", "spec", "roc_auc"] and csv.count() == 4
 
 
