@@ -9,7 +9,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark.errors import UnsupportedOperationException
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,12 +20,15 @@ from pyspark.sql import functions as F
 from .. import presets
 from ..functions.scalars import round_score
 from ..ml import modeling as M
+from ..ml import trees as T
 from ..operators import evaluation, ordered, reshape
-from ..sources.external import csv_sink
+from ..sources.external import csv_scan, csv_sink
 from ..sources.stages import StageStore
 from .study import SCORING, Study
 
 VARIANTS = (("counts", "counts"), ("binary", "binary"), ("any_activity", "any_activity"), ("base", "none"))
+VARIANT_METRICS = "runs/variants/metrics"
+MANIFEST = "number int, model string"
 # Model fits submitted at once; each fit runs many small jobs, so a few share the cluster well.
 PARALLEL_FITS = 4
 
@@ -49,6 +55,20 @@ def train_conversion_model(spark: SparkSession, tables_dir: str, trees: int = pr
     return preds
 
 
+def train_with_early_stopping(spark: SparkSession, tables_dir: str, patience: int = presets.STOP_AFTER,
+                              max_trees: int = presets.DEFAULT_TREES, iteration: str = "early_stopping") -> DataFrame:
+    """Fit the conversion model until more trees stop helping on held-out accounts, and report the loss after each tree.
+
+    `kept` marks the number of trees that the stored model has. Its test
+    predictions and metrics are stored under the iteration id.
+    """
+    trained, losses = M.fit_until_no_better(spark, tables_dir, f"runs/{iteration}/model", patience, max_trees)
+    store = StageStore.for_inputs(spark, tables_dir)
+    preds = store.save(M.test_predictions(spark, tables_dir, trained), f"runs/{iteration}/test_predictions")
+    store.save(_metrics(preds), f"runs/{iteration}/test_metrics")
+    return losses.orderBy("trees")
+
+
 def feature_importance(spark: SparkSession, tables_dir: str, trees: int = presets.DEFAULT_TREES,
                        top: int = presets.IMPORTANCE_TOP) -> DataFrame:
     """Each encoded feature's share of the model's split gain, ranked, with the top ten flagged."""
@@ -64,33 +84,28 @@ def feature_importance(spark: SparkSession, tables_dir: str, trees: int = preset
     return ranked.withColumn("top10", F.col("rank") <= F.lit(top))
 
 
-def _numeric_grid(train: DataFrame, numeric, points: int) -> list[tuple[str, float]]:
-    aggs = []
-    for c in numeric:
-        aggs += [F.count_distinct(c).alias(f"{c}__n"), F.max(F.col(c).isNull().cast("int")).alias(f"{c}__null"),
-                 F.min(c).cast("double").alias(f"{c}__min"), F.max(c).cast("double").alias(f"{c}__max")]
-    stats = train.agg(*aggs).first()
+def _numeric_grid(train: DataFrame, numeric, points: int) -> list[tuple[str, list[float]]]:
+    """Values to try per numeric column: 0 and 1 if it has only two values (NULL is one), else evenly spaced ones."""
+    ends = train.agg(*[f(F.col(c).cast("double")).alias(f"{name}_{c}") for c in numeric
+                       for name, f in (("lo", F.min), ("hi", F.max))],
+                     *[F.bool_or(F.col(c).isNull()).alias(f"null_{c}") for c in numeric]).first()
+    spans = {c: (ends[f"lo_{c}"], ends[f"hi_{c}"]) for c in numeric if ends[f"lo_{c}"] is not None}
+    inner = train.agg(*[F.coalesce(F.bool_or((F.col(c) > lo) & (F.col(c) < hi)), F.lit(False)).alias(c)
+                        for c, (lo, hi) in spans.items()]).first() if spans else {}
     grid = []
-    for c in numeric:
-        distinct = (stats[f"{c}__n"] or 0) + (stats[f"{c}__null"] or 0)
-        lo, hi = stats[f"{c}__min"], stats[f"{c}__max"]
-        if distinct == 2:
-            values = [0.0, 1.0]
-        elif lo is None:
-            values = []
-        else:
-            values = sorted({float(v) for v in np.linspace(lo, hi, points)})
-        grid += [(c, v) for v in values]
+    for c, (lo, hi) in spans.items():
+        two = not inner[c] and (lo != hi) != ends[f"null_{c}"]
+        grid.append((c, [0.0, 1.0] if two else sorted({float(v) for v in np.linspace(lo, hi, points)})))
     return grid
 
 
-def _forced(train: DataFrame, grid, cols, value_type: str) -> DataFrame:
-    """Every training row once per (feature, value) of the grid, with that feature forced to the value."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("f"), F.lit(v).cast(value_type).alias("v"))
-                                for f, v in grid])).alias("_g")
-    expanded = train.select("*", pairs).select("*", F.col("_g.f").alias("_feature"), F.col("_g.v").alias("_value"))
-    return expanded.withColumns({c: F.when(F.col("_feature") == F.lit(c), F.col("_value"))
-                                 .otherwise(F.col(c).cast(value_type)) for c in cols})
+def _forced_predictions(spark: SparkSession, trained: M.TrainedModel, train: DataFrame,
+                        groups: list[tuple[list[int], np.ndarray]], summed: bool) -> DataFrame:
+    """Predictions over the training rows with each group of encoded features forced to each of its choices."""
+    *steps, gbt = trained.model.stages
+    shared = spark.sparkContext.broadcast(T.to_payload(M.load_ensemble(spark, gbt)))
+    encoded = PipelineModel(stages=steps).transform(train).select(vector_to_array("features").alias("features"))
+    return encoded.mapInPandas(T.dependence_batches(shared, groups, summed), "feature int, choice int, pred_1 double, rows long")
 
 
 def partial_dependence_numeric(spark: SparkSession, tables_dir: str, trees: int = presets.DEFAULT_TREES,
@@ -102,16 +117,20 @@ def partial_dependence_numeric(spark: SparkSession, tables_dir: str, trees: int
     spec = M.ModelSpec(trees=trees)
     trained = M.load_or_fit(spark, tables_dir, "counts", spec)
     train = M.training_rows(spark, tables_dir, "counts", spec)
-    grid = _numeric_grid(train, trained.numeric, points)
-    scored = trained.score(_forced(train, grid, trained.numeric, "double"))
-    means = scored.groupBy(F.col("_feature").alias("feature"), F.col("_value").alias("value")).agg(
-        F.avg("pred_1").alias("mean_pred"))
+    grid, names = _numeric_grid(train, trained.numeric, points), trained.names(train)
+    groups = [([names.index(c)], np.array(values)[:, None]) for c, values in grid]
+    sums = _forced_predictions(spark, trained, train, groups, summed=True).groupBy("feature", "choice").agg(
+        (F.sum("pred_1") / F.sum("rows")).alias("mean_pred"))
+    lookup = spark.createDataFrame([(i, k, c, v) for i, (c, values) in enumerate(grid) for k, v in enumerate(values)],
+                                   "feature int, choice int, name string, value double")
+    means = sums.join(F.broadcast(lookup), ["feature", "choice"]).select(F.col("name").alias("feature"), "value", "mean_pred")
     overall = means.groupBy("feature").agg(F.avg("mean_pred").alias("mean_pred")).select(
         "feature", F.lit(None).cast("double").alias("value"), "mean_pred")
     return means.unionByName(overall)
 
 
-NULL_LEVEL = "\u0000"
+# The encoder's name for missing and unseen levels.
+UNKNOWN = "__unknown"
 
 
 def partial_dependence_categorical(spark: SparkSession, tables_dir: str,
@@ -123,18 +142,22 @@ def partial_dependence_categorical(spark: SparkSession, tables_dir: str,
     levels = train.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("f"), F.col(c).cast("string").alias("v")) for c in trained.categorical])).alias("_l")
     ).select("_l.f", "_l.v").distinct().collect()
-    grid = sorted(((r.f, r.v) for r in levels), key=lambda t: (t[0], t[1] is None, t[1] or ""))
-    scored = trained.score(_forced(train, grid, trained.categorical, "string"))
-    keyed = scored.select(F.col("_feature").alias("feature"),
-                          F.coalesce(F.col("_value"), F.lit(NULL_LEVEL)).alias("_level"), "pred_1")
-    q = ordered.exact_quantiles(keyed, "pred_1", [0.25, 0.5, 0.75], by=["feature", "_level"])
-    quart = q.groupBy("feature", "_level").agg(*[
-        F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n) for p, n in ((0.25, "q25"), (0.5, "q50"),
-                                                                                (0.75, "q75"))])
-    means = keyed.groupBy("feature", "_level").agg(F.avg("pred_1").alias("mean_pred"))
-    out = means.join(quart, ["feature", "_level"], "inner")
-    return out.select("feature", F.when(F.col("_level") != F.lit(NULL_LEVEL), F.col("_level")).alias("level"),
-                      "mean_pred", "q25", "q50", "q75")
+    names, groups, labels = trained.names(train), [], []
+    for i, c in enumerate(trained.categorical):
+        slots = [k for k, name in enumerate(names) if name.startswith(f"{c}=")]
+        seen = sorted((r.v for r in levels if r.f == c), key=lambda v: (v is None, v or ""))
+        places = [slots.index(names.index(f"{c}={UNKNOWN if v is None else v}")) for v in seen]
+        groups.append((slots, np.eye(len(slots))[places]))
+        labels += [(i, k, c, v) for k, v in enumerate(seen)]
+    preds = _forced_predictions(spark, trained, train, groups, summed=False)
+    key = ["feature", "choice"]
+    q = ordered.exact_quantiles(preds, "pred_1", [0.25, 0.5, 0.75], by=key)
+    quart = q.groupBy(*key).agg(*[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n)
+                                  for p, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
+    means = preds.groupBy(*key).agg(F.avg("pred_1").alias("mean_pred"))
+    lookup = spark.createDataFrame(labels, "feature int, choice int, name string, level string")
+    return means.join(quart, key).join(F.broadcast(lookup), key).select(
+        F.col("name").alias("feature"), "level", "mean_pred", "q25", "q50", "q75")
 
 
 def _new_cohort_scores(study: Study, trained: M.TrainedModel) -> DataFrame:
@@ -204,18 +227,30 @@ def compare_model_iterations(spark: SparkSession, tables_dir: str, trees: int =
                              parallel_fits: int = PARALLEL_FITS) -> DataFrame:
     """Test metrics of the model variants, ranked per metric (ties share the lower rank).
 
-    The model-by-metric table is also written as CSV with a header.
+    The metrics are stored by model, with a manifest of the models and the
+    model-by-metric table as CSV.
     """
     preds = variant_predictions(spark, tables_dir, trees, parallel_fits)
-    metrics = _metrics(preds, ["model"])
-    ranked = metrics.withColumn("rank", F.rank().over(Window.partitionBy("metric").orderBy(F.desc("estimate")))
-                                .cast("int"))
     store = StageStore.for_inputs(spark, tables_dir)
-    stored = store.save(ranked, "runs/variants/metrics")
+    stored = store.save(_metrics(preds, ["model"]), VARIANT_METRICS, partition_by=["model"])
+    manifest = store.new_version("runs/variants/manifest")
+    csv_sink(spark.createDataFrame([(i, name) for i, (name, _) in enumerate(VARIANTS, 1)], MANIFEST).coalesce(1), manifest)
     wide = stored.groupBy("model").pivot("metric", ["accuracy", "sens", "spec", "roc_auc"]).agg(F.first("estimate"))
     csv_sink(wide, store.new_version("runs/variants/metrics_csv"))
     store.save(model_curves(preds), "runs/variants/curves")
-    return stored.select("model", "metric", "estimate", "rank")
+    return compare_listed_models(spark, tables_dir, manifest)
+
+
+def compare_listed_models(spark: SparkSession, tables_dir: str, manifest: str) -> DataFrame:
+    """Rank the models that a manifest lists by their stored test metrics; only their metrics are read.
+
+    The manifest is a CSV file with a header and the columns number and model;
+    rows without a model are skipped. Ties share the lower rank.
+    """
+    listed = csv_scan(spark, manifest, MANIFEST).where(F.col("model") > "").select("model")
+    metrics = StageStore.for_inputs(spark, tables_dir).load(VARIANT_METRICS).join(listed, "model", "left_semi")
+    best_first = Window.partitionBy("metric").orderBy(F.desc("estimate"))
+    return metrics.select("model", "metric", "estimate", F.rank().over(best_first).cast("int").alias("rank"))
 
 
 def model_curves(preds: DataFrame) -> DataFrame:
@@ -239,6 +274,21 @@ def train_routine_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_conversion_model(spark, tables_dir, ROUTINE_TREES, "routine")
 
 
+def routine_early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`train_with_early_stopping` with at most as many trees as the routine model, stopping after 20 that don't help."""
+    return train_with_early_stopping(spark, tables_dir, 20, ROUTINE_TREES, "routine_early_stopping")
+
+
+def routine_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`compare_model_iterations` with as many trees per variant as the routine model."""
+    return compare_model_iterations(spark, tables_dir, ROUTINE_TREES)
+
+
+def routine_model_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`compare_model_curves` with as many trees per variant as the routine model."""
+    return compare_model_curves(spark, tables_dir, ROUTINE_TREES)
+
+
 def routine_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """`feature_importance` of the routine model."""
     return feature_importance(spark, tables_dir, ROUTINE_TREES)
@@ -316,7 +366,7 @@ def logistic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             s = glm.summary
             errors = zip(s.coefficientStandardErrors, s.tValues, s.pValues)
             inference = [tuple(float(v) for v in e) for e in errors]
-        except Exception:
+        except UnsupportedOperationException:
             # The weighted normal equations were singular (for example perfect
             # separation), so the information matrix has no inverse.
             inference = [(None, None, None)] * len(est)

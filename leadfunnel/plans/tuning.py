@@ -25,7 +25,6 @@ from ..operators import evaluation
 from ..operators.splits import grouped_folds
 from ..sources.stages import StageStore
 from ..sources.tables import input_signature
-from .explain import load_ensemble
 from .modeling import PARALLEL_FITS, fit_concurrently
 from .stage_score import summarize_folds
 from .study import Study
@@ -43,8 +42,7 @@ def _fold_metrics(spark: SparkSession, tables_dir: str, table: DataFrame, fold:
     held = table.where(F.col("fold") == fold)
     categorical, numeric = M.model_inputs("counts")
     model = M.build_pipeline(categorical, numeric, spec).fit(train)
-    trained = M.TrainedModel(model, "counts", categorical, numeric, None)
-    shared = spark.sparkContext.broadcast(T.to_payload(load_ensemble(spark, trained)))
+    shared = spark.sparkContext.broadcast(T.to_payload(M.load_ensemble(spark, model.stages[-1])))
     encoded = PipelineModel(stages=model.stages[:-1]).transform(held).select(
         "qo", vector_to_array("features").alias("features"))
     margins = encoded.mapInPandas(T.margin_batches(shared, list(candidates), ["qo"]), "qo int, trees int, log_odds double")

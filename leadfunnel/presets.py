@@ -152,6 +152,8 @@ POSITIVE_WEIGHT = 5.5
 TREE_DEPTH = 6
 LEARNING_RATE = 0.5
 DEFAULT_TREES = 2453
+# Trees without a lower loss on held-out accounts after which boosting stops.
+STOP_AFTER = 1000
 TUNE_TREE_RANGE = (1, 10000)
 TUNE_CANDIDATES = 5
 SMALL_TREE_COUNTS = (1, 25, 50, 75, 100)

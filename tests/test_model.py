@@ -3,6 +3,7 @@
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -54,6 +55,39 @@ def test_feature_importance_shares(spark, tables):
     assert sum(r.top10 for r in rows) == min(10, len(rows))
 
 
+def test_partial_dependence_equals_scoring_changed_rows(spark, tables):
+    spec = M.ModelSpec(trees=TREES)
+    trained, train = M.load_or_fit(spark, tables, "counts", spec), M.training_rows(spark, tables, "counts", spec)
+    num = modeling.partial_dependence_numeric(spark, tables, trees=TREES).where("value is not null").collect()
+    cat = modeling.partial_dependence_categorical(spark, tables, trees=TREES).collect()
+    for r in [r for r in num if r.feature in ("pos_email", "phonecall_completed", "type_retail")]:
+        changed = train.withColumn(r.feature, F.lit(r.value))
+        assert abs(trained.score(changed).agg(F.avg("pred_1")).first()[0] - r.mean_pred) < 1e-12, r
+    assert {c for c in trained.categorical} == {r.feature for r in cat} and any(r.level is None for r in cat)
+    for r in [r for r in cat if r.feature in ("seniority", "erp")]:
+        scores = sorted(x[0] for x in trained.score(train.withColumn(r.feature, F.lit(r.level).cast("string"))).select("pred_1").collect())
+        assert abs(sum(scores) / len(scores) - r.mean_pred) < 1e-12, r
+        assert abs(float(np.quantile(scores, 0.25)) - r.q25) < 1e-12, r
+
+
+def test_early_stopping(spark, tables):
+    assert M.stopping_point([5, 4, 4, 3, 3, 3.5, 1], 2) == (4, 6)
+    assert M.stopping_point([5, 4, 3], 2) == (3, 3) and M.stopping_point([1, 2, 3, 0], 1) == (1, 2)
+    rows = modeling.train_with_early_stopping(spark, tables, patience=3, max_trees=40, iteration="test").collect()
+    assert [r.trees for r in rows] == list(range(1, len(rows) + 1)) and len(rows) < 40
+    best = next(r for r in rows if r.kept)
+    assert best.valid_loss == min(r.valid_loss for r in rows) and sum(r.kept for r in rows) == 1
+    assert rows[-1].trees == best.trees + 3
+    # The stored model gives the kept loss again.
+    run = StageStore.for_inputs(spark, tables).current("runs/test/model")
+    model, held = PipelineModel.load(f"{run}/pipeline"), spark.read.parquet(f"{run}/train_rows").where("side = 'valid'")
+    assert len(model.stages[-1].treeWeights) == best.trees
+    scored = M.positive_probability(model.transform(held)).select("qo", "pred_1").collect()
+    weights = [5.5 if r.qo else 1.0 for r in scored]
+    losses = [-math.log(r.pred_1 if r.qo else 1 - r.pred_1) for r in scored]
+    assert abs(sum(w * x for w, x in zip(weights, losses)) / sum(weights) - best.valid_loss) < 1e-9
+
+
 def test_partial_dependence(spark, tables):
     cat = modeling.partial_dependence_categorical(spark, tables, trees=TREES).collect()
     assert cat and all(r.q25 <= r.q50 <= r.q75 for r in cat)
@@ -114,7 +148,7 @@ def test_shap_summary_follows_from_the_values(spark, tables):
             assert abs(r.scaled - (r.raw_value_w - r.lo) / (r.hi - r.lo)) < 1e-12
 
 
-def test_compare_model_iterations_ranks_and_csv(spark, tables):
+def test_compare_model_iterations_ranks_and_csv(spark, tables, tmp_path):
     rows = modeling.compare_model_iterations(spark, tables, trees=TREES).collect()
     models = {r.model for r in rows}
     assert models == {"counts", "binary", "any_activity", "base"}
@@ -122,6 +156,13 @@ def test_compare_model_iterations_ranks_and_csv(spark, tables):
     for r in rows:
         greater = [o for o in rows if o.metric == r.metric and o.estimate > r.estimate]
         assert r.rank == 1 + len(greater)
+    manifest = str(tmp_path / "models.csv")
+    with open(manifest, "w") as f:
+        f.write("number,model\n1,base\n2,counts\n3,\n")
+    listed = modeling.compare_listed_models(spark, tables, manifest)
+    assert {r.model for r in listed.collect()} == {"base", "counts"} and max(r["rank"] for r in listed.collect()) <= 2
+    # Only the listed models' folders are read.
+    assert "dynamicpruning" in listed._jdf.queryExecution().executedPlan().toString()
     csv = spark.read.option("header", True).csv(
         StageStore.for_inputs(spark, tables).current("runs/variants/metrics_csv"))
     assert csv.columns == ["model", "accuracy", "sens", "spec", "roc_auc"] and csv.count() == 4
@@ -167,17 +208,13 @@ def test_features_are_columns_or_levels(spark, tables):
     assert not any("__" in n and not n.endswith("__unknown") or "invalid" in n for n in names)
 
 
-def test_forced_values_keep_their_fractions(spark):
-    train = spark.createDataFrame([(3, 1)], "a int, b int")
-    assert [tuple(r) for r in modeling._forced(train, [("a", 1.5)], ["a", "b"], "double").select("a", "b").collect()] == [(1.5, 1.0)]
-
-
 def test_routine_jobs_use_the_routine_model(spark, tables, monkeypatch):
     monkeypatch.setattr(modeling, "ROUTINE_TREES", TREES)
     monkeypatch.setattr(explain, "ROUTINE_TREES", TREES)
     for job in (modeling.train_routine_model, modeling.routine_feature_importance, modeling.routine_dependence_numeric,
                 modeling.routine_dependence_categorical, modeling.score_new_cohort_routinely, modeling.routine_backtest,
-                explain.routine_shap_values):
+                explain.routine_shap_values, explain.routine_shap_summary, modeling.routine_early_stopping,
+                modeling.routine_model_comparison, modeling.routine_model_curves):
         assert job(spark, tables).count() > 0
 
 
