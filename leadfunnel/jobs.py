@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (
-    events, explain, features, funnel, modeling, profiling, refresh, sales, snapshots, spine, stage_score, tuning,
+    events, explain, features, funnel, modeling, profiling, refresh, sales, snapshots, spine, stage_score, touches, tuning,
 )
 from .streaming import events as streams
 
@@ -26,7 +26,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         features.modelling_table_long, features.modelling_table_by_characteristic,
         features.last_event_recency_features, features.feature_distributions,
         funnel.profile_at_funnel_entry, funnel.monthly_funnel, funnel.channel_attribution,
-        funnel.activity_density_by_source,
+        funnel.activity_density_by_source, touches.marketing_reach, touches.opportunity_journey,
         profiling.distinct_entity_counts, profiling.class_ratio, profiling.opportunity_conversion_rate,
         profiling.median_employees, profiling.missing_rates, profiling.conversion_rate_by_dimension,
         profiling.outcome_breakdown, profiling.activity_time_span, profiling.activity_timeline,
