@@ -183,10 +183,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id has no contaminated text, unchanged. Rows without a doc_id are kept."""
-    found = find_benchmark_passages(docs, benchmark)
-    listed = found.where("contaminated").select("doc_id").distinct()
-    return docs.join(listed, docs["doc_id"] == listed["doc_id"], "left_anti")
+    """The rows of `docs` whose text isn't contaminated, unchanged, also where ids are missing or repeat."""
+    # A text is named by its hash here.
+    found = find_benchmark_passages(docs.select(F.xxhash64("text").alias("doc_id"), "text"), benchmark)
+    listed = found.where("contaminated").select(F.col("doc_id").alias("_text_key")).distinct()
+    return docs.join(listed, F.xxhash64(docs["text"]) == listed["_text_key"], "left_anti")
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from .token_files import opened
 
 CRLF, VERSION, GZIP = b"\r\n", b"WARC/1.", b"\x1f\x8b\x08"
 VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
+DIGESTS = ("md5", "sha1", "sha256", "sha384", "sha512")
 PAGE_ID = "urn:page:"
 CAPTURED = "2020-01-01T00:00:00Z"
 ARCHIVE_BYTES = 64 * 1024 * 1024
@@ -154,32 +155,61 @@ def _length(fields: dict[str, str]) -> int:
     return int(value)
 
 
-def _parsed(data: bytes) -> dict:
-    """The fields of a whole record, or why it is damaged."""
-    head, _, rest = data.partition(2 * CRLF)
-    if not VERSION_LINE.match(head):
+def _digest_fails(stated: str, payload: bytes) -> bool:
+    """Whether a payload differs from its digest, stated as `algorithm:value` in base32 or hex. Unknown algorithms never fail."""
+    label, _, value = stated.rpartition(":")
+    name = (label or "sha1").lower().replace("-", "")
+    if name not in DIGESTS:
+        return False
+    digest = hashlib.new(name, payload).digest()
+    return value.upper().rstrip("=") not in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
+
+
+def _parsed(data: bytes, at: int = 0) -> tuple[dict, int]:
+    """The fields of the record at `at` and its end, or why it is damaged."""
+    end = data.find(2 * CRLF, at)
+    head = data[at:end if end >= 0 else None]
+    if not VERSION_LINE.match(head + CRLF):
         raise Damaged("there is no version line")
     fields = _fields(head)
-    n = _length(fields)
-    block, tail = rest[:n], rest[n:]
-    if len(block) < n or tail != 2 * CRLF:
+    begin = at + len(head) + 4
+    end = begin + _length(fields)
+    if data[end:end + 4] != 2 * CRLF:
         raise Damaged("the length is wrong")
+    block = data[begin:end]
     http = fields.get("content-type", "").startswith("application/http")
     http_head, _, body = block.partition(2 * CRLF) if http else (b"", b"", block)
     kind = fields.get("warc-type")
-    digest, size = fields.get("warc-payload-digest", "").rpartition(":")[2] or None, len(body)
+    stated, size = fields.get("warc-payload-digest", ""), len(body)
     if kind == "revisit":
-        stated = _fields(http_head).get("content-length", "")
-        body, size = None, int(stated) if stated.isdigit() else None
-    elif digest and payload_digest(body) != digest:
+        length = _fields(http_head).get("content-length", "")
+        body, size = None, int(length) if length.isdigit() else None
+    elif stated and _digest_fails(stated, body):
         raise Damaged("the payload doesn't match its digest")
     bare = lambda v: v and v.strip("<>")
     return {"record_type": kind, "record_id": bare(fields.get("warc-record-id")), "refers_to": bare(fields.get("warc-refers-to")),
-            "url": fields.get("warc-target-uri"), "payload_digest": digest, "payload_bytes": size, "payload": body}
+            "url": fields.get("warc-target-uri"), "payload_digest": stated.rpartition(":")[2] or None, "payload_bytes": size,
+            "payload": body}, end + 4
+
+
+def _all_parsed(data: bytes) -> list[dict]:
+    """All valid records of an unpacked member, with a gap without length for each damaged stretch; fails without a valid one."""
+    rows, at = [], 0
+    while at < len(data):
+        try:
+            row, at = _parsed(data, at)
+        except Damaged as e:
+            following = VERSION_LINE.search(data, at + 1)
+            at, row = following.start() if following else len(data), {"record_type": "gap", "problem": str(e)}
+        if row["record_type"] != "gap" or not rows or rows[-1]["record_type"] != "gap":
+            rows.append(row)
+    if all(r["record_type"] == "gap" for r in rows):
+        raise Damaged(rows[0]["problem"] if rows else "the member is empty")
+    return rows
 
 
-def read_record(file, at: int) -> tuple[dict, int]:
-    """The valid record that begins at byte `at`, and where it ends; else `Damaged`."""
+def read_records(file, at: int) -> tuple[list[dict], int]:
+    """The valid records of the member or line that begins at byte `at`, and where it ends; else `Damaged`."""
     start = file.read_at(len(VERSION), at)
     if start.startswith(GZIP):
         data, end = _member(file, at)
@@ -187,7 +217,7 @@ def read_record(file, at: int) -> tuple[dict, int]:
         data, end = _plain(file, at)
     else:
         raise Damaged("neither a member nor a version line")
-    return _parsed(data), end
+    return _all_parsed(data), end
 
 
 def _starts(file, at: int, size: int) -> Iterator[int]:
@@ -207,11 +237,14 @@ def _all(data: bytes, mark: bytes) -> Iterator[int]:
 
 
 def salvage(file, size: int) -> Iterator[dict]:
-    """All valid records of an archive, and a row with the `problem` for each gap of bytes between them."""
+    """All valid records of an archive, and a row with the `problem` for each gap of bytes between them.
+
+    Records of one gzip member share its offset; the first row has its length.
+    """
     at, gap, problem = 0, None, ""
     while at < size:
         try:
-            found, end = read_record(file, at)
+            found, end = read_records(file, at)
         except Damaged as e:
             if gap is None:
                 gap, problem = at, str(e)
@@ -220,7 +253,8 @@ def salvage(file, size: int) -> Iterator[dict]:
         if gap is not None:
             yield {"record_type": "gap", "offset": gap, "length": at - gap, "problem": problem}
             gap = None
-        yield found | {"offset": at, "length": end - at}
+        for i, row in enumerate(found):
+            yield row | {"offset": at, "length": 0 if i else end - at}
         at = end
     if gap is not None:
         yield {"record_type": "gap", "offset": gap, "length": size - gap, "problem": problem}

@@ -45,10 +45,18 @@ def test_a_passage_with_an_inserted_word_is_a_proximity_match(spark):
     benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
     found = {r["doc_id"]: (r["items"], r["near_items"]) for r in find_benchmark_passages(df, benchmark).collect()}
     assert found == {1: (["7"], []), 2: ([], ["7"]), 3: ([], []), None: (["7"], [])}
-    assert sorted((r["doc_id"] for r in drop_contaminated(df, benchmark).collect()), key=str) == [2, 3, None]
+    assert sorted((r["doc_id"] for r in drop_contaminated(df, benchmark).collect()), key=str) == [2, 3]
     assert drop_contaminated(df, benchmark.limit(0)).count() == 4 and drop_contaminated(df.limit(0), benchmark).count() == 0
 
 
+def test_only_contaminated_rows_go_where_ids_repeat_or_are_missing(spark):
+    item = " ".join(f"w{i}" for i in range(15))
+    rows = [(1, item), (1, "an innocent text"), (None, item), (None, "another innocent text"), (None, None), (2, "x " + item), (2, ""), (2, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = drop_contaminated(df, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[3], rows[4], rows[6], rows[7]], key=str)
+
+
 def test_overlap_of_the_corpus_equals_a_plain_search(spark, data_root):
     folder = f"{data_root}/odd"
     items = [tuple(r) for r in spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text").collect()]

@@ -32,6 +32,32 @@ def test_records_behind_damage_are_recovered():
     assert found(b"") == [] and [r["record_type"] for r in found(b"no archive")] == ["gap"]
 
 
+def plain_record(number, digest, payload=b"some text"):
+    head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <r{number}>\r\nWARC-Payload-Digest: {digest}\r\n"
+    return head.encode() + b"Content-Length: %d\r\n\r\n" % len(payload) + payload + b"\r\n\r\n"
+
+
+def test_digests_are_checked_by_their_label():
+    text = b"some text"
+    right = [f"{name}:{value}" for name in ("md5", "sha1", "sha256", "SHA-256")
+             for d in [hashlib.new(name.lower().replace("-", ""), text).digest()]
+             for value in (d.hex(), base64.b32encode(d).decode(), base64.b32encode(d).decode().rstrip("="))]
+    right += [base64.b32encode(hashlib.sha1(text).digest()).decode(), "blake9:unknown"]
+    data = b"".join(plain_record(i, d) for i, d in enumerate(right))
+    assert [r["record_id"] for r in found(data)] == [f"r{i}" for i in range(len(right))]
+    # Wrong on purpose.
+    assert [r["record_type"] for r in found(plain_record(1, "md5:" + "0" * 32) + plain_record(2, "sha256:AAAA"))] == ["gap"]
+
+
+def test_all_records_of_a_member_are_read():
+    good = [plain_record(i, "sha1:" + hashlib.sha1(b"some text").hexdigest()) for i in range(4)]
+    # The third record of the second member is damaged on purpose.
+    data = gzip.compress(b"".join(good)) + gzip.compress(good[0] + good[1] + good[2].replace(b"text", b"tent") + good[3]) + gzip.compress(good[2])
+    rows = found(data)
+    assert [r.get("record_id") for r in rows] == ["r0", "r1", "r2", "r3", "r0", "r1", None, "r3", "r2"]
+    assert sum(r["length"] for r in rows) == len(data) and rows[6]["problem"]
+
+
 def test_pages_survive_the_round_trip(spark, tmp_path):
     rows = [(1, "http://a.org/ x\n", "same"), (2, None, "same"), (5, "u", "same"), (5, "u", "same"), (3, "u", None), (4, "u", ""),
             (6, "u", "é" * 50_000), (None, "u", "same")]
@@ -57,4 +83,10 @@ def test_digests_of_the_pages_table(spark, data_root):
                     base64.b32encode(hashlib.sha1((r["html"] or "").encode()).digest()).decode()) for r in pages), key=str)
     got = archived_pages(spark, folder).collect()
     assert sorted(((r["page_id"], r["payload_bytes"], r["payload_digest"]) for r in got), key=str) == want
-    assert all((r["refers_to"] is None) == (r["record_type"] == "response") for r in got)
+    last = {}
+    for r in pages:
+        if r["page_id"] is not None:
+            last[r["html"] or ""] = max(r["page_id"], last.get(r["html"] or "", r["page_id"]))
+    kinds = [(r["page_id"], "response", None) if r["page_id"] in (None, last[r["html"] or ""]) else (r["page_id"], "revisit", last[r["html"] or ""])
+             for r in pages]
+    assert sorted(((r["page_id"], r["record_type"], r["refers_to"]) for r in got), key=str) == sorted(kinds, key=str)
