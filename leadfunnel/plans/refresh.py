@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .study import RECIPES, Study
 
 # Steps between the reported tables.
-INTERNAL = ("classified_events", "marketing_counts")
+INTERNAL = ("profile_levels", "classified_events", "marketing_counts")
 
 
 def refresh_study(spark: SparkSession, tables_dir: str) -> DataFrame:

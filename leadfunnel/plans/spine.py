@@ -36,11 +36,8 @@ def spine_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     The kept levels of the lumped columns and the bucket breaks are stored, so
     scoring maps new rows exactly as training did.
     """
-    study = Study(spark, tables_dir, keep=["spine_profile"])
-    store = StageStore.for_inputs(spark, tables_dir)
-    store.save(study.kept_levels(), "profile_levels")
-    store.save(bucket_breaks(spark), "profile_breaks")
-    return study.profile().select(*PROFILE_COLUMNS)
+    StageStore.for_inputs(spark, tables_dir).save(bucket_breaks(spark), "profile_breaks")
+    return Study(spark, tables_dir, keep=["spine_profile"]).profile().select(*PROFILE_COLUMNS)
 
 
 def lump_rare_levels(spark: SparkSession, tables_dir: str, min_count: int = presets.RARE_MIN_CONTACTS) -> DataFrame:
@@ -49,9 +46,7 @@ def lump_rare_levels(spark: SparkSession, tables_dir: str, min_count: int = pres
     A level counts distinct spine contacts; NULL is a level too. The kept
     levels are stored per column for scoring.
     """
-    study = Study(spark, tables_dir, StudyConfig(rare_min_contacts=min_count))
-    levels = StageStore.for_inputs(spark, tables_dir).save(study.kept_levels(), f"kept_levels_min{min_count}")
-    return study.profile(levels).select("opportunity_id", "contact_id", *LUMPED_COLUMNS)
+    return Study(spark, tables_dir, StudyConfig(rare_min_contacts=min_count)).profile().select("opportunity_id", "contact_id", *LUMPED_COLUMNS)
 
 
 def revenue_bucket_to_max(spark: SparkSession, tables_dir: str) -> DataFrame:

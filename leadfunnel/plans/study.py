@@ -107,7 +107,8 @@ RECIPES = {
     "load_marketing_events": Recipe(("mkt_activities", "activity_types"), settings=("denied_types",)),
     "build_spine": Recipe(("stage_dates",), ("contact_snapshot", "opportunity_snapshot"),
                           ("deny_accounts", "cohort_psl_after", "cohort_created_after")),
-    "spine_profile": Recipe((), ("build_spine", "account_snapshot"), ("rare_min_contacts", "buckets")),
+    "profile_levels": Recipe((), ("build_spine", "account_snapshot"), ("rare_min_contacts",)),
+    "spine_profile": Recipe((), ("build_spine", "account_snapshot", "profile_levels"), ("buckets",)),
     "sales_features": Recipe((), ("build_spine", "load_sales_activities", "load_event_visits"), ("buckets",)),
     "classified_events": Recipe(("mkt_attributes",), ("load_marketing_events",), ("allow_last_param",)),
     "enrich_events": Recipe((), ("build_spine", "classified_events")),
@@ -117,7 +118,7 @@ RECIPES = {
 # These are joined with each other, so they are divided alike.
 FEATURE_TABLES = ("spine_profile", "sales_features", "marketing_counts")
 # Every job that builds these stores them, since several later tables start from them.
-SHARED_TABLES = ("build_spine", "classified_events")
+SHARED_TABLES = ("build_spine", "profile_levels", "classified_events")
 
 
 @cache
@@ -300,7 +301,7 @@ class Study:
         """Levels of the lumped columns held by enough distinct spine contacts."""
         if levels is not None:
             return levels
-        return self._once("kept_levels", lambda: lumping.fit_rare_levels(
+        return self._stored("profile_levels", lambda: lumping.fit_rare_levels(
             self.profile_unlumped(), LUMPED_COLUMNS, "contact_id", self.cfg.rare_min_contacts))
 
     def profile(self, levels: DataFrame | None = None) -> DataFrame:
