@@ -25,7 +25,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         features.modelling_table_counts, features.modelling_table_binary, features.modelling_table_any_activity,
         features.modelling_table_long, features.modelling_table_by_characteristic,
         features.last_event_recency_features, features.feature_distributions,
-        funnel.profile_at_funnel_entry, funnel.monthly_funnel, funnel.channel_attribution,
+        funnel.profile_at_funnel_entry, funnel.monthly_funnel, funnel.time_to_conversion, funnel.channel_attribution,
         funnel.activity_density_by_source, touches.marketing_reach, touches.opportunity_journey,
         profiling.distinct_entity_counts, profiling.class_ratio, profiling.opportunity_conversion_rate,
         profiling.median_employees, profiling.missing_rates, profiling.conversion_rate_by_dimension,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_id
@@ -110,3 +110,27 @@ def profile_at_funnel_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes = [(~F.col(c).eqNullSafe(F.col(c.replace(".", "_later.")))).cast("int") for c in profile]
     return rows.select(*ids, "psl_date", F.col("_account").isNotNull().alias("account_known"),
                        F.col("_contact").isNotNull().alias("contact_known"), *profile, reduce(add, changes).alias("changed"))
+
+
+def time_to_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of opportunities still unconverted after each number of days in the funnel, per creation source.
+
+    A Kaplan-Meier estimate: an opportunity that hasn't converted by the end of
+    the snapshot period counts as at risk for as long as it was watched, so
+    recent ones don't lower the share.
+    """
+    study = Study(spark, tables_dir)
+    end = F.lit(study.cfg.snapshot_end).cast("timestamp_ntz")
+    dates = study.table("stage_dates").select("opportunity_id", "psl_date", "qo_date")
+    entered = study.eligible_opportunities().select("opportunity_id", F.col("validated_creation_source").alias("source")).join(
+        dates, "opportunity_id").where((F.col("psl_date") > F.lit(study.cfg.cohort_psl_after)) & (F.col("psl_date") < end))
+    converts = F.coalesce(F.col("qo_date") < end, F.lit(False))
+    watched = F.floor(fractional_days(F.col("psl_date"), F.when(converts, F.col("qo_date")).otherwise(end)))
+    per_day = entered.select("source", F.greatest(watched, F.lit(0)).cast("int").alias("days"), converts.alias("_converts")).groupBy(
+        "source", "days").agg(F.count(F.lit(1)).alias("_n"), F.count_if("_converts").alias("converted"))
+    # One row per source and day from here on.
+    by_day = Window.partitionBy("source").orderBy("days")
+    longer = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    steps = per_day.withColumn("at_risk", F.sum("_n").over(longer)).where("converted > 0")
+    still = F.product(1 - F.col("converted") / F.col("at_risk")).over(by_day)
+    return steps.select("source", "days", "at_risk", "converted", still.alias("unconverted"))
