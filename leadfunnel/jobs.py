@@ -7,14 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (
-    events, explain, features, funnel, modeling, profiling, refresh, sales, snapshots, spine, stage_score, touches, tuning,
+    audit, events, explain, features, funnel, modeling, profiling, refresh, sales, snapshots, spine, stage_score, touches, tuning,
 )
 from .streaming import events as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     f.__name__: f for f in (
         snapshots.account_snapshot, snapshots.contact_snapshot, snapshots.opportunity_snapshot,
-        snapshots.eligible_opportunities, refresh.refresh_study,
+        snapshots.eligible_opportunities, refresh.refresh_study, audit.source_audit,
         spine.build_spine, spine.spine_profile, spine.lump_rare_levels, spine.revenue_bucket_to_max,
         spine.bucket_audit, spine.grouped_split, spine.grouped_folds,
         sales.load_sales_activities, sales.load_event_visits, sales.sales_activity_summary,
@@ -24,7 +24,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         features.sales_features, features.lead_recency_features, features.new_cohort_features,
         features.modelling_table_counts, features.modelling_table_binary, features.modelling_table_any_activity,
         features.modelling_table_long, features.modelling_table_by_characteristic,
-        features.last_event_recency_features, features.feature_distributions,
+        features.last_event_recency_features, features.feature_distributions, features.feature_drift,
         funnel.profile_at_funnel_entry, funnel.monthly_funnel, funnel.time_to_conversion, funnel.channel_attribution,
         funnel.activity_density_by_source, touches.marketing_reach, touches.opportunity_journey,
         profiling.distinct_entity_counts, profiling.class_ratio, profiling.opportunity_conversion_rate,

@@ -116,3 +116,32 @@ def feature_distributions(spark: SparkSession, tables_dir: str, bins: int = 30)
     table = splits.grouped_split(Study(spark, tables_dir).feature_table("counts"), "account_id")
     return stats.level_distribution(table, [*PROFILE_FEATURES, *SALES_FEATURES, *CHANNEL_CELLS],
                                     {"train_rows": F.col("side") == "train", "all_rows": F.lit(True)}, bins)
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each model feature has moved between the study's rows and the new opportunities to be scored.
+
+    `shift` is half the summed difference of the values' shares, from 0 (equal)
+    to 1 (no value in common); `unseen` counts new rows with a value that no old
+    row has. Shares of an empty set are NULL.
+    """
+    study = Study(spark, tables_dir)
+    sets = {"old": study.feature_table("counts"), "new": Study(spark, tables_dir, SCORING).feature_table("counts", study.kept_levels())}
+    features = [*PROFILE_FEATURES, *SALES_FEATURES, *CHANNEL_CELLS]
+    counts = None
+    for name, table in sets.items():
+        values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value")) for f in features]))
+        part = table.select(values.alias("v")).groupBy("v.feature", "v.value").agg(F.count(F.lit(1)).alias("n")).withColumn("set", F.lit(name))
+        counts = part if counts is None else counts.unionByName(part)
+    old, new = (F.sum(F.when(F.col("set") == s, F.col("n")).otherwise(0)) for s in sets)
+    per_value = counts.groupBy("feature", "value").agg(old.alias("old"), new.alias("new"))
+    totals = per_value.groupBy("feature").agg(F.sum("old").alias("all_old"), F.sum("new").alias("all_new"))
+    shares = per_value.join(totals, "feature").withColumns({
+        s: F.try_divide(F.col(s).cast("double"), F.col(f"all_{s}")) for s in sets} | {"unseen": F.when(F.col("old") == 0, F.col("new")).otherwise(0)})
+    missing = F.col("value").isNull()
+    found = shares.groupBy("feature").agg(
+        (F.sum(F.abs(F.col("old") - F.col("new"))) / 2).alias("shift"),
+        *[F.when(F.max(f"all_{s}") > 0, F.coalesce(F.sum(F.when(missing, F.col(s))), F.lit(0.0))).alias(f"missing_{s}") for s in sets],
+        F.sum("unseen").alias("unseen"))
+    listed = spark.createDataFrame([(f,) for f in features], "feature string")
+    return listed.join(found, "feature", "left").fillna(0, ["unseen"])
