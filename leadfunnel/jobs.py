@@ -7,14 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (
-    audit, events, explain, features, funnel, modeling, profiling, refresh, sales, snapshots, spine, stage_score, touches, tuning,
+    audit, events, explain, features, funnel, groups, modeling, profiling, refresh, sales, snapshots, spine, stage_score, touches, tuning,
 )
 from .streaming import events as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     f.__name__: f for f in (
         snapshots.account_snapshot, snapshots.contact_snapshot, snapshots.opportunity_snapshot,
-        snapshots.eligible_opportunities, refresh.refresh_study, audit.source_audit,
+        snapshots.eligible_opportunities, refresh.refresh_study, audit.source_audit, groups.account_groups,
         spine.build_spine, spine.spine_profile, spine.lump_rare_levels, spine.revenue_bucket_to_max,
         spine.bucket_audit, spine.grouped_split, spine.grouped_folds,
         sales.load_sales_activities, sales.load_event_visits, sales.sales_activity_summary,

@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from leadfunnel.plans import audit, events, features, funnel, profiling, sales, snapshots, spine, stage_score, touches
+from leadfunnel.plans import audit, events, features, funnel, groups, profiling, sales, snapshots, spine, stage_score, touches
 from leadfunnel.plans import sql as statements
 from leadfunnel.streaming import events as streams
 from leadfunnel.testing import compare
 
-MODULES = (audit, snapshots, spine, events, features, funnel, sales, profiling, stage_score, touches, streams)
+MODULES = (audit, snapshots, spine, events, features, funnel, groups, sales, profiling, stage_score, touches, streams)
 
 
 def job(name):
