@@ -48,6 +48,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         explain.shap_values, explain.shap_summary, explain.routine_shap_values, explain.routine_shap_summary,
         modeling.train_routine_model, modeling.routine_feature_importance, modeling.routine_dependence_numeric,
         modeling.routine_dependence_categorical, modeling.score_new_cohort_routinely,
+        modeling.calibrated_scores, modeling.calibrated_new_cohort, modeling.routine_calibrated_scores, modeling.routine_calibrated_cohort,
         modeling.backtest_new_cohort, modeling.routine_backtest, modeling.train_with_early_stopping,
         modeling.routine_early_stopping, modeling.routine_model_comparison, modeling.routine_model_curves, tuning.tune_conversion_model_small,
         streams.stream_marketing_events, streams.stream_lead_daily_counts,

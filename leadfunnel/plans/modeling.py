@@ -13,12 +13,13 @@ from pyspark.errors import UnsupportedOperationException
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import presets
 from ..functions.scalars import round_score
+from ..ml import calibration as C
 from ..ml import modeling as M
 from ..ml import trees as T
 from ..operators import evaluation, ordered, reshape
@@ -199,6 +200,38 @@ def score_new_cohort(spark: SparkSession, tables_dir: str, trees: int = presets.
     return StageStore.for_inputs(spark, tables_dir).save(out, "scores/new_cohort")
 
 
+def calibrated_scores(spark: SparkSession, tables_dir: str, trees: int = presets.DEFAULT_TREES) -> DataFrame:
+    """The share of leads that converted at each test score, and the probability that the score stands for.
+
+    Training weighs converted rows more, so raw scores run too high. The
+    calibration is stored with the model, and `calibrated_new_cohort` applies it.
+    """
+    spec = M.ModelSpec(trees=trees)
+    trained = M.load_or_fit(spark, tables_dir, "counts", spec)
+    store = StageStore.for_inputs(spark, tables_dir)
+    version = store.new_version(M.calibration_name("counts", spec), M.model_signature(spark, tables_dir, "counts", spec))
+    outcomes = C.outcomes_by_score(M.test_predictions(spark, tables_dir, trained))
+    outcomes.write.parquet(f"{version}/outcomes")
+    outcomes = spark.read.parquet(f"{version}/outcomes")
+    model = C.fit_calibration(outcomes)
+    model.save(f"{version}/model")
+    store.complete(version)
+    return C.calibrate(model, outcomes, "score")
+
+
+def calibrated_new_cohort(spark: SparkSession, tables_dir: str, trees: int = presets.DEFAULT_TREES) -> DataFrame:
+    """Each new-cohort lead's chance to convert in percent, by the calibration stored with the model."""
+    spec = M.ModelSpec(trees=trees)
+    trained = M.load_or_fit(spark, tables_dir, "counts", spec)
+    store, name = StageStore.for_inputs(spark, tables_dir), M.calibration_name("counts", spec)
+    if not store.is_current(name, M.model_signature(spark, tables_dir, "counts", spec)):
+        calibrated_scores(spark, tables_dir, trees)
+    model = IsotonicRegressionModel.load(f"{store.current(name)}/model")
+    scored = C.calibrate(model, _new_cohort_scores(Study(spark, tables_dir, SCORING), trained))
+    return scored.select("account_id", "opportunity_id", "contact_id", "lead_id", F.col("pred_1").alias("score"),
+                         F.round(F.col("calibrated") * 100, 1).alias("percent"))
+
+
 def fit_concurrently(tasks, parallel_fits: int = PARALLEL_FITS):
     """Run independent fits from a bounded pool of threads.
 
@@ -309,6 +342,16 @@ def score_new_cohort_routinely(spark: SparkSession, tables_dir: str) -> DataFram
     return score_new_cohort(spark, tables_dir, ROUTINE_TREES)
 
 
+def routine_calibrated_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`calibrated_scores` of the routine model."""
+    return calibrated_scores(spark, tables_dir, ROUTINE_TREES)
+
+
+def routine_calibrated_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`calibrated_new_cohort` with the routine model."""
+    return calibrated_new_cohort(spark, tables_dir, ROUTINE_TREES)
+
+
 def routine_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """`backtest_new_cohort` of the routine model."""
     return backtest_new_cohort(spark, tables_dir, ROUTINE_TREES)
