@@ -26,9 +26,10 @@ def by_hand(text, items, size):
     return len(own), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(own)
 
 
-@pytest.mark.parametrize("per_pass", [1_000_000, 12])
-def test_matches_equal_a_plain_search(spark, monkeypatch, per_pass):
-    monkeypatch.setattr(decontamination, "WORDS_PER_PASS", per_pass)
+@pytest.mark.parametrize(("bits", "known"), [(decontamination.FILTER_BITS, decontamination.KNOWN_WORDS), (decontamination.PART_BITS, 2)])
+def test_matches_equal_a_plain_search(spark, monkeypatch, bits, known):
+    monkeypatch.setattr(decontamination, "FILTER_BITS", bits)
+    monkeypatch.setattr(decontamination, "KNOWN_WORDS", known)
     rng = random.Random(6)
     text = lambda n: "".join(rng.choice("abc") + rng.choice([" ", ", ", "\n"]) for _ in range(rng.randint(0, n)))
     items = [(i, text(9)) for i in range(10)] + [(10, None), (11, ""), (2, "a b c a"), (12, "Z")]
