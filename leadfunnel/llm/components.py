@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import large_table
 from .storage import stored
 
 
@@ -43,11 +44,11 @@ def _larger_sides(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the smallest node next to it."""
     both = links.union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return large_table(both).join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _smaller_sides(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them. Links lead from larger to smaller nodes."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = links.join(least, "a").where(F.col("b") != F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = large_table(links).join(least, "a").where(F.col("b") != F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least).distinct()

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from ..sources.tables import large_table
 from .components import connected_components
 from .storage import corpus_table, run_folder, stored
 
@@ -89,7 +90,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     b = keyed.select("key", F.col("fingerprint").alias("b"), F.col("distances").alias("db"))
     near = reduce(Column.__and__, [F.abs(F.col("da")[i] - F.col("db")[i]) <= max_distance for i in range(len(PIVOTS))])
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return (a.join(b, "key").where((F.col("a") < F.col("b")) & near).where(apart <= max_distance)
+    # Keys and distances take far more room than the fingerprints they are made from.
+    return (large_table(a).join(b, "key").where((F.col("a") < F.col("b")) & near).where(apart <= max_distance)
             .select("a", "b").distinct())
 
 
@@ -99,8 +101,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     The first row is the one with the smallest (doc_id, fingerprint, text_key).
     """
     folder = run_folder(docs.sparkSession, "simhash")
-    prints = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
-                                fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")), folder, "fingerprints")
+    prints = large_table(stored(docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+        fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")), folder, "fingerprints"))
     named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "fingerprint", "text_key"))
     classes = prints.groupBy("fingerprint").agg(F.min(named).alias("first"))
     linked = connected_components(close_pairs(classes.select("fingerprint"), max_distance), folder)

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import xxhash
+from pyspark.sql import functions as F
 
 from leadfunnel.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_documents, near_duplicates
 
@@ -70,3 +71,9 @@ def test_each_group_keeps_one_row_where_ids_repeat(spark):
     rows = [(1, one), (2, one), (2, two), (3, two), (4, three), (4, one)]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, kept)) == [(1, one), (2, two), (4, three)]
+
+
+def test_candidates_are_not_gathered_on_the_driver(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(str(tmp_path / "prints"))
+    pairs = close_pairs(spark.read.parquet(str(tmp_path / "prints")), 2)
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
