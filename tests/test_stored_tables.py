@@ -97,3 +97,9 @@ def test_events_without_a_type(spark, tables):
     change(tables, "mkt_activities", columns="* REPLACE (CASE WHEN id % 7 > 0 THEN activity_type_id END AS activity_type_id)")
     assert events.enrich_events(spark, tables).where("activity_type_id is null").count() > 0
     assert spine.build_spine(spark, tables).count() > 0
+
+
+def test_large_tables_are_not_gathered_on_the_driver(spark, tables):
+    study = Study(spark, tables)
+    for table in (study.cohort_opportunities(), study.marketing_counts()):
+        assert "BroadcastHashJoin" not in plan(table)
