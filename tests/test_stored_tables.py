@@ -103,3 +103,17 @@ def test_large_tables_are_not_gathered_on_the_driver(spark, tables):
     study = Study(spark, tables)
     for table in (study.cohort_opportunities(), study.marketing_counts()):
         assert "BroadcastHashJoin" not in plan(table)
+
+
+def test_counts_per_target_are_not_gathered_on_the_driver(spark, tables):
+    study = Study(spark, tables)
+    study.keep.clear()
+    counts = study.sales_features()
+    counts.collect()
+    assert "BroadcastHashJoin" not in plan(counts)
+
+
+def test_model_jobs_store_the_feature_tables(spark, tables):
+    Study(spark, tables).feature_table("binary")
+    later = Study(spark, tables)
+    assert all(later.is_stored(name) for name in ("spine_profile", "sales_features", "marketing_counts"))
