@@ -86,8 +86,13 @@ def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     store = StageStore.for_inputs(spark, tables_dir)
     found = reduce(DataFrame.unionByName, parts)
-    counts = found.groupBy("finding", "subject").agg(F.count(F.lit(1)).alias("rows"), F.count_if("failed").alias("failed"))
-    store.save(found.where("failed").select("finding", "subject", "row"), "audit/quarantine")
+    # All tests run once: rows that pass shrink to a number per subject, and both results are read from this table.
+    tested = store.save(found.groupBy("finding", "subject", "failed", "row").agg(F.count(F.lit(1)).alias("n")), "audit/tested")
+    counts = tested.groupBy("finding", "subject").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("failed"), F.col("n")).otherwise(0)).alias("failed"))
+    # Different rows can look alike as JSON.
+    copies = F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))
+    store.save(tested.where("failed").select("finding", "subject", "row", copies).drop("col"), "audit/quarantine")
     subjects = [(f, t) for t in VERSIONED for f in ("reversed", "overlap")]
     subjects += [("orphan", f"{r[0]}.{r[1]}") for r in REFERENCES] + [("orphan", "crm_activities.regarding_id")]
     listed = spark.createDataFrame(subjects, "finding string, subject string")

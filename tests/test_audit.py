@@ -19,6 +19,13 @@ def test_failing_rows_are_set_aside(spark, data_root):
     assert len(found) == 15 and sum(found.values()) > 0
 
 
+def test_rows_are_tested_once_for_both_results(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    found = {(r["finding"], r["subject"]): r["rows"] for r in source_audit(spark, tables).collect()}
+    tested = StageStore.for_inputs(spark, tables).load("audit/tested").groupBy("finding", "subject").sum("n").collect()
+    assert {(r["finding"], r["subject"]): r["sum(n)"] for r in tested} == {k: n for k, n in found.items() if n}
+
+
 def test_drift_equals_a_plain_count(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     study = Study(spark, tables)
