@@ -8,7 +8,7 @@ import pytest
 
 from leadfunnel.plans import events, features, snapshots, spine
 from leadfunnel.plans.refresh import refresh_study
-from leadfunnel.plans.study import Study, StudyConfig
+from leadfunnel.plans.study import FEATURE_TABLES, Study, StudyConfig
 from leadfunnel.sources.stages import StageStore
 
 
@@ -107,7 +107,9 @@ def test_large_tables_are_not_gathered_on_the_driver(spark, tables):
 
 def test_counts_per_target_are_not_gathered_on_the_driver(spark, tables):
     study = Study(spark, tables)
-    study.keep.clear()
+    # Built instead of stored, so that their joins show in the plan.
+    study.keep -= set(FEATURE_TABLES)
+    assert "BroadcastHashJoin" not in plan(study.marketing_counts())
     counts = study.sales_features()
     counts.collect()
     assert "BroadcastHashJoin" not in plan(counts)
