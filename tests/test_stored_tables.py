@@ -5,11 +5,12 @@ import shutil
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from leadfunnel.plans import events, features, snapshots, spine
 from leadfunnel.plans.refresh import refresh_study
 from leadfunnel.plans.study import FEATURE_TABLES, Study, StudyConfig
-from leadfunnel.sources.stages import StageStore
+from leadfunnel.sources.stages import PART_SIZE_CONF, StageStore
 
 
 @pytest.fixture
@@ -70,6 +71,15 @@ def test_feature_tables_are_joined_without_a_shuffle(spark, tables):
     assert sorted(map(tuple, joined.collect()), key=str) == sorted(map(tuple, study.feature_table("counts").collect()), key=str)
 
 
+def test_tasks_get_small_shares_while_a_stage_is_written(spark, tmp_path):
+    before = spark.conf.get(PART_SIZE_CONF)
+    numbers = spark.range(4_000_000).select(*[F.xxhash64("id", F.lit(i)).alias(f"x{i}") for i in range(4)]).repartition("x0")
+    stored = StageStore(spark, "parts", root=str(tmp_path)).save(numbers, "t")
+    # 128 MB, for which four cores would get one merged part each.
+    assert len(stored.inputFiles()) == 8 and stored.count() == 4_000_000
+    assert spark.conf.get(PART_SIZE_CONF) == before
+
+
 def test_the_last_complete_version_counts(spark, tmp_path):
     store = StageStore(spark, "versions", root=str(tmp_path))
     one, two = spark.range(3), spark.range(5)
